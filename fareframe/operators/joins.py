@@ -51,6 +51,6 @@ def join_dimension_roles(
 
 
 def attach_total(df: DataFrame, source: DataFrame, name: str = "total_rows") -> DataFrame:
-    """Add the row count of ``source`` to every row of ``df`` (a one-row broadcast)."""
-    total = source.agg(F.count(F.lit(1)).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    """Add the row count of ``source`` to every row of ``df`` as a scalar subquery."""
+    total = source.agg(F.count(F.lit(1))).scalar()
+    return df.withColumn(name, total)

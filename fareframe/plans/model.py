@@ -40,6 +40,8 @@ from fareframe.sources.lookup import read_lookup
 
 TRIP_FILE_PATTERN = "yellow_tripdata*.parquet"
 ZONE_FILE = "taxi_zone_lookup.parquet"
+# Trip files whose base name carries this marker hold the older file layout.
+LEGACY_MARKER = "_legacy"
 
 # Raw trip columns as the current file layout names and orders them.
 RAW_COLUMNS = [
@@ -223,8 +225,20 @@ def trip_key() -> Column:
     return surrogate_key(KEY_COLUMNS)
 
 
+def with_declared_columns(raw: DataFrame) -> DataFrame:
+    """Add any declared raw column the files lack, as NULL of its declared type.
+
+    Present columns are left exactly as read, so their text (and the trip key)
+    is unchanged.
+    """
+    present = {c.lower() for c in raw.columns}
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in RAW_SCHEMA.fields if f.name.lower() not in present}
+    return raw.withColumns(missing) if missing else raw
+
+
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Key, rename, type and decode every raw row (no filtering): 23 columns."""
+    raw = with_declared_columns(raw)
     rate = whole_int("RatecodeID")
     payment = whole_int("payment_type")
     money = [to_cents(src).alias(dst) for src, dst in MONEY_COLUMNS.items()]
@@ -389,6 +403,10 @@ class TripModel:
     def raw(self) -> DataFrame:
         return read_trip_source(self.spark, trip_paths(self.root))
 
+    def raw_with_file(self) -> DataFrame:
+        """The raw source with a ``source_file`` column (each row's file base name)."""
+        return read_trip_source(self.spark, trip_paths(self.root), with_file=True)
+
     def lookup(self) -> DataFrame:
         return load_zone_lookup(self.spark, zone_path(self.root))
 

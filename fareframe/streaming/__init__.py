@@ -1,0 +1 @@
+"""Incremental builds over raw trip files as they land."""
