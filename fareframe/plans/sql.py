@@ -17,10 +17,10 @@ raw AS (
     FROM yellow_tripdata
     UNION ALL
     SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
-           CAST(passenger_count AS DOUBLE), trip_distance,
-           CAST(RatecodeID AS DOUBLE), store_and_fwd_flag, PULocationID, DOLocationID,
+           CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+           CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
            payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
-           total_amount, congestion_surcharge, airport_fee, CAST(NULL AS DOUBLE)
+           total_amount, congestion_surcharge, airport_fee AS Airport_fee, CAST(NULL AS DOUBLE) AS cbd_congestion_fee
     FROM yellow_tripdata_legacy
 )"""
 
@@ -322,3 +322,346 @@ GROUP BY 1, 2"""
 
 CHECK_UNIQUE_LOCATION_ID_SQL = _with(_ZONES) + """
 SELECT location_id, count(*) AS n_records FROM zones WHERE location_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+# ---------------------------------------------------------------- profiles of the raw source
+
+_KEY_TEXT = (
+    "md5(concat_ws('|', VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, "
+    "PULocationID, DOLocationID, trip_distance, total_amount))"
+)
+_RAW_NAMES = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
+    "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, "
+    "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee"
+)
+# Raw columns outside the seven that describe a trip.
+_NON_KEY_NAMES = [
+    "passenger_count", "RatecodeID", "store_and_fwd_flag", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "Airport_fee",
+    "cbd_congestion_fee",
+]
+_KEPT = (
+    "coalesce(dropoff_datetime > pickup_datetime AND total_amount >= 0 AND trip_distance_miles > 0 "
+    "AND pickup_datetime >= TIMESTAMP '2009-01-01 00:00:00', false)"
+)
+
+PROFILE_KEY_SQL = _with(_RAW) + """
+SELECT count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+                                     PULocationID, DOLocationID, trip_distance, total_amount FROM raw))
+           AS distinct_natural_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+                                     PULocationID, DOLocationID, trip_distance, total_amount FROM raw))
+           AS duplicate_rows,
+       min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup
+FROM raw"""
+
+PROFILE_CODES_SQL = _with(_RAW) + """
+, stacked AS (
+    SELECT 'vendor_id' AS column_name, CAST(CAST(VendorID AS BIGINT) AS VARCHAR) AS code FROM raw
+    UNION ALL SELECT 'rate_code_id', CAST(CAST(RatecodeID AS BIGINT) AS VARCHAR) FROM raw
+    UNION ALL SELECT 'payment_type_id', CAST(CAST(payment_type AS BIGINT) AS VARCHAR) FROM raw
+    UNION ALL SELECT 'passenger_count', CAST(CAST(passenger_count AS BIGINT) AS VARCHAR) FROM raw
+    UNION ALL SELECT 'store_and_fwd', store_and_fwd_flag FROM raw
+), counts AS (
+    SELECT column_name, coalesce(code, '<null>') AS code, count(*) AS trips FROM stacked GROUP BY 1, 2
+)
+SELECT column_name, code, trips,
+       round(100.0 * trips / (SELECT count(*) FROM raw), 2) AS pct_of_column,
+       CASE WHEN code = '<null>' THEN false
+            WHEN column_name = 'vendor_id' THEN code IN ('1', '2', '6', '7')
+            WHEN column_name IN ('rate_code_id', 'payment_type_id') THEN code IN ('1', '2', '3', '4', '5', '6')
+            WHEN column_name = 'passenger_count' THEN code IN ('1', '2', '3', '4', '5', '6', '7', '8', '9')
+            ELSE code IN ('Y', 'N') END AS is_documented
+FROM counts ORDER BY column_name, trips DESC, code"""
+
+PROFILE_NULLS_SQL = _with(_RAW) + """
+, n AS (
+    SELECT 'passenger_count' AS column_name, count(*) FILTER (WHERE passenger_count IS NULL) AS null_rows FROM raw
+    UNION ALL SELECT 'rate_code_id', count(*) FILTER (WHERE RatecodeID IS NULL) FROM raw
+    UNION ALL SELECT 'store_and_fwd_flag', count(*) FILTER (WHERE store_and_fwd_flag IS NULL) FROM raw
+    UNION ALL SELECT 'congestion_surcharge', count(*) FILTER (WHERE congestion_surcharge IS NULL) FROM raw
+    UNION ALL SELECT 'airport_fee', count(*) FILTER (WHERE Airport_fee IS NULL) FROM raw
+    UNION ALL SELECT 'cbd_congestion_fee', count(*) FILTER (WHERE cbd_congestion_fee IS NULL) FROM raw
+    UNION ALL SELECT 'payment_type', count(*) FILTER (WHERE payment_type IS NULL) FROM raw
+)
+SELECT column_name, null_rows,
+       CASE WHEN (SELECT count(*) FROM raw) > 0 THEN round(100.0 * null_rows / (SELECT count(*) FROM raw), 2) END
+           AS pct_null,
+       null_rows > 0 AND count(*) OVER (PARTITION BY null_rows) > 1 AS shares_null_count
+FROM n ORDER BY null_rows DESC, column_name"""
+
+
+def _range_profile_sql() -> str:
+    return _with(_RAW) + """
+, m AS (SELECT *, date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS minutes FROM raw)
+SELECT min(fare_amount) AS min_fare, max(fare_amount) AS max_fare,
+       CAST(quantile_cont(fare_amount, 0.5) AS DOUBLE) AS median_fare,
+       min(trip_distance) AS min_distance, max(trip_distance) AS max_distance,
+       CAST(quantile_cont(trip_distance, 0.5) AS DOUBLE) AS median_distance,
+       min(minutes) AS min_minutes, max(minutes) AS max_minutes,
+       CAST(quantile_cont(minutes, 0.5) AS DOUBLE) AS median_minutes,
+       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime) AS reversed_timestamps,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_totals,
+       count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+       count(*) FILTER (WHERE tpep_pickup_datetime < TIMESTAMP '2009-01-01 00:00:00') AS pre_2009_pickups,
+       count(*) FILTER (WHERE tpep_pickup_datetime >= TIMESTAMP '2026-06-01 00:00:00') AS post_coverage_pickups,
+       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime AND total_amount < 0)
+           AS reversed_and_negative,
+       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime OR total_amount < 0
+                           OR tpep_pickup_datetime < TIMESTAMP '2009-01-01 00:00:00') AS total_implausible
+FROM m"""
+
+
+PROFILE_RANGES_SQL = _range_profile_sql()
+
+PROFILE_NULL_PATTERNS_SQL = _with(_RAW) + """
+SELECT passenger_count IS NULL AS passenger_count_null, RatecodeID IS NULL AS rate_code_null,
+       store_and_fwd_flag IS NULL AS store_and_fwd_null, congestion_surcharge IS NULL AS congestion_surcharge_null,
+       Airport_fee IS NULL AS airport_fee_null, CAST(VendorID AS INTEGER) AS vendor_id,
+       CAST(payment_type AS BIGINT) AS payment_type, count(*) AS trips
+FROM raw GROUP BY ALL"""
+
+RECONCILE_EXCLUSIONS_SQL = _with(_RAW, _STG) + f"""
+, k AS (SELECT *, {_KEPT} AS kept FROM stg)
+SELECT count(*) AS source_rows, count(*) FILTER (WHERE kept) AS kept_rows,
+       count(*) FILTER (WHERE NOT kept) AS excluded_rows,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS source_revenue,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE kept), 0) AS DECIMAL(20,2)) AS kept_revenue,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE NOT kept), 0) AS DECIMAL(20,2)) AS excluded_revenue,
+       count(*) FILTER (WHERE dropoff_datetime <= pickup_datetime) AS reversed_time,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       count(*) FILTER (WHERE trip_distance_miles <= 0) AS non_positive_distance,
+       count(*) FILTER (WHERE pickup_datetime < TIMESTAMP '2009-01-01 00:00:00') AS pre_2009_pickup,
+       count(*) FILTER (WHERE dropoff_datetime IS NULL OR pickup_datetime IS NULL OR total_amount IS NULL
+                           OR trip_distance_miles IS NULL) AS null_operand
+FROM k"""
+
+PROFILE_METRIC_OUTLIERS_SQL = _MODEL + """
+SELECT count(*) AS total_trips,
+       count(*) FILTER (WHERE average_speed_mph > 100) AS over_100_mph,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE average_speed_mph > 100) / count(*) END AS over_100_mph_share,
+       count(*) FILTER (WHERE fare_amount <= 0) AS non_positive_fare,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE fare_amount <= 0) / count(*) END AS non_positive_fare_share
+FROM fact"""
+
+# ---------------------------------------------------------------- audits
+
+_RULE_FLAGS = f"""
+, flags AS (
+    SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+           dropoff_datetime <= pickup_datetime AS reversed_time,
+           total_amount < 0 AS negative_total,
+           trip_distance_miles <= 0 AS non_positive_distance,
+           pickup_datetime < TIMESTAMP '2009-01-01 00:00:00' AS pre_2009_pickup,
+           NOT {_KEPT} AS excluded
+    FROM stg
+), g AS (
+    SELECT pickup_month, false AS all_months, count(*) AS rows,
+           count(*) FILTER (WHERE reversed_time) AS reversed_time,
+           count(*) FILTER (WHERE negative_total) AS negative_total,
+           count(*) FILTER (WHERE non_positive_distance) AS non_positive_distance,
+           count(*) FILTER (WHERE pre_2009_pickup) AS pre_2009_pickup,
+           count(*) FILTER (WHERE excluded) AS excluded
+    FROM flags GROUP BY pickup_month
+    UNION ALL
+    SELECT NULL, true, count(*),
+           count(*) FILTER (WHERE reversed_time), count(*) FILTER (WHERE negative_total),
+           count(*) FILTER (WHERE non_positive_distance), count(*) FILTER (WHERE pre_2009_pickup),
+           count(*) FILTER (WHERE excluded)
+    FROM flags
+)"""
+
+EXCLUSIONS_BY_MONTH_AND_RULE_SQL = _with(_RAW, _STG) + _RULE_FLAGS[1:] + "\n" + "\nUNION ALL\n".join(
+    f"SELECT pickup_month, all_months, '{r}' AS rule, rows, {r} AS failing_rows FROM g"
+    for r in ("reversed_time", "negative_total", "non_positive_distance", "pre_2009_pickup", "excluded")
+)
+
+OUT_OF_COVERAGE_PICKUPS_SQL = _with(_RAW, _STG) + f"""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS trips,
+       count(*) FILTER (WHERE {_KEPT}) AS kept_trips
+FROM stg
+WHERE pickup_datetime < TIMESTAMP '2026-01-01 00:00:00' OR pickup_datetime >= TIMESTAMP '2026-06-01 00:00:00'
+GROUP BY 1"""
+
+_VERSIONS = f"""
+, versions AS (
+    SELECT {_KEY_TEXT} AS trip_id, {_RAW_NAMES}, count(*) AS n_copies FROM raw GROUP BY ALL
+)"""
+
+DEDUPE_RAW_TRIPS_SQL = _with(_RAW) + _VERSIONS[1:] + f"\nSELECT {_RAW_NAMES}, trip_id, n_copies FROM versions"
+
+DUPLICATE_NATURAL_KEYS_SQL = _with(_RAW) + _VERSIONS[1:] + """
+SELECT trip_id, CAST(sum(n_copies) AS BIGINT) AS n_records, count(*) AS n_versions
+FROM versions GROUP BY trip_id HAVING sum(n_copies) > 1"""
+
+CONFLICTING_TRIP_VERSIONS_SQL = (
+    _with(_RAW)
+    + _VERSIONS[1:]
+    + """
+, multi AS (SELECT trip_id FROM versions GROUP BY trip_id HAVING count(*) > 1)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT trip_id, '{c}' AS column_name, "
+        f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_values "
+        f"FROM versions WHERE trip_id IN (SELECT trip_id FROM multi) GROUP BY trip_id "
+        f"HAVING count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1"
+        for c in _NON_KEY_NAMES
+    )
+)
+
+REDELIVERED_TRIPS_SQL = f"""
+WITH cur AS (SELECT {_KEY_TEXT} AS trip_id, count(*) AS n FROM yellow_tripdata GROUP BY 1),
+     leg AS (SELECT {_KEY_TEXT} AS trip_id, count(*) AS n FROM yellow_tripdata_legacy GROUP BY 1)
+SELECT cur.trip_id, cur.n AS rows_current, leg.n AS rows_legacy FROM cur JOIN leg USING (trip_id)"""
+
+QUARANTINE_EXCLUDED_TRIPS_SQL = _with(_RAW, _STG) + f"""
+SELECT *,
+       list_concat(
+           CASE WHEN dropoff_datetime <= pickup_datetime THEN ['reversed_time'] ELSE CAST([] AS VARCHAR[]) END,
+           CASE WHEN total_amount < 0 THEN ['negative_total'] ELSE CAST([] AS VARCHAR[]) END,
+           CASE WHEN trip_distance_miles <= 0 THEN ['non_positive_distance'] ELSE CAST([] AS VARCHAR[]) END,
+           CASE WHEN pickup_datetime < TIMESTAMP '2009-01-01 00:00:00' THEN ['pre_2009_pickup']
+                ELSE CAST([] AS VARCHAR[]) END,
+           CASE WHEN dropoff_datetime IS NULL OR pickup_datetime IS NULL OR total_amount IS NULL
+                     OR trip_distance_miles IS NULL THEN ['null_operand'] ELSE CAST([] AS VARCHAR[]) END
+       ) AS reasons
+FROM stg WHERE NOT {_KEPT}"""
+
+CHECK_ZONE_ACCEPTED_VALUES_SQL = _with(_RAW, _STG, _ZONES, _INT, _ENRICHED) + """
+SELECT 'stg_taxi_zones' AS relation, 'borough' AS column_name, borough AS value, count(*) AS n_records FROM zones
+WHERE borough IS NOT NULL AND borough NOT IN ('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown')
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'stg_taxi_zones', 'service_zone', service_zone, count(*) FROM zones
+WHERE service_zone IS NOT NULL AND service_zone NOT IN ('Yellow Zone', 'Boro Zone', 'Airports', 'EWR', 'Unknown')
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'int_yellow_trips_zone_enriched', 'pickup_borough', pickup_borough, count(*) FROM enriched
+WHERE pickup_borough IS NOT NULL AND pickup_borough NOT IN ('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown')
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'int_yellow_trips_zone_enriched', 'dropoff_borough', dropoff_borough, count(*) FROM enriched
+WHERE dropoff_borough IS NOT NULL AND dropoff_borough NOT IN ('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown')
+GROUP BY 1, 2, 3"""
+
+# ---------------------------------------------------------------- storage and streams
+
+PUBLISH_FACT_BY_MONTH_SQL = _MODEL + """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS trips FROM fact GROUP BY 1"""
+
+STREAM_HOURLY_ZONE_COUNTS_SQL = _MODEL + """
+SELECT date_trunc('hour', pickup_datetime) AS hour_start, pickup_location_id, count(*) AS trips FROM fact GROUP BY 1, 2"""
+
+WRITE_FILE_SAMPLES_SQL = """
+SELECT 'yellow_tripdata.parquet' AS file_name, least(count(*), 10000) AS sample_rows FROM yellow_tripdata
+UNION ALL
+SELECT 'yellow_tripdata_legacy.parquet', least(count(*), 10000) FROM yellow_tripdata_legacy"""
+
+
+def _fact_over(branch: int, suffix: str) -> str:
+    """The fact CTEs over one branch of the raw union (0 current, 1 older layout), names suffixed."""
+    head, tail = _RAW.split("UNION ALL")
+    if branch == 0:
+        raw = head.replace("\nraw AS (", f"\nraw_{suffix} AS (").rstrip() + "\n)"
+    else:
+        raw = f"\nraw_{suffix} AS (\n" + tail
+    stg = _STG.replace("\nstg AS (", f"\nstg_{suffix} AS (").replace("    FROM raw\n)", f"    FROM raw_{suffix}\n)")
+    plausible = _INT.replace("\nplausible AS (", f"\nplausible_{suffix} AS (").replace("FROM stg\n", f"FROM stg_{suffix}\n")
+    enriched = _ENRICHED.replace("\nenriched AS (", f"\nenriched_{suffix} AS (").replace(
+        "FROM plausible p", f"FROM plausible_{suffix} p"
+    )
+    fact = _FACT.replace("\nfact AS (", f"\nfact_{suffix} AS (").replace("FROM enriched\n", f"FROM enriched_{suffix}\n")
+    return ",".join([raw, stg, plausible, enriched, fact])
+
+
+MERGE_BATCH_INTO_FACT_SQL = (
+    "WITH"
+    + _ZONES
+    + ","
+    + _fact_over(1, "start")
+    + ","
+    + _fact_over(0, "batch")
+    + """
+SELECT DISTINCT * FROM fact_batch
+UNION ALL
+(SELECT DISTINCT * FROM fact_start
+ WHERE trip_id IS NULL OR trip_id NOT IN (SELECT trip_id FROM fact_batch WHERE trip_id IS NOT NULL))"""
+)
+
+# ---------------------------------------------------------------- the 47-check report
+
+
+def _check_report_sql() -> str:
+    stg_cols = ["trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
+    boroughs = "('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown')"
+    services = "('Yellow Zone', 'Boro Zone', 'Airports', 'EWR', 'Unknown')"
+    rows = []
+
+    def add(relation, check, column, severity, failures_sql):
+        col = f"'{column}'" if column else "CAST(NULL AS VARCHAR)"
+        rows.append(f"SELECT '{relation}' AS relation, '{check}' AS \"check\", {col} AS \"column\", "
+                    f"'{severity}' AS severity, CAST(({failures_sql}) AS BIGINT) AS failures")
+
+    def unique(rel, src, key):
+        return f"SELECT count(*) FROM (SELECT {key} FROM {src} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+
+    def nulls(src, c):
+        return f"SELECT count(*) FROM {src} WHERE {c} IS NULL"
+
+    def accepted(src, c, values):
+        return f"SELECT count(DISTINCT {c}) FROM {src} WHERE {c} IS NOT NULL AND {c} NOT IN {values}"
+
+    def orphans(src, fk, parent):
+        return (f"SELECT count(*) FROM {src} WHERE {fk} IS NOT NULL AND {fk} NOT IN "
+                f"(SELECT location_id FROM {parent} WHERE location_id IS NOT NULL)")
+
+    add("yellow_tripdata", "column_set", None, "error", "SELECT 0")
+    add("stg_yellow_trips", "unique", "trip_id", "error", unique("stg", "stg", "trip_id"))
+    for c in stg_cols:
+        add("stg_yellow_trips", "not_null", c, "error", nulls("stg", c))
+    add("stg_yellow_trips", "accepted_values", "vendor_id", "warn", accepted("stg", "vendor_id", "(1, 2, 6, 7)"))
+    add("stg_yellow_trips", "relationships", "pickup_location_id", "error", orphans("stg", "pickup_location_id", "zones"))
+    add("stg_yellow_trips", "relationships", "dropoff_location_id", "error", orphans("stg", "dropoff_location_id", "zones"))
+    add("stg_yellow_trips", "raw_plausibility", None, "warn",
+        "SELECT count(*) FROM stg WHERE dropoff_datetime <= pickup_datetime OR total_amount < 0 "
+        "OR pickup_datetime < TIMESTAMP '2009-01-01 00:00:00'")
+    add("stg_taxi_zones", "unique", "location_id", "error", unique("zones", "zones", "location_id"))
+    for c in ("location_id", "borough", "zone_name", "service_zone", "is_known_zone"):
+        add("stg_taxi_zones", "not_null", c, "error", nulls("zones", c))
+    add("stg_taxi_zones", "accepted_values", "borough", "error", accepted("zones", "borough", boroughs))
+    add("stg_taxi_zones", "accepted_values", "service_zone", "error", accepted("zones", "service_zone", services))
+    add("int_yellow_trips", "unique", "trip_id", "error", unique("int", "plausible", "trip_id"))
+    for c in ("trip_id", "pickup_datetime", "dropoff_datetime"):
+        add("int_yellow_trips", "not_null", c, "error", nulls("plausible", c))
+    add("int_yellow_trips", "clean_plausibility", None, "error",
+        "SELECT count(*) FROM plausible WHERE dropoff_datetime <= pickup_datetime OR total_amount < 0 "
+        "OR trip_distance_miles <= 0 OR pickup_datetime < TIMESTAMP '2009-01-01 00:00:00'")
+    add("int_yellow_trips_zone_enriched", "unique", "trip_id", "error", unique("e", "enriched", "trip_id"))
+    for c in ("trip_id", "pickup_borough", "dropoff_borough", "pickup_zone_name", "dropoff_zone_name"):
+        add("int_yellow_trips_zone_enriched", "not_null", c, "error", nulls("enriched", c))
+    add("int_yellow_trips_zone_enriched", "accepted_values", "pickup_borough", "error", accepted("enriched", "pickup_borough", boroughs))
+    add("int_yellow_trips_zone_enriched", "accepted_values", "dropoff_borough", "error", accepted("enriched", "dropoff_borough", boroughs))
+    add("int_yellow_trips_derived_metrics", "unique", "trip_id", "error", unique("m", "fact", "trip_id"))
+    for c in ("trip_id", "trip_duration_minutes", "average_speed_mph"):
+        add("int_yellow_trips_derived_metrics", "not_null", c, "error", nulls("fact", c))
+    add("fct_yellow_trips", "unique", "trip_id", "error", unique("f", "fact", "trip_id"))
+    for c in ("trip_id", "pickup_location_id", "dropoff_location_id"):
+        add("fct_yellow_trips", "not_null", c, "error", nulls("fact", c))
+    add("fct_yellow_trips", "column_set", None, "error", "SELECT 0")
+    add("fct_yellow_trips", "relationships", "pickup_location_id", "error", orphans("fact", "pickup_location_id", "zones"))
+    add("fct_yellow_trips", "relationships", "dropoff_location_id", "error", orphans("fact", "dropoff_location_id", "zones"))
+    add("dim_taxi_zones", "unique", "location_id", "error", unique("d", "zones", "location_id"))
+    add("dim_taxi_zones", "not_null", "location_id", "error", nulls("zones", "location_id"))
+    add("dim_taxi_zones", "column_set", None, "error", "SELECT 0")
+    body = "\nUNION ALL\n".join(rows)
+    return _MODEL + f"""
+, report AS (
+{body}
+)
+SELECT relation, "check", "column", severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM report"""
+
+
+RUN_CHECKS_SQL = _check_report_sql()

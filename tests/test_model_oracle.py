@@ -2,7 +2,7 @@
 
 import pytest
 
-from fareframe.plans import marts, reports, sql, suite
+from fareframe.plans import audit, marts, profiles, publishing, reports, sampling, sql, streams, suite
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -42,6 +42,31 @@ CASES = {
     "check_raw_plausibility": (suite.check_raw_plausibility, sql.CHECK_RAW_PLAUSIBILITY_SQL),
     "check_clean_plausibility": (suite.check_clean_plausibility, sql.CHECK_CLEAN_PLAUSIBILITY_SQL),
     "check_trip_zone_relationships": (suite.check_trip_zone_relationships, sql.CHECK_TRIP_ZONE_RELATIONSHIPS_SQL),
+    "check_zone_accepted_values": (suite.check_zone_accepted_values, sql.CHECK_ZONE_ACCEPTED_VALUES_SQL),
+    "run_checks": (marts.run_checks_job, sql.RUN_CHECKS_SQL),
+    "build_marts": (marts.build_marts, sql.RUN_CHECKS_SQL),
+    "fct_yellow_trips": (marts.fct_yellow_trips, sql.FCT_YELLOW_TRIPS_SQL),
+    "dim_taxi_zones": (marts.dim_taxi_zones, sql.DIM_TAXI_ZONES_SQL),
+    "exclusions_by_month_and_rule": (audit.exclusions_by_month_and_rule, sql.EXCLUSIONS_BY_MONTH_AND_RULE_SQL),
+    "out_of_coverage_pickups": (audit.out_of_coverage_pickups, sql.OUT_OF_COVERAGE_PICKUPS_SQL),
+    "duplicate_natural_keys": (audit.duplicate_natural_keys, sql.DUPLICATE_NATURAL_KEYS_SQL),
+    "conflicting_trip_versions": (audit.conflicting_trip_versions, sql.CONFLICTING_TRIP_VERSIONS_SQL),
+    "dedupe_raw_trips": (audit.dedupe_raw_trips, sql.DEDUPE_RAW_TRIPS_SQL),
+    "redelivered_trips": (audit.redelivered_trips, sql.REDELIVERED_TRIPS_SQL),
+    "quarantine_excluded_trips": (audit.quarantine_excluded_trips, sql.QUARANTINE_EXCLUDED_TRIPS_SQL),
+    "profile_key": (profiles.profile_key, sql.PROFILE_KEY_SQL),
+    "profile_codes": (profiles.profile_codes, sql.PROFILE_CODES_SQL),
+    "profile_nulls": (profiles.profile_nulls, sql.PROFILE_NULLS_SQL),
+    "profile_ranges": (profiles.profile_ranges, sql.PROFILE_RANGES_SQL),
+    "reconcile_exclusions": (profiles.reconcile_exclusions, sql.RECONCILE_EXCLUSIONS_SQL),
+    "profile_null_patterns": (profiles.profile_null_patterns, sql.PROFILE_NULL_PATTERNS_SQL),
+    "profile_metric_outliers": (profiles.profile_metric_outliers, sql.PROFILE_METRIC_OUTLIERS_SQL),
+    "write_file_samples": (sampling.write_file_samples, sql.WRITE_FILE_SAMPLES_SQL),
+    "merge_batch_into_fact": (publishing.merge_batch_into_fact, sql.MERGE_BATCH_INTO_FACT_SQL),
+    "publish_fact_by_month": (publishing.publish_fact_by_month, sql.PUBLISH_FACT_BY_MONTH_SQL),
+    "stream_stage_trips": (streams.stream_stage_trips, sql.STG_YELLOW_TRIPS_SQL),
+    "stream_fact_build": (streams.stream_fact_build, sql.FCT_YELLOW_TRIPS_SQL),
+    "stream_hourly_zone_counts": (streams.stream_hourly_zone_counts, sql.STREAM_HOURLY_ZONE_COUNTS_SQL),
 }
 
 
