@@ -87,10 +87,13 @@ def check_rows(df: DataFrame, predicate: Column, columns: Sequence[str]) -> Data
 class Check:
     """One check in a suite.
 
-    ``violation`` marks a violating row for a row check. ``distinct_of``
-    turns it into a count of distinct values of that column among violating
-    rows. ``failures`` gives the count directly (a one-row, one-column
-    DataFrame) for checks that need their own aggregation.
+    Exactly one way of counting failures is given:
+
+    * ``violation`` marks a violating row (a row check); with ``distinct_of``
+      the count is of distinct values of that column among violating rows;
+    * ``count_of`` names ``(count table, column)``: a one-row DataFrame shared
+      by several checks (for example all uniqueness counts of one shuffle);
+    * ``constant`` is a count known without reading rows (schema checks).
     """
 
     relation: str
@@ -99,7 +102,8 @@ class Check:
     severity: str = "error"
     violation: Column | None = field(default=None, compare=False)
     distinct_of: Column | None = field(default=None, compare=False)
-    failures: Callable[[], DataFrame] | None = field(default=None, compare=False)
+    count_of: tuple[str, str] | None = None
+    constant: int | None = None
 
 
 REPORT_SCHEMA = T.StructType(
@@ -119,57 +123,69 @@ def status_of(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).when(severity == "warn", F.lit("warn")).otherwise(F.lit("fail"))
 
 
-def _counts_over(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate all row checks on ``df`` in one aggregation: rows ``(_idx, failures)``."""
+def _row_check_counts(df: DataFrame, members: Sequence[tuple[int, Check]]) -> DataFrame:
+    """All row checks on ``df`` in one aggregation, as rows ``(_col, failures)``."""
     aggs = []
-    for i, c in enumerate(checks):
+    for i, c in members:
         if c.distinct_of is not None:
             value = F.when(c.violation, c.distinct_of) if c.violation is not None else c.distinct_of
             aggs.append(F.count_distinct(value).cast("long").alias(f"c{i}"))
         else:
             aggs.append(F.count_if(c.violation).cast("long").alias(f"c{i}"))
-    wide = df.agg(*aggs)
-    return wide.unpivot([], [f"c{i}" for i in range(len(checks))], "_idx", "failures")
+    return df.agg(*aggs).unpivot([], [f"c{i}" for i, _ in members], "_col", "failures")
 
 
 def run_checks(
     spark: SparkSession,
     checks: Sequence[Check],
-    relations: dict[str, DataFrame],
+    scans: dict[str, DataFrame],
+    counts: dict[str, DataFrame] | None = None,
     scan_of: Callable[[Check], str] | None = None,
 ) -> DataFrame:
     """Evaluate a suite into ``(relation, check, column, severity, failures, status)``.
 
-    Row checks are grouped by the DataFrame they scan (``scan_of`` names it,
-    defaulting to the check's relation) and each group is one aggregation.
-    Checks with their own ``failures`` query run as written. Every check runs,
-    whatever the others find. The result is lazy.
+    Row checks are grouped by the DataFrame they scan (``scan_of`` names it in
+    ``scans``, defaulting to the check's relation) and each group is a single
+    aggregation. Each shared count table in ``counts`` is evaluated once.
+    Every check runs, whatever the others find. The result is lazy, small
+    (one row per check) and in suite order.
     """
+    counts = counts or {}
     scan_of = scan_of or (lambda c: c.relation)
-    spec_rows = [(f"c{i}", c.relation, c.check, c.column, c.severity) for i, c in enumerate(checks)]
-    spec = spark.createDataFrame(
-        spec_rows, "_idx string, relation string, check string, column string, severity string"
-    )
-    parts: list[DataFrame] = []
+    spec_rows = []
     grouped: dict[str, list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
-        if c.failures is not None:
-            one = c.failures()
-            parts.append(one.select(F.lit(f"c{i}").alias("_idx"), F.col(one.columns[0]).cast("long").alias("failures")))
+        if c.constant is not None:
+            src, col = None, None
+        elif c.count_of is not None:
+            src, col = c.count_of
         else:
+            src, col = f"scan:{scan_of(c)}", f"c{i}"
             grouped.setdefault(scan_of(c), []).append((i, c))
+        spec_rows.append((i, src, col, c.relation, c.check, c.column, c.severity, c.constant))
+    spec = spark.createDataFrame(
+        spec_rows,
+        "_order int, _src string, _col string, relation string, check string, column string, "
+        "severity string, _constant long",
+    )
+    parts: list[DataFrame] = []
     for scan, members in grouped.items():
-        counts = _counts_over(relations[scan], [c for _, c in members])
-        mapping = {f"c{j}": f"c{i}" for j, (i, _) in enumerate(members)}
-        idx = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-        parts.append(counts.select(idx[F.col("_idx")].alias("_idx"), "failures"))
-    failures = reduce(DataFrame.unionByName, parts)
-    report = F.broadcast(spec).join(failures, "_idx", "left")
-    return report.select(
+        part = _row_check_counts(scans[scan], members)
+        parts.append(part.select(F.lit(f"scan:{scan}").alias("_src"), "_col", "failures"))
+    for name, table in counts.items():
+        long = table.unpivot([], table.columns, "_col", "failures")
+        parts.append(long.select(F.lit(name).alias("_src"), "_col", F.col("failures").cast("long")))
+    if parts:
+        found = reduce(DataFrame.unionByName, parts)
+        report = spec.join(F.broadcast(found), ["_src", "_col"], "left")
+    else:
+        report = spec.withColumn("failures", F.lit(None).cast("long"))
+    failures = F.coalesce(F.col("_constant"), F.col("failures"), F.lit(0)).cast("long")
+    return report.orderBy("_order").select(
         "relation",
         "check",
         "column",
         "severity",
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
-        status_of(F.coalesce(F.col("failures"), F.lit(0)), F.col("severity")).alias("status"),
+        failures.alias("failures"),
+        status_of(failures, F.col("severity")).alias("status"),
     )

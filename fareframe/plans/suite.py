@@ -200,7 +200,7 @@ def trip_pass(staged: DataFrame, zones: DataFrame) -> DataFrame:
     return out.withColumns({"_first": first, "_kept": is_kept()})
 
 
-def suite_checks(passed: DataFrame, zones: DataFrame, raw_columns, fact_columns, dim_columns) -> list[Check]:
+def suite_checks(raw_columns, fact_columns, dim_columns) -> list[Check]:
     """The 47 checks, in report order, as fused row checks and grouped counts."""
     first, kept = F.col("_first"), F.col("_kept")
     stg = "stg_yellow_trips"
@@ -221,23 +221,13 @@ def suite_checks(passed: DataFrame, zones: DataFrame, raw_columns, fact_columns,
         return scope & F.col(c).isNotNull() & ~F.col(c).isin(values), F.col(c)
 
     def column_set(relation: str, actual, declared) -> Check:
-        bad = 1 if column_set_mismatch(actual, declared) else 0
-        return Check(relation, "column_set", None, "error", failures=lambda: passed.sparkSession.range(1).select(F.lit(bad).cast("long")))
-
-    unique = _unique_counts(passed)
+        return Check(relation, "column_set", None, "error", constant=1 if column_set_mismatch(actual, declared) else 0)
 
     def uniq(relation: str, counter: str) -> Check:
-        return Check(relation, "unique", "trip_id", "error", failures=lambda: unique.select(counter))
-
-    zone_unique = (
-        zones.where(F.col("location_id").isNotNull())
-        .groupBy("location_id")
-        .count()
-        .agg(F.count_if(F.col("count") > 1).alias("n"))
-    )
+        return Check(relation, "unique", "trip_id", "error", count_of=("unique_trips", counter))
 
     def zone_uniq(relation: str) -> Check:
-        return Check(relation, "unique", "location_id", "error", failures=lambda: zone_unique)
+        return Check(relation, "unique", "location_id", "error", count_of=("unique_zones", "n"))
 
     v_vendor, d_vendor = outside("vendor_id", ACCEPTED_VENDORS, first)
     v_zb, d_zb = outside("borough", ACCEPTED_BOROUGHS, F.lit(True))
@@ -281,6 +271,16 @@ def suite_checks(passed: DataFrame, zones: DataFrame, raw_columns, fact_columns,
     return checks
 
 
+def zone_unique_counts(zones: DataFrame) -> DataFrame:
+    """One row: location ids on more than one zone row."""
+    return (
+        zones.where(F.col("location_id").isNotNull())
+        .groupBy("location_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count_if(F.col("_n") > 1).cast("long").alias("n"))
+    )
+
+
 def _unique_counts(passed: DataFrame) -> DataFrame:
     """One row: trip_ids repeated among staged, plausible and enriched rows (one shuffle)."""
     per_key = (
@@ -313,12 +313,18 @@ def trip_suite(model: TripModel) -> DataFrame:
     spark = model.spark
     zones = model.zones()
     passed = trip_pass(model.staged(), zones)
-    checks = suite_checks(passed, zones, model.raw().columns, model.fact().columns, model.dim().columns)
+    checks = suite_checks(model.raw().columns, model.fact().columns, model.dim().columns)
 
     def scan_of(c: Check) -> str:
         return "trips" if c.relation in _TRIP_RELATIONS else "zones"
 
-    return run_checks(spark, checks, {"trips": passed, "zones": zones}, scan_of=scan_of)
+    return run_checks(
+        spark,
+        checks,
+        {"trips": passed, "zones": zones},
+        counts={"unique_trips": _unique_counts(passed), "unique_zones": zone_unique_counts(zones)},
+        scan_of=scan_of,
+    )
 
 
 def run_trip_checks(spark: SparkSession, root: str) -> DataFrame:
