@@ -116,14 +116,14 @@ class _FixedModel(TripModel):
 
     def __init__(self, spark: SparkSession, raw: DataFrame, zones: DataFrame):
         super().__init__(spark, "")
-        self._raw = raw
-        self._zones = zones
+        self._given_raw = raw
+        self._given_zones = zones
 
     def raw(self) -> DataFrame:
-        return self._raw
+        return self._given_raw
 
     def zones(self) -> DataFrame:
-        return self._zones
+        return self._given_zones
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:

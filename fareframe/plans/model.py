@@ -394,21 +394,31 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 
 
 class TripModel:
-    """Lazily built relations of the trip model over one source folder."""
+    """Lazily built relations of the trip model over one source folder.
+
+    The source DataFrames are planned once per model (file listing and
+    footer reads happen once); every relation is a lazy plan over them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._plans: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._plans:
+            self._plans[name] = build()
+        return self._plans[name]
 
     def raw(self) -> DataFrame:
-        return read_trip_source(self.spark, trip_paths(self.root))
+        return self._once("raw", lambda: read_trip_source(self.spark, trip_paths(self.root)))
 
     def raw_with_file(self) -> DataFrame:
         """The raw source with a ``source_file`` column (each row's file base name)."""
-        return read_trip_source(self.spark, trip_paths(self.root), with_file=True)
+        return self._once("raw_with_file", lambda: read_trip_source(self.spark, trip_paths(self.root), with_file=True))
 
     def lookup(self) -> DataFrame:
-        return load_zone_lookup(self.spark, zone_path(self.root))
+        return self._once("lookup", lambda: load_zone_lookup(self.spark, zone_path(self.root)))
 
     def staged(self) -> DataFrame:
         return stage_trips(self.raw())
@@ -420,7 +430,7 @@ class TripModel:
         return plausible_trips(self.staged())
 
     def enriched(self) -> DataFrame:
-        return enrich_with_zones(self.plausible(), self.zones())
+        return self._once("enriched", lambda: enrich_with_zones(self.plausible(), self.zones()))
 
     def metrics(self) -> DataFrame:
         return add_metrics(self.enriched())

@@ -26,6 +26,15 @@ def _money_sum(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
 
 
+def _money_mean(col: str) -> F.Column:
+    """Mean of a decimal amount, computed exactly and then given as a double.
+
+    The cents are summed exactly and divided once, so the mean does not
+    depend on how rows are partitioned, unlike a sum of doubles.
+    """
+    return F.sum(col).cast("double") / F.count(col)
+
+
 # ---------------------------------------------------------------- by borough
 
 
@@ -155,7 +164,7 @@ def top_zone_pairs(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` busiest pickup-to-dropoff zone pairs with zone names and mean fare."""
     pairs = _fact(spark, root).groupBy("pickup_location_id", "dropoff_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg(F.col("fare_amount").cast("double")).alias("avg_fare"),
+        _money_mean("fare_amount").alias("avg_fare"),
         F.first("pickup_zone_name", ignorenulls=True).alias("pickup_zone_name"),
         F.first("dropoff_zone_name", ignorenulls=True).alias("dropoff_zone_name"),
     )
@@ -210,7 +219,7 @@ def rate_code_fare_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.min("fare_amount").alias("min_fare"),
         F.max("fare_amount").alias("max_fare"),
-        F.avg(F.col("fare_amount").cast("double")).alias("avg_fare"),
+        _money_mean("fare_amount").alias("avg_fare"),
         F.avg("trip_distance_miles").alias("avg_distance_miles"),
     )
 
@@ -274,7 +283,7 @@ def airport_trips_summary(spark: SparkSession, root: str) -> DataFrame:
     return legs.groupBy(F.col("leg.location_id").alias("location_id"), F.col("leg.direction").alias("direction")).agg(
         F.first("leg.zone_name", ignorenulls=True).alias("zone_name"),
         F.count(F.lit(1)).alias("trips"),
-        F.avg(F.col("total_amount").cast("double")).alias("avg_total"),
+        _money_mean("total_amount").alias("avg_total"),
         F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
         _money_sum("airport_fee_amount").alias("airport_fees"),
     )

@@ -106,18 +106,34 @@ def align(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give ``df`` at least ``min_partitions`` partitions (default: the cluster's cores).
+
+    A few large files written as single row groups scan as one task each and
+    leave most cores idle; their rows are then spread round-robin. A source
+    that already splits into enough partitions is returned unchanged, so large
+    inputs never pay for this shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_by_name(
     spark: SparkSession,
     paths: str | Iterable[str],
     declared: Sequence[str] = (),
     schema: T.StructType | None = None,
     with_file: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read every matching Parquet file as one table aligned by column name.
 
     ``declared`` fixes the spelling and order of known columns; ``schema``
     fixes the output schema up front instead of inferring the union. With
     ``with_file`` a ``source_file`` column holds each row's file base name.
+    The result has at least ``min_partitions`` partitions (see :func:`spread`).
     """
     pairs = file_schemas(spark, paths)
     if not pairs:
@@ -133,4 +149,4 @@ def read_by_name(
         if with_file:
             part = part.withColumn("source_file", raw["_metadata.file_name"])
         parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
+    return spread(reduce(DataFrame.unionByName, parts), min_partitions)

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v.as_tuple().exponent <= -2 else str(v)
     if isinstance(v, dt.datetime):
@@ -38,9 +38,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def _rows(records):
     out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df):
@@ -59,4 +75,4 @@ def assert_same(df, con, sql, columns_only: bool = False):
     left, right = spark_rows(df), duck_rows(con, sql)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)

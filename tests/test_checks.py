@@ -24,13 +24,13 @@ from tests.rows import trips, zone_lookup
 class Model(TripModel):
     def __init__(self, spark, raw, lookup):
         super().__init__(spark, "")
-        self._raw, self._lookup = raw, lookup
+        self._raw_rows, self._lookup_rows = raw, lookup
 
     def raw(self):
-        return self._raw
+        return self._raw_rows
 
     def lookup(self):
-        return self._lookup
+        return self._lookup_rows
 
 
 def report_of(df):
