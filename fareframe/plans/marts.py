@@ -23,7 +23,7 @@ from fareframe.plans.model import (
     zone_path,
 )
 from fareframe.plans.suite import trip_suite
-from fareframe.sources.storage import publish_table, work_root
+from fareframe.sources.storage import publish_table, publish_view, work_root
 
 FACT_TABLE = "fct_yellow_trips"
 DIM_TABLE = "dim_taxi_zones"
@@ -102,6 +102,12 @@ def build(
     zones = stage_zones(load_zone_lookup(spark, lookup_path))
     staged = stage_trips(raw)
     model = _FixedModel(spark, raw, zones)
+    # Staging and intermediate relations are exposed to SQL, never stored.
+    publish_view(staged, "stg_yellow_trips")
+    publish_view(zones, "stg_taxi_zones")
+    publish_view(model.plausible(), "int_yellow_trips")
+    publish_view(model.enriched(), "int_yellow_trips_zone_enriched")
+    publish_view(model.metrics(), "int_yellow_trips_derived_metrics")
     report_rows = trip_suite(model).collect()
     report = spark.createDataFrame(report_rows, REPORT_SCHEMA)
     blocked = any(r["severity"] == "error" and r["status"] == "fail" for r in report_rows)

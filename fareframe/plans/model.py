@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareframe.functions import (
-    boundary_diff,
+    average_speed,
     decode,
     decode_flag,
+    duration_minutes,
     flag_not_in,
+    guarded_percentage,
     normalize_placeholders,
-    round_half_away,
     surrogate_key,
     to_cents,
     whole_int,
@@ -357,25 +358,13 @@ def enrich_with_zones(trips: DataFrame, zones: DataFrame, extra=()) -> DataFrame
     )
 
 
-def trip_seconds() -> Column:
-    """Second boundaries crossed from pickup to dropoff on the wall clock."""
-    return boundary_diff("pickup_datetime", "dropoff_datetime", 1)
-
-
 def add_metrics(enriched: DataFrame) -> DataFrame:
     """Append duration (minutes), average speed (mph) and tip percentage."""
-    seconds = trip_seconds()
-    tip = F.col("tip_amount").cast("double")
-    fare = F.col("fare_amount").cast("double")
     return enriched.withColumns(
         {
-            "trip_duration_minutes": seconds.cast("double") / F.lit(60.0),
-            "average_speed_mph": F.when(
-                seconds != 0, F.col("trip_distance_miles") / (seconds.cast("double") / F.lit(3600.0))
-            ),
-            "tip_percentage": F.when(
-                F.col("fare_amount") > F.lit(0), round_half_away(tip / fare * F.lit(100.0), 2)
-            ).cast("double"),
+            "trip_duration_minutes": duration_minutes("pickup_datetime", "dropoff_datetime"),
+            "average_speed_mph": average_speed("trip_distance_miles", "pickup_datetime", "dropoff_datetime"),
+            "tip_percentage": guarded_percentage("tip_amount", "fare_amount", 2),
         }
     )
 

@@ -120,20 +120,25 @@ def vendor_month_summary(spark: SparkSession, root: str) -> DataFrame:
 def rolling_seven_day_trips(spark: SparkSession, root: str) -> DataFrame:
     """Daily trips with a trailing seven-day total, days without trips included.
 
-    The calendar spans the first to the last pickup date; it has one row per
-    day, so the ordered window runs over a few thousand rows at most.
+    Each day's count is added to itself and the six following days (an
+    explode of seven offsets) and summed by day, so the total needs no
+    ordered window over the whole calendar in one task. The calendar spans
+    the first to the last pickup date.
     """
     daily = _fact(spark, root).groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips")
     )
     bounds = daily.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("pickup_date"))
-    filled = calendar.join(daily, "pickup_date", "left").select(
-        "pickup_date", F.coalesce("trips", F.lit(0)).cast("long").alias("trips")
+    offsets = daily.select("pickup_date", "trips", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_offset"))
+    spread_days = offsets.select(F.date_add("pickup_date", F.col("_offset")).alias("pickup_date"), "trips")
+    trailing = spread_days.groupBy("pickup_date").agg(F.sum("trips").alias("trips_7d"))
+    out = calendar.join(daily, "pickup_date", "left").join(trailing, "pickup_date", "left")
+    return out.select(
+        "pickup_date",
+        F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
+        F.coalesce("trips_7d", F.lit(0)).cast("long").alias("trips_7d"),
     )
-    days = F.unix_date(F.col("pickup_date"))
-    trailing = Window.orderBy(days).rangeBetween(-6, 0)
-    return filled.withColumn("trips_7d", F.sum("trips").over(trailing).cast("long"))
 
 
 def month_over_month_zone_growth(spark: SparkSession, root: str) -> DataFrame:
