@@ -106,3 +106,23 @@ def out_of_coverage_pickups(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_if(is_kept()).alias("kept_trips"),
     )
+
+
+def vendor_exclusion_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor and pickup month: staged rows and the share failing each rule.
+
+    Shows which vendor's meters produce implausible records and whether that
+    changes over time. Shares are of the group's staged rows; a rule with a
+    NULL operand does not count as failing, while ``excluded_share`` counts
+    every row the plausibility filter drops.
+    """
+    staged = TripModel(spark, root).staged()
+    counts = {name: F.count_if(rule()).alias(name) for name, rule in EXCLUSION_RULES.items()}
+    grouped = staged.groupBy("vendor_id", month_start("pickup_datetime").alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *counts.values(),
+        F.count_if(F.col("payment_type_id") == 0).alias("missing_block"),
+        F.count_if(~is_kept()).alias("excluded"),
+    )
+    shares = [(F.col(c) / F.col("rows")).alias(f"{c}_share") for c in [*EXCLUSION_RULES, "missing_block", "excluded"]]
+    return grouped.select("vendor_id", "pickup_month", "rows", *shares)

@@ -528,6 +528,16 @@ SELECT *,
        ) AS reasons
 FROM stg WHERE NOT {_KEPT}"""
 
+VENDOR_EXCLUSION_SCORECARD_SQL = _with(_RAW, _STG) + f"""
+SELECT vendor_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS rows,
+       count(*) FILTER (WHERE dropoff_datetime <= pickup_datetime) / count(*) AS reversed_time_share,
+       count(*) FILTER (WHERE total_amount < 0) / count(*) AS negative_total_share,
+       count(*) FILTER (WHERE trip_distance_miles <= 0) / count(*) AS non_positive_distance_share,
+       count(*) FILTER (WHERE pickup_datetime < TIMESTAMP '2009-01-01 00:00:00') / count(*) AS pre_2009_pickup_share,
+       count(*) FILTER (WHERE payment_type_id = 0) / count(*) AS missing_block_share,
+       count(*) FILTER (WHERE NOT {_KEPT}) / count(*) AS excluded_share
+FROM stg GROUP BY 1, 2"""
+
 CHECK_ZONE_ACCEPTED_VALUES_SQL = _with(_RAW, _STG, _ZONES, _INT, _ENRICHED) + """
 SELECT 'stg_taxi_zones' AS relation, 'borough' AS column_name, borough AS value, count(*) AS n_records FROM zones
 WHERE borough IS NOT NULL AND borough NOT IN ('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown')

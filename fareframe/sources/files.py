@@ -106,6 +106,11 @@ def align(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Session setting: the fewest partitions a source read should have (0 turns
+# spreading off; unset means the cluster's default parallelism).
+MIN_PARTITIONS_CONF = "fareframe.read.minPartitions"
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give ``df`` at least ``min_partitions`` partitions (default: the cluster's cores).
 
@@ -114,10 +119,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     that already splits into enough partitions is returned unchanged, so large
     inputs never pay for this shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    if min_partitions is None:
+        configured = spark.conf.get(MIN_PARTITIONS_CONF, None)
+        min_partitions = int(configured) if configured is not None else spark.sparkContext.defaultParallelism
+    if min_partitions <= 1 or df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions)
 
 
 def read_by_name(

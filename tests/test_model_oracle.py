@@ -67,6 +67,7 @@ CASES = {
     "stream_stage_trips": (streams.stream_stage_trips, sql.STG_YELLOW_TRIPS_SQL),
     "stream_fact_build": (streams.stream_fact_build, sql.FCT_YELLOW_TRIPS_SQL),
     "stream_hourly_zone_counts": (streams.stream_hourly_zone_counts, sql.STREAM_HOURLY_ZONE_COUNTS_SQL),
+    "vendor_exclusion_scorecard": (audit.vendor_exclusion_scorecard, sql.VENDOR_EXCLUSION_SCORECARD_SQL),
 }
 
 
