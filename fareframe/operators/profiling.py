@@ -98,3 +98,91 @@ def stack_aggregates(df: DataFrame, aggregates: Mapping[str, Column], label: str
 def order_report(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Sort a (small) report by mixed-direction keys."""
     return df.orderBy(*keys)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys where NULL equals NULL; the keys appear once, from ``left``."""
+    if not keys:
+        return left.join(right, how=how) if how != "inner" else left.join(right)
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def exact_medians(
+    df: DataFrame,
+    columns: Mapping[str, Column | str],
+    by: Sequence[str] = (),
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """Exact medians (interpolating between the two middle values), NULLs ignored.
+
+    Returns one row per group with ``median_<label>`` doubles (NULL for a
+    group without values). No task ever holds a whole group's values:
+
+    1. one aggregation gives each group's value count and a quantile sketch
+       with a guaranteed rank error of ``n / accuracy``; two sketch quantiles
+       just below and above the middle bracket the middle ranks;
+    2. one more pass counts the values below the bracket and builds a
+       histogram (value, count) of the values inside it, which is narrow:
+       about ``8 n / accuracy`` rows, fewer distinct values;
+    3. a running count over that small histogram locates the two middle values.
+
+    Both passes handle all columns at once.
+    """
+    by = list(by)
+    labels = list(columns)
+    margin = 4.0 / accuracy
+    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
+    long = df.select(
+        *by,
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("_label"), _col(c).cast("double").alias("_v")) for k, c in columns.items()])
+        ).alias("_s"),
+    ).select(*by, "_s._label", "_s._v").where(F.col("_v").isNotNull())
+    keys = [*by, "_label"]
+    stats = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
+    ).select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys],
+        "_n",
+        F.col("_b")[0].alias("_lo"),
+        F.col("_b")[1].alias("_hi"),
+    )
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+        cond = c if cond is None else cond & c
+    joined = long.join(F.broadcast(stats), cond, "inner").select(*keys, "_v", "_n", "_lo", "_hi")
+    # One aggregation gives both the band histogram and the count below it:
+    # values outside the band fall into a NULL bucket that only counts.
+    in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    buckets = joined.groupBy(*keys, F.when(in_band, F.col("_v")).alias("_bv"), "_n").agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(F.col("_v") < F.col("_lo")).alias("_lt")
+    )
+    per_key = Window.partitionBy(*keys)
+    band = (
+        buckets.withColumn("_below", F.sum("_lt").over(per_key))
+        .where(F.col("_bv").isNotNull())
+        .select(*keys, F.col("_bv").alias("_v"), "_n", "_c", "_below")
+    )
+    ordered = per_key.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    positioned = band.withColumn("_last", F.col("_below") + F.sum("_c").over(ordered) - 1)
+    positioned = positioned.withColumn("_first", F.col("_last") - F.col("_c") + 1)
+    k1 = F.floor((F.col("_n") - 1) / 2)
+    k2 = F.ceil((F.col("_n") - 1) / 2)
+    hit1 = F.when((F.col("_first") <= k1) & (k1 <= F.col("_last")), F.col("_v"))
+    hit2 = F.when((F.col("_first") <= k2) & (k2 <= F.col("_last")), F.col("_v"))
+    medians = positioned.groupBy(*keys).agg(((F.max(hit1) + F.max(hit2)) / 2).alias("_median"))
+    wide = medians.groupBy(*by).pivot("_label", labels).agg(F.first("_median"))
+    out = wide.select(*by, *[F.col(k).cast("double").alias(f"median_{k}") for k in labels])
+    if by:
+        # Groups whose values are all NULL still get a row.
+        return join_on_keys(df.select(*by).distinct(), out, by, "left")
+    # A global median always yields one row, NULL when there are no values.
+    empty = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"median_{k}") for k in labels])
+    return out.unionByName(empty).agg(*[F.max(f"median_{k}").alias(f"median_{k}") for k in labels])

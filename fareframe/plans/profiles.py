@@ -17,6 +17,7 @@ from fareframe.operators.profiling import (
     column_ranges,
     conditional_counts,
     count_distinct_tuples,
+    exact_medians,
     flag_shared_counts,
     share_of_group,
     stack_columns,
@@ -215,8 +216,6 @@ def _range_aggregates(raw: DataFrame, approximate: bool) -> DataFrame:
     negative = F.col("total_amount") < 0
     pre_2009 = pickup < F.expr(f"TIMESTAMP_NTZ '{EARLIEST_PICKUP}'")
     measures = {"fare": "fare_amount", "distance": "trip_distance", "minutes": "_minutes"}
-    ranges = column_ranges(measures)
-    medians = column_medians(measures, approximate=approximate)
     counts = conditional_counts(
         {
             "reversed_timestamps": reversed_,
@@ -228,7 +227,14 @@ def _range_aggregates(raw: DataFrame, approximate: bool) -> DataFrame:
             "total_implausible": reversed_ | negative | pre_2009,
         }
     )
-    out = with_minutes.agg(*ranges, *medians, *counts)
+    if approximate:
+        out = with_minutes.agg(*column_ranges(measures), *column_medians(measures, approximate=True), *counts)
+    else:
+        # Ranges and counts in one aggregation; exact medians in two more
+        # passes that never hold all values of a column in one task.
+        summary = with_minutes.agg(*column_ranges(measures), *counts).withColumn("_one", F.lit(1))
+        medians = exact_medians(with_minutes, measures).withColumn("_one", F.lit(1))
+        out = summary.join(F.broadcast(medians), "_one")
     return out.select(
         F.col("min_fare").cast("double"),
         F.col("max_fare").cast("double"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
+from fareframe.operators.profiling import exact_medians, join_on_keys
 from fareframe.plans.model import AIRPORT_SERVICE_ZONES, TripModel
 
 MONEY_SUM = "decimal(20,2)"
@@ -209,11 +210,15 @@ def top_pickup_zones_per_borough(spark: SparkSession, root: str, n: int = 5) ->
 def tip_percentage_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
     """Tip percentage mean and exact median by decoded payment type."""
     fact = _fact(spark, root)
-    return fact.groupBy("payment_type_desc").agg(
+    stats = fact.groupBy("payment_type_desc").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count("tip_percentage").alias("tipped_base_trips"),
         F.avg("tip_percentage").alias("avg_tip_percentage"),
-        F.median("tip_percentage").cast("double").alias("median_tip_percentage"),
+    )
+    medians = exact_medians(fact, {"tip_percentage": "tip_percentage"}, by=["payment_type_desc"])
+    joined = join_on_keys(stats, medians, ["payment_type_desc"], "left")
+    return joined.select(
+        "payment_type_desc", "trips", "tipped_base_trips", "avg_tip_percentage", "median_tip_percentage"
     )
 
 

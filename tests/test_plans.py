@@ -59,13 +59,18 @@ def test_no_python_on_rows(spark, job):
 
 @pytest.mark.parametrize(
     "job",
-    [profiles.profile_key, profiles.profile_codes, profiles.profile_nulls, profiles.profile_ranges, profiles.reconcile_exclusions],
+    [profiles.profile_key, profiles.profile_codes, profiles.profile_nulls, profiles.reconcile_exclusions, profiles.approx_profile_ranges],
 )
 def test_profiles_scan_each_file_group_once(spark, job):
     # The given source has two layouts, so two groups of files.
     assert trip_scans(plan_of(job(spark, data_dir("sf0.01")))) == 2
 
 
+def test_exact_range_profile_takes_three_passes(spark):
+    # Ranges and counts, the median sketch, and the median band histogram.
+    assert trip_scans(plan_of(profiles.profile_ranges(spark, data_dir("sf0.01")))) <= 3 * 2
+
+
 def test_profile_codes_order(spark):
     rows = profiles.profile_codes(spark, data_dir("sf0.01")).collect()
     keys = [(r.column_name, -r.trips, r.code) for r in rows]
