@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareframe.operators.joins import bounded_broadcast
+
 
 def distinct_with_counts(df: DataFrame, cols: Sequence[str] | None = None, count_name: str = "n_copies") -> DataFrame:
     """One row per distinct combination of ``cols`` (NULLs equal), with its row count."""
@@ -43,3 +45,20 @@ def conflicting_columns(versions: DataFrame, key: str, columns: Sequence[str]) -
     )
     long = per_key.unpivot([key], list(columns), "column_name", "n_values")
     return long.where(F.col("n_values") > 1)
+
+
+def rows_of_repeated_keys(df: DataFrame, key: str, count_name: str = "n_records") -> tuple[DataFrame, DataFrame]:
+    """Rows whose non-NULL ``key`` occurs more than once, and those keys' row counts.
+
+    Only the key is shuffled to find repeats (partial aggregation first);
+    the rows are then kept by a semi-join, broadcast when the repeated keys are
+    few enough, so wide rows are shuffled only for repeated keys.
+    """
+    repeated = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias(count_name))
+        .where(F.col(count_name) > 1)
+    )
+    rows = df.join(bounded_broadcast(repeated.select(key)), key, "left_semi")
+    return rows, repeated

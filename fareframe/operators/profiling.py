@@ -157,7 +157,11 @@ def exact_medians(
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
         cond = c if cond is None else cond & c
-    joined = long.join(F.broadcast(stats), cond, "inner").select(*keys, "_v", "_n", "_lo", "_hi")
+    # Without groups the statistics are one row per column and are broadcast;
+    # with groups their size follows the data, so the planner (and adaptive
+    # execution at run time) chooses the join.
+    side = stats if by else F.broadcast(stats)
+    joined = long.join(side, cond, "inner").select(*keys, "_v", "_n", "_lo", "_hi")
     # One aggregation gives both the band histogram and the count below it:
     # values outside the band fall into a NULL bucket that only counts.
     in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))

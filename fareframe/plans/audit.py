@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
-from fareframe.operators.dedupe import conflicting_columns, distinct_with_counts, key_versions
+from fareframe.operators.dedupe import conflicting_columns, distinct_with_counts, rows_of_repeated_keys
 from fareframe.plans.model import (
     COVERAGE_END,
     COVERAGE_START,
@@ -36,15 +36,26 @@ def dedupe_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     return _versions(spark, root).select(*RAW_COLUMNS, "trip_id", "n_copies")
 
 
+def _repeated_key_versions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct versions of the raw rows whose trip_id repeats, and the repeat counts."""
+    keyed = TripModel(spark, root).raw().withColumn("trip_id", trip_key())
+    rows, repeated = rows_of_repeated_keys(keyed, "trip_id")
+    versions = distinct_with_counts(rows, [*RAW_COLUMNS, "trip_id"], "n_copies")
+    return versions, repeated
+
+
 def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
     """Trip keys on more than one raw row, with how many distinct versions each has."""
-    return key_versions(_versions(spark, root), "trip_id").where(F.col("n_records") > 1)
+    versions, repeated = _repeated_key_versions(spark, root)
+    n_versions = versions.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_versions"))
+    return repeated.join(n_versions, "trip_id").select("trip_id", "n_records", "n_versions")
 
 
 def conflicting_trip_versions(spark: SparkSession, root: str) -> DataFrame:
     """For keys with differing versions, the non-key raw columns that disagree."""
     others = [c for c in RAW_COLUMNS if c not in KEY_COLUMNS]
-    return conflicting_columns(_versions(spark, root), "trip_id", others)
+    versions, _ = _repeated_key_versions(spark, root)
+    return conflicting_columns(versions, "trip_id", others)
 
 
 def redelivered_trips(spark: SparkSession, root: str) -> DataFrame:
