@@ -44,3 +44,28 @@ def test_stack_columns_keeps_nulls(spark):
     df = spark.createDataFrame([(1, None), (None, "Y")], "a int, b string")
     rows = sorted(stack_columns(df, {"a": "a", "b": "b"}).collect(), key=repr)
     assert [tuple(r) for r in rows] == sorted([("a", "1"), ("b", None), ("a", None), ("b", "Y")], key=repr)
+
+
+def test_small_generic_operators(spark):
+    import datetime as dt
+
+    from fareframe.operators.dedupe import distinct_with_counts, key_versions
+    from fareframe.operators.joins import attach_total
+    from fareframe.operators.profiling import order_report, row_count_and_span, stack_aggregates, value_counts
+
+    df = spark.createDataFrame(
+        [("a", 1, dt.datetime(2026, 1, 2)), ("a", 1, dt.datetime(2026, 1, 1)), ("b", None, None), ("b", 2, dt.datetime(2026, 3, 1))],
+        "k string, v int, t timestamp_ntz",
+    )
+    span = df.agg(*row_count_and_span(df, "t")).collect()[0]
+    assert (span.total_rows, span.earliest, span.latest) == (4, dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 1))
+    counts = {(r.k, r.v): r["count"] for r in value_counts(df, ["k", "v"]).collect()}
+    assert counts == {("a", 1): 2, ("b", None): 1, ("b", 2): 1}
+    totals = attach_total(value_counts(df, ["k"]), df).collect()
+    assert {r.total_rows for r in totals} == {4}
+    stacked = {r.name: r.value for r in stack_aggregates(df, {"rows": F.count(F.lit(1)), "nulls": F.count_if(F.col("v").isNull())}).collect()}
+    assert stacked == {"rows": 4, "nulls": 1}
+    ordered = order_report(value_counts(df, ["k", "v"]), ["k", F.col("count").desc()]).collect()
+    assert [(r.k, r["count"]) for r in ordered][0] == ("a", 2)
+    versions = key_versions(distinct_with_counts(df.select("k", "v"), None, "n_copies"), "k")
+    assert {r.k: (r.n_records, r.n_versions) for r in versions.collect()} == {"a": (2, 1), "b": (2, 2)}
