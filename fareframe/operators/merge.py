@@ -17,8 +17,10 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     both sides by key (or broadcasts the batch keys when they are small).
     """
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    survivors = current.join(batch_keys, key, "left_anti")
-    return batch.distinct().unionByName(survivors.distinct())
+    # Exact copies collapse before the join, so a key repeated on many stored
+    # rows reaches the anti-join as one row per partition.
+    survivors = current.distinct().join(batch_keys, key, "left_anti")
+    return batch.distinct().unionByName(survivors)
 
 
 def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str, location: str) -> DataFrame:

@@ -111,3 +111,36 @@ def test_approx_range_profile_medians_within_rank_error(spark):
     for k in exact:
         if not k.startswith("median_"):
             assert exact[k] == approx[k], k
+
+
+def test_file_inventory_matches_file_metadata(spark):
+    root = data_dir("sf0.01")
+    got = {r.file_name: (r.row_count, r.size_bytes) for r in profiles.file_inventory(spark, root).collect()}
+    expected = {}
+    for name in ("yellow_tripdata.parquet", "yellow_tripdata_legacy.parquet"):
+        path = os.path.join(root, name)
+        expected[name] = (pq.read_metadata(path).num_rows, os.path.getsize(path))
+    expected["total"] = tuple(sum(v[i] for v in expected.values()) for i in range(2))
+    assert got == expected
+
+
+def test_profile_schema_lists_stored_columns(spark):
+    root = data_dir("sf0.01")
+    spark_names = {"int32": "int", "int64": "bigint", "double": "double", "string": "string", "large_string": "string", "timestamp[us]": "timestamp_ntz"}
+    expected = set()
+    for name in ("yellow_tripdata", "yellow_tripdata_legacy"):
+        schema = pq.read_schema(os.path.join(root, name + ".parquet"))
+        for i, (col, typ) in enumerate(zip(schema.names, schema.types)):
+            expected.add((name, i + 1, col, spark_names[str(typ)]))
+    got = {tuple(r) for r in profiles.profile_schema(spark, root).collect()}
+    assert got == expected and len(got) == 39
+
+
+def test_schema_drift_report_flags_drift(spark):
+    rows = {r.column_name: r for r in profiles.schema_drift_report(spark, data_dir("sf0.01")).collect()}
+    assert len(rows) == 20
+    assert rows["passenger_count"].drifted and rows["passenger_count"].data_types == ["bigint", "double"]
+    assert rows["Airport_fee"].spellings == ["Airport_fee", "airport_fee"] and rows["Airport_fee"].drifted
+    assert rows["cbd_congestion_fee"].missing_from == ["yellow_tripdata_legacy"]
+    assert not rows["VendorID"].drifted
+    assert rows["VendorID"].present_in == ["yellow_tripdata", "yellow_tripdata_legacy"]
