@@ -120,10 +120,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     inputs never pay for this shuffle.
     """
     spark = df.sparkSession
-    if min_partitions is None:
-        configured = spark.conf.get(MIN_PARTITIONS_CONF, None)
-        min_partitions = int(configured) if configured is not None else spark.sparkContext.defaultParallelism
-    if min_partitions <= 1 or df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        if min_partitions is None:
+            configured = spark.conf.get(MIN_PARTITIONS_CONF, None)
+            min_partitions = int(configured) if configured is not None else spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if min_partitions <= 1 or current >= min_partitions:
         return df
     return df.repartition(min_partitions)
 
