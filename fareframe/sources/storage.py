@@ -27,18 +27,6 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "fareframe", *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: keep the session's folder, else set one under storage."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    target = conf or work_root(spark, "_checkpoints")
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a relation to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
