@@ -12,9 +12,12 @@ per-partition top-n merged in one task) does not scale: the merge task gets
 4. rank the few remaining distinct candidates per group by
    ``(hash, tie-break hash, columns)`` and expand copies up to ``n``.
 
-A group whose candidates fall short of ``min(n, group size)`` (many repeats
-above the threshold) gets a four times wider threshold and is retried, so the
-result is exact. Only per-group counts reach the driver.
+The sample is stored with ``checkpoint()`` in the shared checkpoint folder
+and its per-group row counts are checked there: a group that falls short of
+``min(n, group size)`` (many repeats above the threshold) gets a four times
+wider threshold and is sampled again, so the result is exact. A run reads the
+source twice (group sizes, then the sample); only per-group counts reach the
+driver.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareframe.sources.storage import ensure_checkpoint_dir
+
 # Hash prefixes are compared as 32-bit numbers.
 _PREFIX_SPACE = 1 << 32
 
@@ -66,6 +71,7 @@ def lowest_hash_sample(
     """
     by = list(by)
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     data_cols = [c for c in df.columns]
     hashed = df.withColumn(hash_name, hash_col).withColumn("_prefix", hash_prefix(F.col(hash_name)))
     if by:
@@ -84,22 +90,23 @@ def lowest_hash_sample(
             cand = _null_safe_join(hashed, small, by).where(F.col("_prefix") < F.col("_threshold"))
         else:
             cand = hashed.where(F.col("_prefix") < F.lit(thresholds[()]))
+        sample = _take_lowest(cand.drop("_prefix", "_threshold"), data_cols, hash_name, n, by).checkpoint(eager=True)
         if by:
-            got_rows = cand.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")).collect()
-            got = {tuple(r[b] for b in by): r["_c"] for r in got_rows}
+            got = {tuple(r[b] for b in by): r["_c"] for r in sample.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")).collect()}
         else:
-            got = {(): cand.count()}
+            got = {(): sample.count()}
         short = [
             g for g, size in sizes.items() if got.get(g, 0) < min(n, size) and thresholds[g] < _PREFIX_SPACE
         ]
         if not short:
-            break
+            return sample
         for g in short:
             thresholds[g] = min(_PREFIX_SPACE, thresholds[g] * 4)
 
-    versions = cand.drop("_prefix", "_threshold").groupBy(*data_cols, hash_name).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+
+def _take_lowest(cand: DataFrame, data_cols: list[str], hash_name: str, n: int, by: list[str]) -> DataFrame:
+    """From candidates, the ``n`` rows per group with the lowest hash, copies expanded."""
+    versions = cand.groupBy(*data_cols, hash_name).agg(F.count(F.lit(1)).alias("_copies"))
     tie = F.xxhash64(*[F.col(c) for c in data_cols])
     order = [F.col(hash_name), tie, *[F.col(c).asc_nulls_first() for c in data_cols]]
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)

@@ -27,6 +27,19 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "fareframe", *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the shared checkpoint folder.
+
+    The session's ``spark.checkpoint.dir`` is used when the context has no
+    folder yet; only when neither is set does a folder under
+    :func:`work_root` serve.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or work_root(spark, "_checkpoints"))
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a relation to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

@@ -62,3 +62,15 @@ def test_same_rows_whatever_the_partitioning(spark):
     a = sorted(tuple(r) for r in lowest_hash_sample(df, key_hash(), 100).collect())
     b = sorted(tuple(r) for r in lowest_hash_sample(df.repartition(13), key_hash(), 100).collect())
     assert a == b
+
+
+def test_threshold_widens_when_repeats_crowd_the_group(spark):
+    # A key with a high hash holds 90% of the rows, so the first threshold,
+    # sized for the row count, finds too few candidates and must widen.
+    hot = next(k for k in range(10_000, 20_000) if md5(str(k)).startswith("f"))
+    rows = [(hot, 0, 1.0)] * 900 + [(i, 0, float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "k int, g int, v double").repartition(4)
+    got = sorted(r.sample_hash for r in lowest_hash_sample(df, key_hash(), 50).collect())
+    assert got == sorted(md5(str(r[0])) for r in rows)[:50]
+    per_group = sorted(r.sample_hash for r in lowest_hash_sample(df, key_hash(), 150, by=["g"]).collect())
+    assert per_group == sorted(md5(str(r[0])) for r in rows)[:150]
