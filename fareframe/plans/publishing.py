@@ -6,7 +6,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
 from fareframe.operators.merge import merge_into_table

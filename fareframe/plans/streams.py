@@ -12,10 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.plans.model import FACT_COLUMNS, STAGED_COLUMNS, trip_paths, zone_path
+from fareframe.plans.model import trip_paths, zone_path
 from fareframe.sources.storage import work_root
 from fareframe.streaming.trips import (
     current_hourly_counts,
+    empty_fact,
+    empty_staged,
     fact_builder,
     hourly_zone_counts_stream,
     read_batches,
@@ -33,13 +35,13 @@ def stream_stage_trips(spark: SparkSession, root: str) -> DataFrame:
     run = _run_folder(spark, "staged")
     query = start_file_stream(spark, trip_paths(root), f"{run}/table", f"{run}/progress", stage_files)
     query.awaitTermination()
-    return read_batches(spark, f"{run}/table", STAGED_COLUMNS)
+    return read_batches(spark, f"{run}/table", empty_staged(spark))
 
 
 def _fact_stream(spark: SparkSession, root: str, run: str) -> DataFrame:
     query = start_file_stream(spark, trip_paths(root), f"{run}/fact", f"{run}/fact_progress", fact_builder(zone_path(root)))
     query.awaitTermination()
-    return read_batches(spark, f"{run}/fact", FACT_COLUMNS)
+    return read_batches(spark, f"{run}/fact", empty_fact(spark))
 
 
 def stream_fact_build(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from fareframe.operators.joins import bounded_broadcast
 from fareframe.plans.model import (
     FACT_COLUMNS,
     RAW_SCHEMA,
-    STAGED_COLUMNS,
+    ZONE_LOOKUP_SCHEMA,
     add_metrics,
     enrich_with_zones,
     load_zone_lookup,
@@ -127,12 +127,27 @@ def fact_builder(zone_lookup_path: str) -> Callable[[SparkSession, list[str]], D
     return build
 
 
-def read_batches(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The table a file stream has written so far."""
+def read_batches(spark: SparkSession, out: str, template: DataFrame) -> DataFrame:
+    """The table a file stream has written so far, with ``template``'s columns.
+
+    Before the first batch lands the result is ``template`` itself, which
+    should be empty.
+    """
     try:
-        return spark.read.parquet(out).select(*columns)
+        return spark.read.parquet(out).select(*template.columns)
     except AnalysisException:
-        return None
+        return template
+
+
+def empty_staged(spark: SparkSession) -> DataFrame:
+    """An empty staged-trips table (the shape of a stream's staged output)."""
+    return stage_trips(spark.createDataFrame([], RAW_SCHEMA))
+
+
+def empty_fact(spark: SparkSession) -> DataFrame:
+    """An empty fact table (the shape of a stream's fact output)."""
+    zones = stage_zones(spark.createDataFrame([], ZONE_LOOKUP_SCHEMA))
+    return add_metrics(enrich_with_zones(plausible_trips(empty_staged(spark)), zones)).select(*FACT_COLUMNS)
 
 
 def hourly_zone_counts_stream(

@@ -5,9 +5,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from fareframe.plans.model import FACT_COLUMNS, STAGED_COLUMNS, TripModel
+from fareframe.plans.model import TripModel
 from fareframe.streaming.trips import (
     current_hourly_counts,
+    empty_fact,
+    empty_staged,
     fact_builder,
     hourly_zone_counts_stream,
     read_batches,
@@ -27,6 +29,12 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_nothing_landed_gives_empty_tables(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "nothing")
+    assert read_batches(spark, out, empty_staged(spark)).count() == 0
+    assert len(read_batches(spark, out, empty_fact(spark)).columns) == 34
+
+
 def test_stage_and_fact_streams_resume(spark, scratch_dir):
     src = data_dir("sf0.001")
     landing = os.path.join(scratch_dir, "landing")
@@ -39,11 +47,11 @@ def test_stage_and_fact_streams_resume(spark, scratch_dir):
     land(src, landing, FILES[0])
     start_file_stream(spark, pattern, staged_out, staged_out + "_progress", stage_files).awaitTermination()
     start_file_stream(spark, pattern, fact_out, fact_out + "_progress", fact_builder(zones)).awaitTermination()
-    first = read_batches(spark, staged_out, STAGED_COLUMNS).count()
+    first = read_batches(spark, staged_out, empty_staged(spark)).count()
 
     # A rerun with nothing new appends nothing.
     start_file_stream(spark, pattern, staged_out, staged_out + "_progress", stage_files).awaitTermination()
-    assert read_batches(spark, staged_out, STAGED_COLUMNS).count() == first
+    assert read_batches(spark, staged_out, empty_staged(spark)).count() == first
 
     # The second file lands; the restarted streams pick up only it.
     land(src, landing, FILES[1])
@@ -52,12 +60,12 @@ def test_stage_and_fact_streams_resume(spark, scratch_dir):
     start_file_stream(spark, pattern, fact_out, fact_out + "_progress", fact_builder(zones)).awaitTermination()
 
     model = TripModel(spark, landing)
-    assert rows(read_batches(spark, staged_out, STAGED_COLUMNS)) == rows(model.staged())
-    assert rows(read_batches(spark, fact_out, FACT_COLUMNS)) == rows(model.fact())
+    assert rows(read_batches(spark, staged_out, empty_staged(spark))) == rows(model.staged())
+    assert rows(read_batches(spark, fact_out, empty_fact(spark))) == rows(model.fact())
 
     # Hourly counts over the fact stream, then again after nothing new arrives.
     counts_out = os.path.join(scratch_dir, "hourly")
-    fact_schema = read_batches(spark, fact_out, FACT_COLUMNS).schema
+    fact_schema = read_batches(spark, fact_out, empty_fact(spark)).schema
     hourly_zone_counts_stream(spark, fact_out, fact_schema, counts_out, counts_out + "_progress").awaitTermination()
     hourly_zone_counts_stream(spark, fact_out, fact_schema, counts_out, counts_out + "_progress").awaitTermination()
     expected = model.fact().groupBy(
