@@ -72,3 +72,23 @@ def test_stage_and_fact_streams_resume(spark, scratch_dir):
         F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start"), "pickup_location_id"
     ).agg(F.count(F.lit(1)).alias("trips"))
     assert rows(current_hourly_counts(spark, counts_out)) == rows(expected)
+
+
+def test_replayed_batch_is_not_written_twice(spark, scratch_dir):
+    from fareframe.streaming.trips import _batch_writer
+
+    src = data_dir("sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    land(src, landing, FILES[0])
+    pattern = os.path.join(landing, "yellow_tripdata*.parquet")
+    out = os.path.join(scratch_dir, "staged")
+    # A run that wrote batch 0 and stopped before recording it in its progress.
+    listing = spark.createDataFrame([(f"file://{os.path.join(landing, FILES[0])}",)], "path string")
+    _batch_writer(out, stage_files)(listing, 0)
+    before = read_batches(spark, out, empty_staged(spark)).count()
+    # The restarted stream replays batch 0 and finds it already committed.
+    start_file_stream(spark, pattern, out, out + "_progress", stage_files).awaitTermination()
+    after = read_batches(spark, out, empty_staged(spark))
+    assert after.count() == before
+    assert rows(after) == rows(TripModel(spark, landing).staged())
