@@ -137,3 +137,34 @@ def vendor_exclusion_scorecard(spark: SparkSession, root: str) -> DataFrame:
     )
     shares = [(F.col(c) / F.col("rows")).alias(f"{c}_share") for c in [*EXCLUSION_RULES, "missing_block", "excluded"]]
     return grouped.select("vendor_id", "pickup_month", "rows", *shares)
+
+
+def excluded_revenue_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and revenue of the staged trips failing each exclusion rule.
+
+    Rules are counted independently (a row can fail several); ``excluded``
+    covers every row the plausibility filter drops, NULL operands included.
+    Revenue is the exact sum of the staged totals of those rows.
+    """
+    staged = TripModel(spark, root).staged()
+    rules = {name: rule() for name, rule in EXCLUSION_RULES.items()}
+    rules["null_operand"] = rule_null_operand()
+    rules["excluded"] = ~is_kept()
+    aggs = []
+    for name, rule in rules.items():
+        aggs.append(F.count_if(rule).alias(f"{name}__rows"))
+        aggs.append(F.coalesce(F.sum(F.when(rule, F.col("total_amount"))), F.lit(0)).cast("decimal(20,2)").alias(f"{name}__revenue"))
+    wide = staged.agg(*aggs)
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("rule"),
+                    F.col(f"{name}__rows").cast("long").alias("rows"),
+                    F.col(f"{name}__revenue").alias("revenue"),
+                )
+                for name in rules
+            ]
+        )
+    )
+    return wide.select(stacked.alias("r")).select("r.*")

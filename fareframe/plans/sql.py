@@ -538,6 +538,24 @@ SELECT vendor_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_m
        count(*) FILTER (WHERE NOT {_KEPT}) / count(*) AS excluded_share
 FROM stg GROUP BY 1, 2"""
 
+EXCLUDED_REVENUE_BY_RULE_SQL = _with(_RAW, _STG) + f"""
+, f AS (
+    SELECT total_amount,
+           dropoff_datetime <= pickup_datetime AS reversed_time,
+           total_amount < 0 AS negative_total,
+           trip_distance_miles <= 0 AS non_positive_distance,
+           pickup_datetime < TIMESTAMP '2009-01-01 00:00:00' AS pre_2009_pickup,
+           dropoff_datetime IS NULL OR pickup_datetime IS NULL OR total_amount IS NULL
+               OR trip_distance_miles IS NULL AS null_operand,
+           NOT {_KEPT} AS excluded
+    FROM stg
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS rule, count(*) FILTER (WHERE {r}) AS rows, "
+    f"CAST(coalesce(sum(total_amount) FILTER (WHERE {r}), 0) AS DECIMAL(20,2)) AS revenue FROM f"
+    for r in ("reversed_time", "negative_total", "non_positive_distance", "pre_2009_pickup", "null_operand", "excluded")
+)
+
 CHECK_ZONE_ACCEPTED_VALUES_SQL = _with(_RAW, _STG, _ZONES, _INT, _ENRICHED) + """
 SELECT 'stg_taxi_zones' AS relation, 'borough' AS column_name, borough AS value, count(*) AS n_records FROM zones
 WHERE borough IS NOT NULL AND borough NOT IN ('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown')

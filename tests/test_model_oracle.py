@@ -68,6 +68,7 @@ CASES = {
     "stream_fact_build": (streams.stream_fact_build, sql.FCT_YELLOW_TRIPS_SQL),
     "stream_hourly_zone_counts": (streams.stream_hourly_zone_counts, sql.STREAM_HOURLY_ZONE_COUNTS_SQL),
     "vendor_exclusion_scorecard": (audit.vendor_exclusion_scorecard, sql.VENDOR_EXCLUSION_SCORECARD_SQL),
+    "excluded_revenue_by_rule": (audit.excluded_revenue_by_rule, sql.EXCLUDED_REVENUE_BY_RULE_SQL),
 }
 
 
