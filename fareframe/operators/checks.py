@@ -131,15 +131,29 @@ def status_of(failures: Column, severity: Column) -> Column:
 
 
 def _row_check_counts(df: DataFrame, members: Sequence[tuple[int, Check]]) -> DataFrame:
-    """All row checks on ``df`` in one aggregation, as rows ``(_col, failures)``."""
-    aggs = []
-    for i, c in members:
-        if c.distinct_of is not None:
-            value = F.when(c.violation, c.distinct_of) if c.violation is not None else c.distinct_of
-            aggs.append(F.count_distinct(value).cast("long").alias(f"c{i}"))
-        else:
-            aggs.append(F.count_if(c.violation).cast("long").alias(f"c{i}"))
-    return df.agg(*aggs).unpivot([], [f"c{i}" for i, _ in members], "_col", "failures")
+    """All row checks on ``df`` in one aggregation, as rows ``(_col, failures)``.
+
+    Distinct-value checks do not expand every row once per check: the rows
+    are grouped by the (rare) offending values, which puts nearly all rows in
+    one all-NULL group per partition before the shuffle, and the distinct
+    values are then counted over those few groups.
+    """
+    plain = [(i, c) for i, c in members if c.distinct_of is None]
+    distinct = [(i, c) for i, c in members if c.distinct_of is not None]
+    counts = [F.count_if(c.violation).alias(f"c{i}") for i, c in plain] or [F.count(F.lit(1)).alias("_rows")]
+    if distinct:
+        keys = [
+            (F.when(c.violation, c.distinct_of) if c.violation is not None else c.distinct_of).alias(f"c{i}")
+            for i, c in distinct
+        ]
+        grouped = df.groupBy(*keys).agg(*counts)
+        wide = grouped.agg(
+            *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("long").alias(f"c{i}") for i, _ in plain],
+            *[F.count_distinct(F.col(f"c{i}")).cast("long").alias(f"c{i}") for i, _ in distinct],
+        )
+    else:
+        wide = df.agg(*counts)
+    return wide.unpivot([], [f"c{i}" for i, _ in members], "_col", "failures")
 
 
 def run_checks(
