@@ -181,7 +181,8 @@ def exact_medians(
     k2 = F.ceil((F.col("_n") - 1) / 2)
     hit1 = F.when((F.col("_first") <= k1) & (k1 <= F.col("_last")), F.col("_v"))
     hit2 = F.when((F.col("_first") <= k2) & (k2 <= F.col("_last")), F.col("_v"))
-    medians = positioned.groupBy(*keys).agg(((F.max(hit1) + F.max(hit2)) / 2).alias("_median"))
+    lower, upper = F.max(hit1), F.max(hit2)
+    medians = positioned.groupBy(*keys).agg((lower + (upper - lower) * F.lit(0.5)).alias("_median"))
     wide = medians.groupBy(*by).pivot("_label", labels).agg(F.first("_median"))
     out = wide.select(*by, *[F.col(k).cast("double").alias(f"median_{k}") for k in labels])
     if by:
