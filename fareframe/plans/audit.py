@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
-from fareframe.operators.dedupe import conflicting_columns, distinct_with_counts, rows_of_repeated_keys
+from fareframe.operators.dedupe import conflicting_columns, distinct_with_counts, key_versions, rows_of_repeated_keys
 from fareframe.plans.model import (
     COVERAGE_END,
     COVERAGE_START,
@@ -45,10 +45,13 @@ def _repeated_key_versions(spark: SparkSession, root: str) -> tuple[DataFrame, D
 
 
 def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Trip keys on more than one raw row, with how many distinct versions each has."""
-    versions, repeated = _repeated_key_versions(spark, root)
-    n_versions = versions.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_versions"))
-    return repeated.join(n_versions, "trip_id").select("trip_id", "n_records", "n_versions")
+    """Trip keys on more than one raw row, with how many distinct versions each has.
+
+    The versions of a repeated key carry all its rows, so its row count is
+    the sum of their copy counts.
+    """
+    versions, _ = _repeated_key_versions(spark, root)
+    return key_versions(versions, "trip_id")
 
 
 def conflicting_trip_versions(spark: SparkSession, root: str) -> DataFrame:
