@@ -173,16 +173,12 @@ def check_clean_plausibility(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- the fused suite
 
 
-def _zone_side(zones: DataFrame, role: str) -> DataFrame:
-    """Zone attributes for one role, with the copy number of each repeated id."""
+def _zone_copies(zones: DataFrame) -> DataFrame:
+    """Zone attributes with the copy number of each repeated id (1 for a unique id)."""
     copy = F.row_number().over(
         Window.partitionBy("location_id").orderBy(*[F.col(a).asc_nulls_first() for a in ZONE_ATTRIBUTES])
     )
-    return zones.select(
-        F.col("location_id").alias(f"_{role}_id"),
-        *[F.col(a).alias(f"{role}_{a}") for a in ZONE_ATTRIBUTES],
-        copy.alias(f"_{role}_copy"),
-    )
+    return zones.select("location_id", *ZONE_ATTRIBUTES, copy.alias("_copy"))
 
 
 def trip_pass(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -190,10 +186,16 @@ def trip_pass(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``_first`` marks one copy of each staged row; ``_kept`` marks plausible
     rows; ``_pickup_copy``/``_dropoff_copy`` are NULL where the id had no zone.
+    The zone relation's size is checked once and it is broadcast to both joins.
     """
+    copies = bounded_broadcast(_zone_copies(zones))
     out = staged
     for role, fk in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
-        side = bounded_broadcast(_zone_side(zones, role))
+        side = copies.select(
+            F.col("location_id").alias(f"_{role}_id"),
+            *[F.col(a).alias(f"{role}_{a}") for a in ZONE_ATTRIBUTES],
+            F.col("_copy").alias(f"_{role}_copy"),
+        )
         out = out.join(side, out[fk] == side[f"_{role}_id"], "left").drop(f"_{role}_id")
     out = add_metrics(out)
     first = (F.coalesce(F.col("_pickup_copy"), F.lit(1)) == 1) & (F.coalesce(F.col("_dropoff_copy"), F.lit(1)) == 1)
