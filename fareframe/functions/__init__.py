@@ -4,12 +4,13 @@ from fareframe.functions.casts import round_half_away, to_cents, whole_int
 from fareframe.functions.decode import decode, decode_flag, flag_not_in, normalize_placeholders
 from fareframe.functions.keys import key_text, surrogate_key
 from fareframe.functions.metrics import average_speed, duration_minutes, guarded_percentage
-from fareframe.functions.time import boundary_diff, epoch_ticks, month_start
+from fareframe.functions.time import boundary_diff, epoch_ticks, hour_start, month_start
 
 __all__ = [
     "average_speed",
     "duration_minutes",
     "guarded_percentage",
+    "hour_start",
     "boundary_diff",
     "decode",
     "decode_flag",

@@ -37,3 +37,13 @@ def boundary_diff(start: Column | str, end: Column | str, unit_seconds: int = 1)
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of ``ts``, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """``ts`` truncated to the hour, as a wall-clock (NTZ) value.
+
+    Built from the value's own fields, so an hour that a time zone skips on a
+    daylight-saving day (02:xx in spring) stays as it is.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fareframe.functions import hour_start
 from fareframe.operators.joins import bounded_broadcast
 from fareframe.plans.model import (
     FACT_COLUMNS,
@@ -162,7 +163,7 @@ def hourly_zone_counts_stream(
     schema = fact_schema.add(BATCH_COLUMN, T.LongType())
     facts = spark.readStream.schema(schema).parquet(fact_dir)
     counts = facts.groupBy(
-        F.date_trunc("hour", F.col("pickup_datetime")).cast("timestamp_ntz").alias("hour_start"),
+        hour_start("pickup_datetime").alias("hour_start"),
         "pickup_location_id",
     ).agg(F.count(F.lit(1)).alias("trips"))
 

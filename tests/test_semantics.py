@@ -237,3 +237,15 @@ def test_metrics_do_not_depend_on_session_zone(spark):
         results.append(sorted(tuple(r) for r in add_metrics(enrich_with_zones(plausible_trips(stage_trips(raw)), zones)).collect()))
     spark.conf.set("spark.sql.session.timeZone", previous)
     assert results[0] == results[1] == results[2]
+
+
+def test_hour_start_keeps_skipped_hours(spark):
+    from fareframe.functions import hour_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 15),)], "t timestamp_ntz")
+        assert df.select(hour_start("t").alias("h")).collect()[0].h == dt.datetime(2026, 3, 8, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -5,6 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from fareframe.functions import hour_start
 from fareframe.plans.model import TripModel
 from fareframe.streaming.trips import (
     current_hourly_counts,
@@ -69,7 +70,7 @@ def test_stage_and_fact_streams_resume(spark, scratch_dir):
     hourly_zone_counts_stream(spark, fact_out, fact_schema, counts_out, counts_out + "_progress").awaitTermination()
     hourly_zone_counts_stream(spark, fact_out, fact_schema, counts_out, counts_out + "_progress").awaitTermination()
     expected = model.fact().groupBy(
-        F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start"), "pickup_location_id"
+        hour_start("pickup_datetime").alias("hour_start"), "pickup_location_id"
     ).agg(F.count(F.lit(1)).alias("trips"))
     assert rows(current_hourly_counts(spark, counts_out)) == rows(expected)
 
