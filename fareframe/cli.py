@@ -38,12 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m fareframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("root", help="folder with yellow_tripdata*.parquet and taxi_zone_lookup.parquet")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the result here as Parquet (a new path) instead of showing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fareframe-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.root)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
