@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareframe.functions.casts import round_half_away
+from fareframe.operators.joins import bounded_broadcast
+from fareframe.sources.storage import ensure_checkpoint_dir
 
 
 def _col(c: Column | str) -> Column:
@@ -157,10 +159,13 @@ def exact_medians(
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
         cond = c if cond is None else cond & c
-    # Without groups the statistics are one row per column and are broadcast;
-    # with groups their size follows the data, so the planner (and adaptive
-    # execution at run time) chooses the join.
-    side = stats if by else F.broadcast(stats)
+    if by:
+        # One row per group and column: stored once with checkpoint(), then
+        # broadcast if the stored rows prove few enough, else joined by shuffle.
+        ensure_checkpoint_dir(df.sparkSession)
+        side = bounded_broadcast(stats.checkpoint(eager=True))
+    else:
+        side = F.broadcast(stats)
     joined = long.join(side, cond, "inner").select(*keys, "_v", "_n", "_lo", "_hi")
     # One aggregation gives both the band histogram and the count below it:
     # values outside the band fall into a NULL bucket that only counts.
