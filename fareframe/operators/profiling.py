@@ -133,10 +133,12 @@ def exact_medians(
        about ``8 n / accuracy`` rows, fewer distinct values;
     3. a running count over that small histogram locates the two middle values.
 
-    Both passes handle all columns at once.
+    Both passes handle all columns at once. The per-group statistics are
+    stored with ``checkpoint()`` and broadcast behind a row-count check.
     """
     by = list(by)
     labels = list(columns)
+    keys = [*by, "_label"]
     margin = 4.0 / accuracy
     lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
     long = df.select(
@@ -144,29 +146,18 @@ def exact_medians(
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("_label"), _col(c).cast("double").alias("_v")) for k, c in columns.items()])
         ).alias("_s"),
-    ).select(*by, "_s._label", "_s._v").where(F.col("_v").isNotNull())
-    keys = [*by, "_label"]
+    ).select(*by, "_s._label", "_s._v")
+    # Every group and column gets a row here, even one whose values are all NULL.
     stats = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count("_v").alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
-    ).select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys],
-        "_n",
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-    )
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        cond = c if cond is None else cond & c
+    ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     if by:
-        # One row per group and column: stored once with checkpoint(), then
-        # broadcast if the stored rows prove few enough, else joined by shuffle.
         ensure_checkpoint_dir(df.sparkSession)
-        side = bounded_broadcast(stats.checkpoint(eager=True))
+        stats = bounded_broadcast(stats.checkpoint(eager=True))
     else:
-        side = F.broadcast(stats)
-    joined = long.join(side, cond, "inner").select(*keys, "_v", "_n", "_lo", "_hi")
+        stats = F.broadcast(stats)
+    joined = join_on_keys(long.where(F.col("_v").isNotNull()), stats, keys)
     # One aggregation gives both the band histogram and the count below it:
     # values outside the band fall into a NULL bucket that only counts.
     in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
@@ -188,11 +179,6 @@ def exact_medians(
     hit2 = F.when((F.col("_first") <= k2) & (k2 <= F.col("_last")), F.col("_v"))
     lower, upper = F.max(hit1), F.max(hit2)
     medians = positioned.groupBy(*keys).agg((lower + (upper - lower) * F.lit(0.5)).alias("_median"))
-    wide = medians.groupBy(*by).pivot("_label", labels).agg(F.first("_median"))
-    out = wide.select(*by, *[F.col(k).cast("double").alias(f"median_{k}") for k in labels])
-    if by:
-        # Groups whose values are all NULL still get a row.
-        return join_on_keys(df.select(*by).distinct(), out, by, "left")
-    # A global median always yields one row, NULL when there are no values.
-    empty = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"median_{k}") for k in labels])
-    return out.unionByName(empty).agg(*[F.max(f"median_{k}").alias(f"median_{k}") for k in labels])
+    every = join_on_keys(stats.select(*keys), medians, keys, "left")
+    wide = every.groupBy(*by).pivot("_label", labels).agg(F.first("_median"))
+    return wide.select(*by, *[F.col(k).cast("double").alias(f"median_{k}") for k in labels])
