@@ -133,8 +133,8 @@ def exact_medians(
        about ``8 n / accuracy`` rows, fewer distinct values;
     3. a running count over that small histogram locates the two middle values.
 
-    Both passes handle all columns at once. The per-group statistics are
-    stored with ``checkpoint()`` and broadcast behind a row-count check.
+    Both passes handle all columns at once. The statistics are stored with
+    ``checkpoint()`` and broadcast behind a row-count check.
     """
     by = list(by)
     labels = list(columns)
@@ -152,11 +152,10 @@ def exact_medians(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
     ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    if by:
-        ensure_checkpoint_dir(df.sparkSession)
-        stats = bounded_broadcast(stats.checkpoint(eager=True))
-    else:
-        stats = F.broadcast(stats)
+    # Stored once (the band pass and the result both use it) and broadcast
+    # behind a row-count check: one row per group and column.
+    ensure_checkpoint_dir(df.sparkSession)
+    stats = bounded_broadcast(stats.checkpoint(eager=True))
     joined = join_on_keys(long.where(F.col("_v").isNotNull()), stats, keys)
     # One aggregation gives both the band histogram and the count below it:
     # values outside the band fall into a NULL bucket that only counts.
