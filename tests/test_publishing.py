@@ -40,3 +40,18 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, scratch_dir):
     once = sorted(map(tuple, merge_into_table(spark, "merge_test", batch, "k", scratch_dir).collect()), key=str)
     twice = sorted(map(tuple, merge_into_table(spark, "merge_test", batch, "k", scratch_dir).collect()), key=str)
     assert once == twice == sorted(merged, key=str)
+
+
+def test_failed_write_leaves_the_stored_table(spark, scratch_dir):
+    import pytest
+
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    publish_table(good, "atomic_test", scratch_dir)
+    # A replacement whose rows fail while being written, like a job stopped mid-write.
+    failing = spark.range(0, 1000).select(
+        F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("int").alias("k"),
+        F.lit("x").alias("v"),
+    )
+    with pytest.raises(Exception):
+        publish_table(failing, "atomic_test", scratch_dir)
+    assert sorted(tuple(r) for r in spark.table("atomic_test").collect()) == [(1, "a"), (2, "b")]
