@@ -19,3 +19,13 @@ def test_main_writes_parquet(spark, scratch_dir):
     result = spark.read.parquet(out)
     assert result.columns == ["pickup_borough", "trips", "revenue", "avg_speed_mph"]
     assert result.count() > 0
+
+
+def test_main_never_replaces_an_existing_output(spark, scratch_dir):
+    import pytest
+
+    out = os.path.join(scratch_dir, "kept")
+    main(["stg_taxi_zones", data_dir("sf0.001"), "--output", out])
+    with pytest.raises(Exception):
+        main(["stg_taxi_zones", data_dir("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() == 265
