@@ -81,3 +81,15 @@ def test_parquet_lookup_with_text_ids_fails(spark, scratch_dir):
     path = write(df, scratch_dir, "lookup.parquet")
     with pytest.raises(Exception):
         load_zone_lookup(spark, path).collect()
+
+
+def test_lookup_keeps_repeats_and_spaces(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "zones.csv")
+    with open(path, "w") as f:
+        # Made-up lookup rows for the test: a repeated id and padded text.
+        f.write('"LocationID","Borough","Zone","service_zone"\n')
+        f.write('7,"Queens"," Astoria ","Boro Zone"\n')
+        f.write('7,"Queens","Astoria Copy","Boro Zone"\n')
+    rows = load_zone_lookup(spark, path).collect()
+    assert len(rows) == 2
+    assert rows[0].Zone == " Astoria "
