@@ -3,8 +3,8 @@
 A tokenizer splits a text into words and merges each word's bytes by itself, so
 equal words always get the same ids. Texts are therefore taken apart in blocks:
 a block keeps its distinct words once, and its texts as numbers of these words.
-All blocks' words meet sorted, each distinct one is encoded once, and its ids go
-back to the places that it came from. Decoding looks every id up in the
+Equal words of all blocks meet in one group, each distinct one is encoded once,
+and its ids go back to the places that it came from. Decoding looks every id up in the
 vocabulary's table of byte pieces.
 
 The vocabulary has a fixed size and travels with the tasks; the words of the
@@ -14,6 +14,7 @@ task that runs again produces the same block.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -32,7 +33,9 @@ from tokenizers import Tokenizer
 #: How byte-level BPE splits a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text in a block, if no single text is longer.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
+#: Groups that the distinct words of the corpus are dealt to; a task encodes one at a time.
+WORD_GROUPS = 256
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -108,14 +111,30 @@ def _number_words(texts: list[str], split: Callable[[str], list[str]]) -> tuple[
     return numbers, places
 
 
+def _pack(**columns: pa.Array) -> bytes:
+    """Columns of equal length as one compressed value."""
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(value: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value).read_next_batch()
+
+
 def _words(specials: list[str]):
+    """Each block's distinct words, dealt by hash to groups that all blocks share."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = word_splitter(specials)
         for block, _, texts in _blocks(batches):
-            words = list(_number_words(texts, split)[0])
-            for at in range(0, len(words), 50_000):
-                part = words[at : at + 50_000]
-                yield pa.record_batch([pa.array(part, pa.string()), pa.array([block] * len(part), pa.int64()), pa.array(range(at, at + len(part)), pa.int32())], ["word", "block", "number"])
+            words = pa.array(_number_words(texts, split)[0], pa.string())
+            group = np.fromiter((xxhash.xxh3_64_intdigest(w) % WORD_GROUPS for w in words.to_pylist()), np.int32, len(words))
+            order = np.argsort(group, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
+                packed = _pack(word=words.take(pa.array(part)), number=pa.array(part.astype(np.uint32)))
+                yield pa.record_batch([pa.array([int(group[part[0]])], pa.int32()), pa.array([block], pa.int64()), pa.array([packed], pa.binary())], ["part", "block", "words"])
 
     return run
 
@@ -140,50 +159,63 @@ def _texts(specials: list[str]):
     return run
 
 
-def _encode(vocabulary: str):
-    """Words that come sorted, each encoded once and given back to all its blocks."""
+@functools.lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(vocabulary)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary)
-        last, last_ids = None, b""
-        for batch in batches:
-            words = batch.column(0).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            new = distinct[1:] if distinct and distinct[0] == last else distinct
-            ids = [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False)]
-            ids = [last_ids, *ids] if len(new) < len(distinct) else ids
-            if distinct:
-                last, last_ids = distinct[-1], ids[-1]
-            yield pa.record_batch([batch.column(1), batch.column(2), pa.array(ids, pa.binary()).take(words.indices)], ["block", "number", "ids"])
+
+def _gather(flat: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` that begin at ``begin``, one after another."""
+    return flat[np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+
+
+def _encode(vocabulary: str):
+    """One group of words: each distinct one is encoded once, and its ids go to all its blocks."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        packs = [_unpack(w) for w in rows.column("words").to_pylist()]
+        words = pa.concat_arrays([p.column("word") for p in packs]).dictionary_encode()
+        flat, sizes = [], []
+        for at in range(0, len(words.dictionary), 10_000):
+            for encoded in _tokenizer(vocabulary).encode_batch(words.dictionary[at : at + 10_000].to_pylist(), add_special_tokens=False):
+                flat += encoded.ids
+                sizes.append(len(encoded.ids))
+        ids, size = np.array(flat, np.uint32), np.array(sizes, np.int64)
+        begin, which, out, at = np.cumsum(size) - size, words.indices.to_numpy(), [], 0
+        for pack in packs:
+            own = which[at : at + len(pack)]
+            at += len(pack)
+            # One value holds the words' numbers, the next one their ids.
+            out.append([_pack(number=pack.column("number"), size=pa.array(size[own].astype(np.uint32))), _pack(id=pa.array(_gather(ids, begin[own], size[own])))])
+        return pa.table({"block": rows.column("block"), "ids": pa.array(out, pa.list_(pa.binary()))})
 
     return run
 
 
 def _join_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of one block's texts: every word number is replaced by the word's ids."""
-    out = {"doc_id": [], "ids": []}
-    order = np.argsort(words.column("number").to_numpy())
-    found = words.column("ids").combine_chunks().take(pa.array(order)) if len(order) else words.column("ids")
-    parts = [np.frombuffer(x, np.uint32) for x in found.to_pylist()]
-    sizes = np.array([len(p) for p in parts], np.int64)
-    flat, begin = np.concatenate([*parts, np.empty(0, np.uint32)]), np.cumsum(sizes) - sizes
+    n_words = max(texts.column("n_distinct").to_pylist(), default=0)
+    size_of, begin_of, flat, at = np.full(n_words, -1), np.zeros(n_words, np.int64), [np.empty(0, np.uint32)], 0
+    for packed, ids in words.column("ids").to_pylist():
+        part = _unpack(packed)
+        number, size = part.column("number").to_numpy(), part.column("size").to_numpy().astype(np.int64)
+        size_of[number], begin_of[number] = size, at + np.cumsum(size) - size
+        flat.append(_unpack(ids).column("id").to_numpy())
+        at += len(flat[-1])
+    if (size_of < 0).any():
+        raise ValueError("a block's words are incomplete")
+    every, docs, out = np.concatenate(flat), [], []
     for row in texts.to_pylist():
-        # Equal blocks share their name, and then their words arrive once for each.
-        copies = len(parts) // row["n_distinct"] if row["n_distinct"] else 1
-        if row["n_distinct"] * copies != len(parts) or (row["n_distinct"] and not copies):
-            raise ValueError("a block's words are incomplete")
         n = sum(row["sizes"])
-        places = np.frombuffer(pa.decompress(row["places"], 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-        at = 0
-        for doc, size in zip(row["ids"], row["sizes"], strict=True):
-            own = places[at : at + size].astype(np.int64) * copies
-            length = sizes[own]
-            inner = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            out["doc_id"].append(doc)
-            out["ids"].append(flat[np.repeat(begin[own], length) + inner].tobytes())
-            at += size
-    return pa.table({"doc_id": pa.array(out["doc_id"], pa.int64()), "ids": pa.array(out["ids"], pa.large_binary()).cast(pa.binary())})
+        planes = np.frombuffer(pa.decompress(row["places"], 4 * n, "zstd", asbytes=True), np.uint8)
+        places, begin = planes.reshape(4, -1).T.copy().view(np.uint32).ravel(), 0
+        for doc, length in zip(row["ids"], row["sizes"], strict=True):
+            own = places[begin : begin + length]
+            begin += length
+            docs.append(doc)
+            out.append(_gather(every, begin_of[own], size_of[own]).tobytes())
+    return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.array(out, pa.binary())})
 
 
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -194,8 +226,8 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     an empty one; other columns are ignored.
     """
     specials, rows = special_tokens(vocabulary), docs.select("doc_id", "text")
-    words = rows.mapInArrow(_words(specials), "word string, block long, number int")
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(vocabulary), "block long, number int, ids binary")
+    words = rows.mapInArrow(_words(specials), "part int, block long, words binary")
+    ids = words.groupBy("part").applyInArrow(_encode(vocabulary), "block long, ids array<binary>")
     texts = rows.mapInArrow(_texts(specials), "block long, n_distinct int, ids array<long>, sizes array<long>, places binary")
     return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_join_back, "doc_id long, ids binary")
 
