@@ -18,7 +18,7 @@ from fareframe.llm.stored import store
 
 MARGINS = ("source", "lang", "topic")
 #: Exponent of the default targets: below 1, large groups give way to small ones.
-EVENNESS = 0.9
+EVENNESS = 0.97
 TOLERANCE, MAX_SWEEPS = 1e-4, 30
 MISSING = "(none)"
 
