@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareframe.plans.model import TripSource, trip_paths, zone_path
 from fareframe.plans import audit, estimates, marts, profiles, publishing, reports, sampling, streams, suite
 
 _MODULES = (marts, suite, reports, profiles, audit, sampling, estimates, publishing, streams)
@@ -40,9 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder with yellow_tripdata*.parquet and taxi_zone_lookup.parquet")
     parser.add_argument("--output", help="write the result here as Parquet (a new path) instead of showing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
+    parser.add_argument("--trips", help="path or glob of the trip files, if they do not lie in ROOT")
+    parser.add_argument("--zones", help="path of the zone lookup, CSV or Parquet, if it does not lie in ROOT")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fareframe-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.root)
+    result = registry[args.job](spark, TripSource(args.trips or trip_paths(args.root), args.zones or zone_path(args.root)))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -1,11 +1,10 @@
-"""Approximate summaries in bounded memory: distinct counts, quantiles, heavy hitters."""
+"""Approximate summaries in bounded memory: distinct counts, quantiles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -22,43 +21,3 @@ def approx_quantiles(col: Column | str, probabilities: Sequence[float], accuracy
     """Sketch-based quantiles: each result is one of the values, rank error about 1/accuracy."""
     c = F.col(col) if isinstance(col, str) else col
     return F.percentile_approx(c, list(probabilities), accuracy)
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 2_000) -> DataFrame:
-    """Misra-Gries summary of ``key``: at most ``k`` ``(key, est_count)`` rows.
-
-    Each partition folds its rows, one Arrow batch at a time, into at most
-    ``k`` counters; the partition summaries are merged with a grouped sum and
-    one more decrement. Every estimate undercounts its key by at most
-    ``N / (k + 1)`` for ``N`` input rows, and every key with more than that
-    many rows is present. Memory per task is ``k`` counters plus one batch.
-    """
-    key_type = df.schema[key].dataType.simpleString()
-
-    # Defined inside the call so the Python workers receive the code itself
-    # and need no import of this package.
-    def misra_gries(counts: dict, k: int) -> dict:
-        """Reduce a counter table to at most ``k`` entries (Misra-Gries decrement)."""
-        if len(counts) <= k:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {value: c - cut for value, c in counts.items() if c - cut > 0}
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for value, c in batch[key].value_counts(dropna=False).items():
-                value = None if pd.isna(value) else value
-                counts[value] = counts.get(value, 0) + int(c)
-            counts = misra_gries(counts, k)
-        yield pd.DataFrame({key: list(counts.keys()), "est_count": list(counts.values())})
-
-    partial = df.select(key).mapInPandas(summarize, f"{key} {key_type}, est_count long")
-    merged = partial.groupBy(key).agg(F.sum("est_count").alias("est_count"))
-    # Merging summaries subtracts the (k+1)-th largest merged counter from all
-    # of them. It is found with a top-(k+1) over the merged table, which holds
-    # at most k counters per shuffle partition.
-    top = merged.orderBy(F.col("est_count").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("est_count")).otherwise(F.lit(0))).scalar()
-    adjusted = merged.select(key, (F.col("est_count") - cut).alias("est_count"))
-    return adjusted.where(F.col("est_count") > 0)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareframe.operators.joins import bounded_broadcast
 
 
 def _col(c: Column | str) -> Column:
@@ -55,11 +54,9 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable, count_na
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL ``fk`` has no ``pk`` in ``parent``.
 
-    The parent keys are broadcast when there are few of them (a dimension),
-    so a child key held by many rows never lands in one join task.
+    Spark broadcasts the parent keys when they are few, as those of a dimension are.
     """
     keys = parent.select(F.col(pk).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    keys = bounded_broadcast(keys)
     return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_parent_key"), "left_anti")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareframe.operators.joins import bounded_broadcast
+from fareframe.sources.storage import store_rows
 
 
 def distinct_with_counts(df: DataFrame, cols: Sequence[str] | None = None, count_name: str = "n_copies") -> DataFrame:
@@ -50,15 +50,11 @@ def conflicting_columns(versions: DataFrame, key: str, columns: Sequence[str]) -
 def rows_of_repeated_keys(df: DataFrame, key: str, count_name: str = "n_records") -> tuple[DataFrame, DataFrame]:
     """Rows whose non-NULL ``key`` occurs more than once, and those keys' row counts.
 
-    Only the key is shuffled to find repeats (partial aggregation first);
-    the rows are then kept by a semi-join, broadcast when the repeated keys are
-    few enough, so wide rows are shuffled only for repeated keys.
+    Only the key is shuffled to find repeats (partial aggregation first). The
+    repeated keys are stored once, so that Spark knows their real size when it
+    plans the semi-join that keeps the rows.
     """
-    repeated = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .where(F.col(count_name) > 1)
-    )
-    rows = df.join(bounded_broadcast(repeated.select(key)), key, "left_semi")
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    repeated = store_rows(counts.where(F.col(count_name) > 1), "repeated-keys")
+    rows = df.join(repeated.select(key), key, "left_semi")
     return rows, repeated

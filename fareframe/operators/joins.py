@@ -1,4 +1,4 @@
-"""Dimension joins with a checked broadcast."""
+"""Dimension joins; Spark broadcasts a dimension by its real size."""
 
 from __future__ import annotations
 
@@ -7,28 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is broadcast; anything larger is joined by
-# shuffle, chosen by the planner.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap; a
-    larger relation is returned unhinted and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_dimension_roles(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     roles: Mapping[str, str],
     attributes: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join ``dim`` once per role, appending ``<role>_<attribute>`` columns.
@@ -38,10 +22,9 @@ def join_dimension_roles(
     the fact row once per match. ``extra`` dimension columns are appended
     after the attributes as ``_<role>_<column>`` helpers.
     """
-    small = bounded_broadcast(dim.select(key, *attributes, *extra), max_broadcast_rows)
     out = fact
     for role, fk in roles.items():
-        side = small.select(
+        side = dim.select(
             F.col(key).alias(f"_{role}_{key}"),
             *[F.col(a).alias(f"{role}_{a}") for a in attributes],
             *[F.col(e).alias(f"_{role}_{e}") for e in extra],

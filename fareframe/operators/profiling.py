@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareframe.functions.casts import round_half_away
-from fareframe.operators.joins import bounded_broadcast
-from fareframe.sources.storage import ensure_checkpoint_dir
+from fareframe.sources.storage import store_rows
 
 
 def _col(c: Column | str) -> Column:
@@ -152,10 +151,8 @@ def exact_medians(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
     ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    # Stored once (the band pass and the result both use it) and broadcast
-    # behind a row-count check: one row per group and column.
-    ensure_checkpoint_dir(df.sparkSession)
-    stats = bounded_broadcast(stats.checkpoint(eager=True))
+    # Stored once: the band pass and the result both use it.
+    stats = store_rows(stats, "median-bands")
     joined = join_on_keys(long.where(F.col("_v").isNotNull()), stats, keys)
     # One aggregation gives both the band histogram and the count below it:
     # values outside the band fall into a NULL bucket that only counts.

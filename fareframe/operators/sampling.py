@@ -12,24 +12,22 @@ per-partition top-n merged in one task) does not scale: the merge task gets
 4. rank the few remaining distinct candidates per group by
    ``(hash, tie-break hash, columns)`` and expand copies up to ``n``.
 
-The sample is stored with ``checkpoint()`` in the shared checkpoint folder
-and its per-group row counts are checked there: a group that falls short of
+The sample is stored in the shared folder and its per-group row counts are checked there: a group that falls short of
 ``min(n, group size)`` (many repeats above the threshold) gets a four times
 wider threshold and is sampled again, so the result is exact. A run reads the
-source twice (group sizes, then the sample); only per-group counts reach the
-driver.
+source twice (group sizes, then the sample). Sizes and thresholds stay in Spark,
+so there may be any number of groups.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareframe.sources.storage import ensure_checkpoint_dir
+from fareframe.sources.storage import store_rows
 
 # Hash prefixes are compared as 32-bit numbers.
 _PREFIX_SPACE = 1 << 32
@@ -40,16 +38,9 @@ def hash_prefix(hex_hash: Column) -> Column:
     return F.conv(F.substring(hex_hash, 1, 8), 16, 10).cast("long")
 
 
-def _threshold(n: int, size: int, oversample: float) -> int:
-    if size <= 0:
-        return 0
-    return min(_PREFIX_SPACE, math.ceil(oversample * n / size * _PREFIX_SPACE) + 1)
-
-
-def _null_safe_join(df: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
-    renamed = small.select(*[F.col(b).alias(f"_g_{b}") for b in by], "_threshold")
-    cond = reduce(lambda a, b: a & b, [df[b].eqNullSafe(renamed[f"_g_{b}"]) for b in by])
-    return df.join(F.broadcast(renamed), cond, "inner").drop(*[f"_g_{b}" for b in by])
+def _same_group(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Column:
+    """Both rows belong to one group; NULLs are equal, and without ``by`` there is one group."""
+    return reduce(Column.__and__, (left[b].eqNullSafe(right[f"_g_{b}"]) for b in by), F.lit(True))
 
 
 def lowest_hash_sample(
@@ -59,7 +50,6 @@ def lowest_hash_sample(
     by: Sequence[str] = (),
     hash_name: str = "sample_hash",
     oversample: float = 2.0,
-    max_groups: int = 100_000,
 ) -> DataFrame:
     """The ``n`` rows of each group (or overall) with the smallest ``hash_col``.
 
@@ -69,39 +59,23 @@ def lowest_hash_sample(
     partitioning. Exact repeats are indistinguishable, so any copies taken are
     the same rows. The result carries ``hash_name``.
     """
-    by = list(by)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    data_cols = [c for c in df.columns]
+    data_cols, groups = list(df.columns), [f"_g_{b}" for b in by]
     hashed = df.withColumn(hash_name, hash_col).withColumn("_prefix", hash_prefix(F.col(hash_name)))
-    if by:
-        sizes_rows = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).limit(max_groups + 1).collect()
-        if len(sizes_rows) > max_groups:
-            raise ValueError(f"more than {max_groups} sample groups")
-        sizes = {tuple(r[b] for b in by): r["_n"] for r in sizes_rows}
-    else:
-        sizes = {(): df.count()}
-    thresholds = {g: _threshold(n, size, oversample) for g, size in sizes.items()}
+    named = df.select(*(F.col(b).alias(g) for b, g in zip(by, groups, strict=True)))
+    sizes = named.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+    wanted = F.ceil(F.lit(oversample * n * _PREFIX_SPACE) / F.greatest("_size", F.lit(1))) + 1
+    limits = store_rows(sizes.withColumn("_threshold", F.least(wanted, F.lit(_PREFIX_SPACE))), "sample-groups")
 
     while True:
-        if by:
-            schema = df.select(*by).schema.add("_threshold", "long")
-            small = spark.createDataFrame([(*g, t) for g, t in thresholds.items()], schema)
-            cand = _null_safe_join(hashed, small, by).where(F.col("_prefix") < F.col("_threshold"))
-        else:
-            cand = hashed.where(F.col("_prefix") < F.lit(thresholds[()]))
-        sample = _take_lowest(cand.drop("_prefix", "_threshold"), data_cols, hash_name, n, by).checkpoint(eager=True)
-        if by:
-            got = {tuple(r[b] for b in by): r["_c"] for r in sample.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")).collect()}
-        else:
-            got = {(): sample.count()}
-        short = [
-            g for g, size in sizes.items() if got.get(g, 0) < min(n, size) and thresholds[g] < _PREFIX_SPACE
-        ]
-        if not short:
+        near = hashed.join(limits, _same_group(hashed, limits, by)).where(F.col("_prefix") < F.col("_threshold"))
+        sample = store_rows(_take_lowest(near.select(*data_cols, hash_name), data_cols, hash_name, n, list(by)), "sample")
+        taken = sample.groupBy(*by).agg(F.count(F.lit(1)).alias("_taken"))
+        counted = limits.join(taken, _same_group(taken, limits, by), "left")
+        short = (F.coalesce("_taken", F.lit(0)) < F.least("_size", F.lit(n))) & (F.col("_threshold") < _PREFIX_SPACE)
+        if counted.where(short).isEmpty():
             return sample
-        for g in short:
-            thresholds[g] = min(_PREFIX_SPACE, thresholds[g] * 4)
+        wider = F.when(short, F.least(F.col("_threshold") * 4, F.lit(_PREFIX_SPACE))).otherwise(F.col("_threshold"))
+        limits = store_rows(counted.select(*groups, "_size", wider.alias("_threshold")), "sample-groups")
 
 
 def _take_lowest(cand: DataFrame, data_cols: list[str], hash_name: str, n: int, by: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quick approximate answers for sources too large to summarise exactly.
 
 Each estimate keeps a bounded sketch per task (HyperLogLog++, a quantile
-sketch, a Misra-Gries counter table) and merges sketches, so memory does not
+sketch, a frequent-items sketch) and merges sketches, so memory does not
 grow with the data and a hot group costs no more than any other.
 """
 
@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.operators.approx import approx_distinct_tuples, approx_quantiles, heavy_hitters
+from fareframe.operators.approx import approx_distinct_tuples, approx_quantiles
 from fareframe.plans.model import KEY_COLUMNS, TripModel
 
 # HyperLogLog++ relative standard deviation for the key estimate.
 KEY_RSD = 0.01
-# Misra-Gries counters: undercount at most N / (k + 1), i.e. 0.05% of N.
-TOP_ZONE_COUNTERS = 2_000
+# Zones whose counts the sketch holds; counts are exact while there are no more zones than that.
+TRACKED_ZONES = 10_000
 
 
 def approx_distinct_trip_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,5 @@ def approx_duration_quantiles_by_borough(spark: SparkSession, root: str) -> Data
 
 def approx_top_pickup_zones(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Approximate ``n`` busiest pickup zones with estimated trip counts, in bounded memory."""
-    fact = TripModel(spark, root).fact()
-    summary = heavy_hitters(fact.select("pickup_location_id"), "pickup_location_id", TOP_ZONE_COUNTERS)
-    top = summary.orderBy(F.col("est_count").desc(), F.col("pickup_location_id").asc()).limit(n)
-    return top.select("pickup_location_id", F.col("est_count").cast("long").alias("est_trips"))
+    top = F.expr(f"approx_top_k(pickup_location_id, {n}, {TRACKED_ZONES})").alias("top")
+    return TripModel(spark, root).fact().agg(top).select(F.inline("top").alias("pickup_location_id", "est_trips"))

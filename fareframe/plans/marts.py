@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareframe.operators.checks import REPORT_SCHEMA
 from fareframe.plans.model import (
+    DIM_TABLE,
+    FACT_TABLE,
     TripModel,
     dim_zones,
     fact_trips,
@@ -25,10 +27,6 @@ from fareframe.plans.model import (
 from fareframe.plans.suite import trip_suite
 from fareframe.sources.storage import publish_table, publish_view, work_root
 
-FACT_TABLE = "fct_yellow_trips"
-DIM_TABLE = "dim_taxi_zones"
-
-
 # ---------------------------------------------------------------- relations
 
 

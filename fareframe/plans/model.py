@@ -11,12 +11,14 @@ Lineage::
                                                    fct_yellow_trips (34)
 
 All steps are narrow transformations except the two zone joins, which
-broadcast the (checked, small) zone relation, so the fact build needs no
-shuffle at all.
+broadcast the zone relation as long as it is small, so the fact build needs
+no shuffle.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,6 +180,7 @@ ZONE_ATTRIBUTES = ["borough", "zone_name", "service_zone", "is_known_zone"]
 ENRICHED_COLUMNS = STAGED_COLUMNS + [f"{r}_{a}" for r in ("pickup", "dropoff") for a in ZONE_ATTRIBUTES]
 METRIC_COLUMNS = ["trip_duration_minutes", "average_speed_mph", "tip_percentage"]
 FACT_COLUMNS = ENRICHED_COLUMNS + METRIC_COLUMNS
+FACT_TABLE, DIM_TABLE = "fct_yellow_trips", "dim_taxi_zones"
 ZONE_COLUMNS = ["location_id", "borough", "zone_name", "service_zone", "is_known_zone"]
 
 # Raw money column -> staged decimal column.
@@ -195,13 +198,25 @@ MONEY_COLUMNS = {
 }
 
 
-def trip_paths(root: str) -> str:
+@dataclass(frozen=True)
+class TripSource:
+    """Where the raw files are, for jobs whose inputs do not lie in one folder: every job takes this as its ``root``."""
+
+    trips: str
+    zones: str
+
+
+def trip_paths(root: str | TripSource) -> str:
     """Glob of the raw trip files under ``root``."""
+    if isinstance(root, TripSource):
+        return root.trips
     return f"{root.rstrip('/')}/{TRIP_FILE_PATTERN}"
 
 
-def zone_path(root: str) -> str:
+def zone_path(root: str | TripSource) -> str:
     """Path of the zone lookup under ``root``."""
+    if isinstance(root, TripSource):
+        return root.zones
     return f"{root.rstrip('/')}/{ZONE_FILE}"
 
 

@@ -32,18 +32,13 @@ from fareframe.plans.model import (
     rule_null_operand,
     trip_paths,
 )
-from fareframe.sources.files import file_schemas
+from fareframe.sources.files import file_schemas, table_name
 
 # ---------------------------------------------------------------- schema and files
 
 
-def _base_name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1]
-
-
 def _table_name(path: str) -> str:
-    name = _base_name(path)
-    return name[: -len(".parquet")] if name.endswith(".parquet") else name
+    return table_name(path).removesuffix(".parquet")
 
 
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +16,17 @@ from fareframe.plans.model import (
     read_trip_source,
     stage_trips,
     trip_paths,
+    zone_path,
 )
-from fareframe.sources.files import list_files
-from fareframe.sources.storage import publish_partitions, publish_table, work_root
+from fareframe.sources.files import list_tables, table_name
+from fareframe.sources.storage import publish_partitions, publish_table, store_rows, work_root
 
 
-def _source_tag(root: str) -> str:
-    return hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+MERGED_TABLE = "fct_yellow_trips_merged"
+
+
+def source_tag(root: str) -> str:
+    return hashlib.md5(f"{trip_paths(root)} {zone_path(root)}".encode()).hexdigest()[:12]
 
 
 def publish_by_month(fact: DataFrame, path: str) -> DataFrame:
@@ -37,7 +40,7 @@ def publish_by_month(fact: DataFrame, path: str) -> DataFrame:
 
 def publish_fact_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Publish the fact of ``root`` by pickup month into its stored table."""
-    path = work_root(spark, "fact_by_month", _source_tag(root))
+    path = work_root(spark, "fact_by_month", source_tag(root))
     return publish_by_month(TripModel(spark, root).fact(), path)
 
 
@@ -54,11 +57,11 @@ def merge_batch_into_fact(spark: SparkSession, root: str) -> DataFrame:
     """
     model = TripModel(spark, root)
     zones = model.zones()
-    files = list_files(spark, trip_paths(root))
-    legacy = [f for f in files if LEGACY_MARKER in f.rsplit("/", 1)[-1]]
+    files = list_tables(spark, trip_paths(root))
+    legacy = [f for f in files if LEGACY_MARKER in table_name(f)]
     current = [f for f in files if f not in legacy]
-    location = work_root(spark, "merged_fact", uuid.uuid4().hex)
-    table = f"fct_yellow_trips_merge_{uuid.uuid4().hex[:8]}"
-    publish_table(fact_from_files(spark, legacy, zones), table, location)
-    merged = merge_into_table(spark, table, fact_from_files(spark, current, zones), "trip_id", location)
+    location = work_root(spark, "merged_fact")
+    publish_table(fact_from_files(spark, legacy, zones), MERGED_TABLE, location)
+    batch = store_rows(fact_from_files(spark, current, zones), "merge-batch")
+    merged = merge_into_table(spark, MERGED_TABLE, batch, "trip_id", location)
     return merged.select(*FACT_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fareframe.functions import month_start
 from fareframe.operators.profiling import exact_medians, join_on_keys
 from fareframe.plans.model import AIRPORT_SERVICE_ZONES, TripModel
+from fareframe.sources.storage import store_rows
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -129,6 +130,7 @@ def rolling_seven_day_trips(spark: SparkSession, root: str) -> DataFrame:
     daily = _fact(spark, root).groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips")
     )
+    daily = store_rows(daily, "daily-trips")  # three uses of one row per day
     bounds = daily.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("pickup_date"))
     offsets = daily.select("pickup_date", "trips", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_offset"))
@@ -147,13 +149,13 @@ def month_over_month_zone_growth(spark: SparkSession, root: str) -> DataFrame:
     monthly = _fact(spark, root).groupBy("pickup_location_id", month_start("pickup_datetime").alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    prev = monthly.select(
-        "pickup_location_id",
-        F.add_months("pickup_month", 1).alias("pickup_month"),
-        F.col("trips").alias("prev_month_trips"),
-    )
-    joined = monthly.join(prev, ["pickup_location_id", "pickup_month"], "left")
-    prev_trips = F.coalesce(F.col("prev_month_trips"), F.lit(0)).cast("long")
+    # Each count goes to its own month and, as the previous one, to the next.
+    zero = F.lit(0).cast("long")
+    own = F.struct(F.col("pickup_month").cast("date").alias("pickup_month"), "trips", zero.alias("prev_month_trips"))
+    later = F.struct(F.add_months("pickup_month", 1).alias("pickup_month"), zero.alias("trips"), F.col("trips").alias("prev_month_trips"))
+    both = monthly.select("pickup_location_id", F.inline(F.array(own, later)))
+    joined = both.groupBy("pickup_location_id", "pickup_month").agg(F.sum("trips").alias("trips"), F.sum("prev_month_trips").alias("prev_month_trips")).where("trips > 0")
+    prev_trips = F.col("prev_month_trips")
     return joined.select(
         "pickup_location_id",
         "pickup_month",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareframe.functions import month_start
 from fareframe.operators.sampling import lowest_hash_sample
 from fareframe.plans.model import RAW_COLUMNS, TripModel, trip_key, trip_paths
-from fareframe.sources.files import file_schemas
+from fareframe.sources.files import file_schemas, table_of_row
 from fareframe.sources.storage import work_root
 
 SAMPLE_ROWS = 10_000
@@ -50,7 +50,7 @@ def write_samples(spark: SparkSession, paths, out: str, n: int = SAMPLE_ROWS) ->
         schemas[schema.json()] = schema
     for key, files in groups.items():
         raw = spark.read.schema(schemas[key]).parquet(*files)
-        tagged = raw.withColumn("file_name", F.col("_metadata.file_name"))
+        tagged = raw.withColumn("file_name", table_of_row(files))
         sample = lowest_hash_sample(tagged, trip_key(), n, by=["file_name"]).drop("sample_hash")
         (
             sample.repartition("file_name")

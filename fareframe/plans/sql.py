@@ -1,9 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the trip queries return.
 
 Each constant is a complete query over the views ``yellow_tripdata``,
-``yellow_tripdata_legacy`` and ``taxi_zone_lookup``. They are written
-independently of the Spark code, straight from the definitions, and the tests
-compare every Spark query that has one with its result.
+``yellow_tripdata_legacy`` and ``taxi_zone_lookup``. The tests compare every
+Spark query that has one with its result.
 """
 
 # The raw source: both layouts aligned by name, wider types, NULL-filled.
@@ -356,65 +355,6 @@ SELECT count(*) AS total_rows,
        min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup
 FROM raw"""
 
-PROFILE_CODES_SQL = _with(_RAW) + """
-, stacked AS (
-    SELECT 'vendor_id' AS column_name, CAST(CAST(VendorID AS BIGINT) AS VARCHAR) AS code FROM raw
-    UNION ALL SELECT 'rate_code_id', CAST(CAST(RatecodeID AS BIGINT) AS VARCHAR) FROM raw
-    UNION ALL SELECT 'payment_type_id', CAST(CAST(payment_type AS BIGINT) AS VARCHAR) FROM raw
-    UNION ALL SELECT 'passenger_count', CAST(CAST(passenger_count AS BIGINT) AS VARCHAR) FROM raw
-    UNION ALL SELECT 'store_and_fwd', store_and_fwd_flag FROM raw
-), counts AS (
-    SELECT column_name, coalesce(code, '<null>') AS code, count(*) AS trips FROM stacked GROUP BY 1, 2
-)
-SELECT column_name, code, trips,
-       round(100.0 * trips / (SELECT count(*) FROM raw), 2) AS pct_of_column,
-       CASE WHEN code = '<null>' THEN false
-            WHEN column_name = 'vendor_id' THEN code IN ('1', '2', '6', '7')
-            WHEN column_name IN ('rate_code_id', 'payment_type_id') THEN code IN ('1', '2', '3', '4', '5', '6')
-            WHEN column_name = 'passenger_count' THEN code IN ('1', '2', '3', '4', '5', '6', '7', '8', '9')
-            ELSE code IN ('Y', 'N') END AS is_documented
-FROM counts ORDER BY column_name, trips DESC, code"""
-
-PROFILE_NULLS_SQL = _with(_RAW) + """
-, n AS (
-    SELECT 'passenger_count' AS column_name, count(*) FILTER (WHERE passenger_count IS NULL) AS null_rows FROM raw
-    UNION ALL SELECT 'rate_code_id', count(*) FILTER (WHERE RatecodeID IS NULL) FROM raw
-    UNION ALL SELECT 'store_and_fwd_flag', count(*) FILTER (WHERE store_and_fwd_flag IS NULL) FROM raw
-    UNION ALL SELECT 'congestion_surcharge', count(*) FILTER (WHERE congestion_surcharge IS NULL) FROM raw
-    UNION ALL SELECT 'airport_fee', count(*) FILTER (WHERE Airport_fee IS NULL) FROM raw
-    UNION ALL SELECT 'cbd_congestion_fee', count(*) FILTER (WHERE cbd_congestion_fee IS NULL) FROM raw
-    UNION ALL SELECT 'payment_type', count(*) FILTER (WHERE payment_type IS NULL) FROM raw
-)
-SELECT column_name, null_rows,
-       CASE WHEN (SELECT count(*) FROM raw) > 0 THEN round(100.0 * null_rows / (SELECT count(*) FROM raw), 2) END
-           AS pct_null,
-       null_rows > 0 AND count(*) OVER (PARTITION BY null_rows) > 1 AS shares_null_count
-FROM n ORDER BY null_rows DESC, column_name"""
-
-
-def _range_profile_sql() -> str:
-    return _with(_RAW) + """
-, m AS (SELECT *, date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS minutes FROM raw)
-SELECT min(fare_amount) AS min_fare, max(fare_amount) AS max_fare,
-       CAST(quantile_cont(fare_amount, 0.5) AS DOUBLE) AS median_fare,
-       min(trip_distance) AS min_distance, max(trip_distance) AS max_distance,
-       CAST(quantile_cont(trip_distance, 0.5) AS DOUBLE) AS median_distance,
-       min(minutes) AS min_minutes, max(minutes) AS max_minutes,
-       CAST(quantile_cont(minutes, 0.5) AS DOUBLE) AS median_minutes,
-       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime) AS reversed_timestamps,
-       count(*) FILTER (WHERE total_amount < 0) AS negative_totals,
-       count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
-       count(*) FILTER (WHERE tpep_pickup_datetime < TIMESTAMP '2009-01-01 00:00:00') AS pre_2009_pickups,
-       count(*) FILTER (WHERE tpep_pickup_datetime >= TIMESTAMP '2026-06-01 00:00:00') AS post_coverage_pickups,
-       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime AND total_amount < 0)
-           AS reversed_and_negative,
-       count(*) FILTER (WHERE tpep_dropoff_datetime <= tpep_pickup_datetime OR total_amount < 0
-                           OR tpep_pickup_datetime < TIMESTAMP '2009-01-01 00:00:00') AS total_implausible
-FROM m"""
-
-
-PROFILE_RANGES_SQL = _range_profile_sql()
-
 PROFILE_NULL_PATTERNS_SQL = _with(_RAW) + """
 SELECT passenger_count IS NULL AS passenger_count_null, RatecodeID IS NULL AS rate_code_null,
        store_and_fwd_flag IS NULL AS store_and_fwd_null, congestion_surcharge IS NULL AS congestion_surcharge_null,

@@ -1,60 +1,48 @@
 """Streaming jobs over the raw trip files of a folder, run to completion.
 
-Each run gets fresh output and progress folders under the shared storage and
-processes every file available now; the streaming module holds the restart
-logic.
+A job's output and progress lie in one folder per source under the shared
+storage. So a job that is started again goes on where it stopped and processes
+only files that landed since.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareframe.plans.model import trip_paths, zone_path
+from fareframe.plans.publishing import source_tag
 from fareframe.sources.storage import work_root
 from fareframe.streaming.trips import (
     current_hourly_counts,
     empty_fact,
     empty_staged,
     fact_builder,
-    hourly_zone_counts_stream,
+    hourly_counter,
     read_batches,
     stage_files,
     start_file_stream,
 )
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return work_root(spark, "streams", name, uuid.uuid4().hex)
+def _run(spark: SparkSession, root: str, name: str, build: Callable[[SparkSession, list[str]], DataFrame]) -> str:
+    """Process the files that are new since the last run; return the folder of the job's table."""
+    folder = work_root(spark, "streams", name, source_tag(root))
+    start_file_stream(spark, trip_paths(root), f"{folder}/table", f"{folder}/progress", build).awaitTermination()
+    return f"{folder}/table"
 
 
 def stream_stage_trips(spark: SparkSession, root: str) -> DataFrame:
     """Stage every raw file under ``root`` through the file stream; return the staged table."""
-    run = _run_folder(spark, "staged")
-    query = start_file_stream(spark, trip_paths(root), f"{run}/table", f"{run}/progress", stage_files)
-    query.awaitTermination()
-    return read_batches(spark, f"{run}/table", empty_staged(spark))
-
-
-def _fact_stream(spark: SparkSession, root: str, run: str) -> DataFrame:
-    query = start_file_stream(spark, trip_paths(root), f"{run}/fact", f"{run}/fact_progress", fact_builder(zone_path(root)))
-    query.awaitTermination()
-    return read_batches(spark, f"{run}/fact", empty_fact(spark))
+    return read_batches(spark, _run(spark, root, "staged", stage_files), empty_staged(spark))
 
 
 def stream_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the plausible trip fact through the file stream; return the stored fact."""
-    return _fact_stream(spark, root, _run_folder(spark, "fact"))
+    return read_batches(spark, _run(spark, root, "fact", fact_builder(zone_path(root))), empty_fact(spark))
 
 
 def stream_hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running plausible-trip counts per pickup hour and zone over the streamed fact."""
-    run = _run_folder(spark, "hourly")
-    fact = _fact_stream(spark, root, run)
-    query = hourly_zone_counts_stream(spark, f"{run}/fact", fact.schema, f"{run}/counts", f"{run}/counts_progress")
-    query.awaitTermination()
-    return current_hourly_counts(spark, f"{run}/counts").select(
-        "hour_start", "pickup_location_id", F.col("trips")
-    )
+    """Running plausible-trip counts per pickup hour and zone over the file stream."""
+    return current_hourly_counts(spark, _run(spark, root, "hourly", hourly_counter(zone_path(root))))

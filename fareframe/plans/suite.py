@@ -33,8 +33,9 @@ from fareframe.operators.checks import (
     null_counts,
     run_checks,
 )
-from fareframe.operators.joins import bounded_broadcast
 from fareframe.plans.model import (
+    DIM_TABLE,
+    FACT_TABLE,
     ACCEPTED_BOROUGHS,
     ACCEPTED_SERVICE_ZONES,
     ACCEPTED_VENDORS,
@@ -128,7 +129,7 @@ def check_trip_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
     in one grouped aggregation.
     """
     model = TripModel(spark, root)
-    ids = bounded_broadcast(model.zones().select("location_id").where(F.col("location_id").isNotNull()).distinct())
+    ids = model.zones().select("location_id").where(F.col("location_id").isNotNull()).distinct()
     legs = model.staged().select(
         F.explode(
             F.array(
@@ -147,13 +148,17 @@ def check_source_column_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_mart_column_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Fact and dimension column names against their declarations (no rows read)."""
+    """Column names of the stored fact and dimension against their declarations (no rows read).
+
+    A mart that is not stored yet is checked by the columns that its build makes.
+    """
     model = TripModel(spark, root)
     rows = []
-    for relation, actual, declared in (
-        ("fct_yellow_trips", model.fact().columns, FACT_COLUMNS),
-        ("dim_taxi_zones", model.dim().columns, ZONE_COLUMNS),
+    for relation, built, declared in (
+        (FACT_TABLE, model.metrics(), FACT_COLUMNS),
+        (DIM_TABLE, model.zones(), ZONE_COLUMNS),
     ):
+        actual = (spark.table(relation) if spark.catalog.tableExists(relation) else built).columns
         found = column_set_mismatch(actual, declared)
         if found:
             rows.append((relation, *found))
@@ -186,9 +191,8 @@ def trip_pass(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``_first`` marks one copy of each staged row; ``_kept`` marks plausible
     rows; ``_pickup_copy``/``_dropoff_copy`` are NULL where the id had no zone.
-    The zone relation's size is checked once and it is broadcast to both joins.
     """
-    copies = bounded_broadcast(_zone_copies(zones))
+    copies = _zone_copies(zones)
     out = staged
     for role, fk in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
         side = copies.select(
@@ -315,7 +319,7 @@ def trip_suite(model: TripModel) -> DataFrame:
     spark = model.spark
     zones = model.zones()
     passed = trip_pass(model.staged(), zones)
-    checks = suite_checks(model.raw().columns, model.fact().columns, model.dim().columns)
+    checks = suite_checks(model.raw().columns, model.metrics().columns, model.zones().columns)
 
     def scan_of(c: Check) -> str:
         return "trips" if c.relation in _TRIP_RELATIONS else "zones"

@@ -1,22 +1,25 @@
 """Reading a set of Parquet files whose schemas drift, aligned by column name.
 
 Monthly trip files gain, lose, re-case and re-type columns over the years.
-``read_by_name`` infers every file's own schema from its footer, groups the
-files that share a schema, reads each group once with that schema, and unions
+``read_by_name`` merges the schemas of all files on the executors, splits the
+files into groups only where types conflict, reads each group once, and unions
 the groups by name. Names match ignoring case; where the types differ the wider
 numeric type wins; a column absent from a group is NULL on its rows.
 
-Only footers are read on the driver; the data itself is scanned by executors,
-one scan per schema group, and the union adds no shuffle.
+A table may be one file or a folder of part files. There is one scan per
+schema group, and the union adds no shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,20 +44,69 @@ def list_files(spark: SparkSession, paths: str | Iterable[str]) -> list[str]:
     return sorted(set(files))
 
 
-def file_schemas(spark: SparkSession, paths: str | Iterable[str]) -> list[tuple[str, T.StructType]]:
-    """Each file's own schema, read from its footer, in sorted file order.
+def list_tables(spark: SparkSession, paths: str | Iterable[str]) -> list[str]:
+    """The tables that paths and globs name, each a file or a folder of part files; folders are not opened."""
+    conf, found = spark._jsc.hadoopConfiguration(), set()
+    for text in _as_list(paths):
+        path = spark._jvm.org.apache.hadoop.fs.Path(text)
+        found |= {status.getPath().toString() for status in path.getFileSystem(conf).globStatus(path) or []}
+    return sorted(found)
+
+
+def table_name(path: str) -> str:
+    """The last part of a table's path."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _parts(path: str) -> list[str]:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "", path).split("/")
+
+
+def table_of_row(tables: Sequence[str]) -> Column:
+    """The name of the table that a scanned row comes from, whether it is a file or a folder.
+
+    All ``tables`` lie equally deep, as those that one glob matches do.
+    """
+    inside = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "")
+    return F.element_at(F.split(inside, "/"), len(_parts(tables[0])))
+
+
+def _merged_schema(spark: SparkSession, tables: Sequence[str]) -> T.StructType | None:
+    """One schema for all files, merged on the executors; none if a column has conflicting types."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*tables).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            return None
+        raise
 
-    Footers are fetched concurrently; no data rows are read.
+
+def schema_groups(spark: SparkSession, tables: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
+    """The tables in as few groups as can be read with one schema each.
+
+    Tables in name order mostly change their layout once in a while, so halving the list where
+    types conflict takes few steps, however many files there are. A folder is opened only if
+    its own files conflict.
     """
-    files = list_files(spark, paths)
+    merged = _merged_schema(spark, tables)
+    if merged is not None:
+        return [(merged, list(tables))]
+    if len(tables) == 1:
+        tables = list_files(spark, tables)
+    half = len(tables) // 2
+    return schema_groups(spark, tables[:half]) + schema_groups(spark, tables[half:])
+
 
-    def schema_of(path: str) -> T.StructType:
-        return spark.read.parquet(path).schema
+def file_schemas(spark: SparkSession, paths: str | Iterable[str]) -> list[tuple[str, T.StructType]]:
+    """Each table's own schema in name order; no data rows are read."""
+
+    def schema_of(table: str) -> T.StructType:
+        groups = schema_groups(spark, [table])
+        return groups[0][0] if len(groups) == 1 else unify_schemas([schema for schema, _ in groups])
 
-    workers = max(1, min(16, len(files)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        schemas = list(pool.map(schema_of, files))
-    return list(zip(files, schemas))
+    tables = list_tables(spark, paths)
+    with ThreadPoolExecutor(max_workers=max(1, min(16, len(tables)))) as pool:
+        return list(zip(tables, pool.map(schema_of, tables), strict=True))
 
 
 def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
@@ -106,60 +158,30 @@ def align(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# Session setting: the fewest partitions a source read should have (0 turns
-# spreading off; unset means the cluster's default parallelism).
-MIN_PARTITIONS_CONF = "fareframe.read.minPartitions"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give ``df`` at least ``min_partitions`` partitions (default: the cluster's cores).
-
-    A few large files written as single row groups scan as one task each and
-    leave most cores idle; their rows are then spread round-robin. A source
-    that already splits into enough partitions is returned unchanged, so large
-    inputs never pay for this shuffle.
-    """
-    spark = df.sparkSession
-    try:
-        if min_partitions is None:
-            configured = spark.conf.get(MIN_PARTITIONS_CONF, None)
-            min_partitions = int(configured) if configured is not None else spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    if min_partitions <= 1 or current >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def read_by_name(
     spark: SparkSession,
     paths: str | Iterable[str],
     declared: Sequence[str] = (),
     schema: T.StructType | None = None,
     with_file: bool = False,
-    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Read every matching Parquet file as one table aligned by column name.
+    """Read every matching Parquet file or folder as one table aligned by column name.
 
     ``declared`` fixes the spelling and order of known columns; ``schema``
     fixes the output schema up front instead of inferring the union. With
-    ``with_file`` a ``source_file`` column holds each row's file base name.
-    The result has at least ``min_partitions`` partitions (see :func:`spread`).
+    ``with_file`` a ``source_file`` column holds the name of each row's table.
     """
-    pairs = file_schemas(spark, paths)
-    if not pairs:
+    tables = list_tables(spark, paths)
+    if not tables:
         raise FileNotFoundError(f"no Parquet files match {paths!r}")
-    target = schema if schema is not None else unify_schemas([s for _, s in pairs], declared)
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for path, s in pairs:
-        groups.setdefault(s.json(), (s, []))[1].append(path)
+    groups = schema_groups(spark, tables)
+    target = schema if schema is not None else unify_schemas([s for s, _ in groups], declared)
     parts = []
-    for file_schema, files in groups.values():
-        raw = spark.read.schema(file_schema).parquet(*files)
-        part = align(raw, target)
+    for group_schema, members in groups:
+        raw = spark.read.schema(group_schema).parquet(*members)
         if with_file:
-            part = part.withColumn("source_file", raw["_metadata.file_name"])
-        parts.append(part)
-    return spread(reduce(DataFrame.unionByName, parts), min_partitions)
+            raw = raw.withColumn("source_file", table_of_row(tables))
+            parts.append(align(raw, T.StructType([*target.fields, T.StructField("source_file", T.StringType())])))
+        else:
+            parts.append(align(raw, target))
+    return reduce(DataFrame.unionByName, parts)

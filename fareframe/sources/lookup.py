@@ -33,8 +33,10 @@ def read_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     for field in schema.fields:
         src = F.col(f"`{present[field.name.lower()]}`")
         typed = src.try_cast(field.dataType) if hasattr(src, "try_cast") else src.cast(field.dataType)
+        stored = raw.schema[present[field.name.lower()]].dataType
+        changed = F.lit(False) if isinstance(stored, T.StringType) else ~typed.cast(stored).eqNullSafe(src)
         checked = F.when(
-            src.isNotNull() & typed.isNull(),
+            src.isNotNull() & (typed.isNull() | changed),
             F.raise_error(F.concat(F.lit(f"value does not fit {field.name} {field.dataType.simpleString()}: "), src.cast("string"))),
         ).otherwise(typed)
         cols.append(checked.cast(field.dataType).alias(field.name))

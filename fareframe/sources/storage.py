@@ -27,17 +27,11 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "fareframe", *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write to the shared checkpoint folder.
-
-    The session's ``spark.checkpoint.dir`` is used when the context has no
-    folder yet; only when neither is set does a folder under
-    :func:`work_root` serve.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or work_root(spark, "_checkpoints"))
+def store_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared storage and read it back, with its real size known."""
+    path = work_root(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -50,6 +44,10 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Store ``df`` as table ``name``, replacing any earlier content in full.
 
@@ -60,6 +58,9 @@ def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
     version = f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
     path = f"{location.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(name) and _columns(spark.table(name)) != _columns(df):
+        # The catalog cannot change a table's columns; dropping the entry leaves the files.
+        spark.sql(f"DROP TABLE {_quote(name)}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
@@ -78,7 +79,8 @@ def publish_partitions(df: DataFrame, path: str, partition_col: str) -> DataFram
     """
     spark = df.sparkSession
     seen = Observation(f"written_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(seen, F.collect_set(F.col(partition_col)).alias("values"))
+    # One writer per partition value, and several for a large one.
+    observed = df.hint("rebalance", F.col(partition_col)).observe(seen, F.collect_set(F.col(partition_col)).alias("values"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fareframe.functions import hour_start
-from fareframe.operators.joins import bounded_broadcast
 from fareframe.plans.model import (
     FACT_COLUMNS,
     RAW_SCHEMA,
@@ -121,7 +120,7 @@ def fact_builder(zone_lookup_path: str) -> Callable[[SparkSession, list[str]], D
     """A batch builder of fact rows, joined to the static zone lookup."""
 
     def build(spark: SparkSession, files: list[str]) -> DataFrame:
-        zones = bounded_broadcast(stage_zones(load_zone_lookup(spark, zone_lookup_path)))
+        zones = stage_zones(load_zone_lookup(spark, zone_lookup_path))
         plausible = plausible_trips(stage_files(spark, files))
         return add_metrics(enrich_with_zones(plausible, zones)).select(*FACT_COLUMNS)
 
@@ -151,34 +150,22 @@ def empty_fact(spark: SparkSession) -> DataFrame:
     return add_metrics(enrich_with_zones(plausible_trips(empty_staged(spark)), zones)).select(*FACT_COLUMNS)
 
 
-def hourly_zone_counts_stream(
-    spark: SparkSession, fact_dir: str, fact_schema: T.StructType, out: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Running trip counts per (pickup hour, pickup zone) over the stored fact stream.
+def hourly_counter(zone_lookup_path: str) -> Callable[[SparkSession, list[str]], DataFrame]:
+    """A batch builder of plausible trips per pickup hour and zone.
 
-    A stateful aggregation without a watermark: late rows, however old, update
-    their hour's count. Each trigger writes the changed counts to
-    ``out/batch_id=<id>``; :func:`current_hourly_counts` reads the latest.
+    The counts of a batch are stored under its id, so a batch that is replayed replaces its own
+    counts; :func:`current_hourly_counts` adds the batches up. Rows count however late they land.
     """
-    schema = fact_schema.add(BATCH_COLUMN, T.LongType())
-    facts = spark.readStream.schema(schema).parquet(fact_dir)
-    counts = facts.groupBy(
-        hour_start("pickup_datetime").alias("hour_start"),
-        "pickup_location_id",
-    ).agg(F.count(F.lit(1)).alias("trips"))
+    facts = fact_builder(zone_lookup_path)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+    def build(spark: SparkSession, files: list[str]) -> DataFrame:
+        hour = hour_start("pickup_datetime").alias("hour_start")
+        return facts(spark, files).groupBy(hour, "pickup_location_id").agg(F.count(F.lit(1)).alias("trips"))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return build
 
 
 def current_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Latest running count of each (hour, zone) from the update batches."""
-    updates = spark.read.parquet(out)
-    return updates.groupBy("hour_start", "pickup_location_id").agg(
-        F.max_by("trips", BATCH_COLUMN).cast("long").alias("trips")
-    )
+    """The count of each (hour, zone) over all batches so far."""
+    template = spark.createDataFrame([], "hour_start timestamp_ntz, pickup_location_id int, trips long")
+    return read_batches(spark, out, template).groupBy("hour_start", "pickup_location_id").agg(F.sum("trips").alias("trips"))

@@ -29,3 +29,11 @@ def test_main_never_replaces_an_existing_output(spark, scratch_dir):
     with pytest.raises(Exception):
         main(["stg_taxi_zones", data_dir("sf0.001"), "--output", out])
     assert spark.read.parquet(out).count() == 265
+
+
+def test_main_reads_a_csv_lookup_from_elsewhere(spark, scratch_dir):
+    zones, out = os.path.join(scratch_dir, "zones.csv"), os.path.join(scratch_dir, "result")
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "taxi_zone_lookup.parquet")).toPandas().to_csv(zones, index=False)
+    trips = os.path.join(data_dir("sf0.001"), "yellow_tripdata_leg*.parquet")
+    main(["trips_by_pickup_borough", "unused", "--trips", trips, "--zones", zones, "--output", out])
+    assert 0 < spark.read.parquet(out).agg({"trips": "sum"}).first()[0] <= spark.read.parquet(trips).count()

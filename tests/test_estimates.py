@@ -4,7 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from fareframe.operators.approx import approx_distinct_tuples, approx_quantiles, heavy_hitters
+from fareframe.operators.approx import approx_distinct_tuples, approx_quantiles
+from fareframe.plans.estimates import approx_top_pickup_zones
+from fareframe.plans.model import TripModel
+from tests.conftest import data_dir
 
 
 def skewed(spark, n=60000, seed=7):
@@ -19,18 +22,14 @@ def skewed(spark, n=60000, seed=7):
     return spark.createDataFrame(rows, "k int, x double").repartition(16)
 
 
-def test_heavy_hitters_bounds(spark):
-    df = skewed(spark)
-    n = df.count()
-    exact = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
-    k = 200
-    est = {r.k: r.est_count for r in heavy_hitters(df, "k", k).collect()}
-    bound = n / (k + 1)
-    for key, true in exact.items():
-        assert true - bound <= est.get(key, 0) <= true
-        if true > bound:
-            assert key in est
-    assert len(est) <= k
+def test_top_zones_stay_within_their_bound(spark):
+    root = data_dir("sf0.01")
+    exact = {r.pickup_location_id: r["count"] for r in TripModel(spark, root).fact().groupBy("pickup_location_id").count().collect()}
+    n, tenth = sum(exact.values()), sorted(exact.values())[-10]
+    found = {r.pickup_location_id: r.est_trips for r in approx_top_pickup_zones(spark, root).collect()}
+    assert len(found) == 10
+    assert all(abs(est - exact[zone]) <= 0.001 * n and exact[zone] >= tenth - 0.002 * n for zone, est in found.items())
+    assert all(zone in found for zone, trips in exact.items() if trips > tenth + 0.002 * n)
 
 
 def test_quantile_rank_error(spark):

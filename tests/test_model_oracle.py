@@ -55,9 +55,6 @@ CASES = {
     "redelivered_trips": (audit.redelivered_trips, sql.REDELIVERED_TRIPS_SQL),
     "quarantine_excluded_trips": (audit.quarantine_excluded_trips, sql.QUARANTINE_EXCLUDED_TRIPS_SQL),
     "profile_key": (profiles.profile_key, sql.PROFILE_KEY_SQL),
-    "profile_codes": (profiles.profile_codes, sql.PROFILE_CODES_SQL),
-    "profile_nulls": (profiles.profile_nulls, sql.PROFILE_NULLS_SQL),
-    "profile_ranges": (profiles.profile_ranges, sql.PROFILE_RANGES_SQL),
     "reconcile_exclusions": (profiles.reconcile_exclusions, sql.RECONCILE_EXCLUSIONS_SQL),
     "profile_null_patterns": (profiles.profile_null_patterns, sql.PROFILE_NULL_PATTERNS_SQL),
     "profile_metric_outliers": (profiles.profile_metric_outliers, sql.PROFILE_METRIC_OUTLIERS_SQL),

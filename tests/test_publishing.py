@@ -55,3 +55,9 @@ def test_failed_write_leaves_the_stored_table(spark, scratch_dir):
     with pytest.raises(Exception):
         publish_table(failing, "atomic_test", scratch_dir)
     assert sorted(tuple(r) for r in spark.table("atomic_test").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_a_replaced_table_shows_its_new_columns(spark, scratch_dir):
+    for schema in ("k int", "k int, extra string", "extra string"):
+        publish_table(spark.createDataFrame([], schema), "columns_test", scratch_dir)
+        assert spark.table("columns_test").columns == [c.split()[0] for c in schema.split(", ")]

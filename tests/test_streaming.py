@@ -6,13 +6,15 @@ import shutil
 from pyspark.sql import functions as F
 
 from fareframe.functions import hour_start
+from fareframe.plans import streams
 from fareframe.plans.model import TripModel
 from fareframe.streaming.trips import (
+    _batch_writer,
     current_hourly_counts,
     empty_fact,
     empty_staged,
     fact_builder,
-    hourly_zone_counts_stream,
+    hourly_counter,
     read_batches,
     stage_files,
     start_file_stream,
@@ -64,11 +66,10 @@ def test_stage_and_fact_streams_resume(spark, scratch_dir):
     assert rows(read_batches(spark, staged_out, empty_staged(spark))) == rows(model.staged())
     assert rows(read_batches(spark, fact_out, empty_fact(spark))) == rows(model.fact())
 
-    # Hourly counts over the fact stream, then again after nothing new arrives.
+    # Hourly counts, then again after nothing new arrives.
     counts_out = os.path.join(scratch_dir, "hourly")
-    fact_schema = read_batches(spark, fact_out, empty_fact(spark)).schema
-    hourly_zone_counts_stream(spark, fact_out, fact_schema, counts_out, counts_out + "_progress").awaitTermination()
-    hourly_zone_counts_stream(spark, fact_out, fact_schema, counts_out, counts_out + "_progress").awaitTermination()
+    for _ in range(2):
+        start_file_stream(spark, pattern, counts_out, counts_out + "_progress", hourly_counter(zones)).awaitTermination()
     expected = model.fact().groupBy(
         hour_start("pickup_datetime").alias("hour_start"), "pickup_location_id"
     ).agg(F.count(F.lit(1)).alias("trips"))
@@ -76,8 +77,6 @@ def test_stage_and_fact_streams_resume(spark, scratch_dir):
 
 
 def test_replayed_batch_is_not_written_twice(spark, scratch_dir):
-    from fareframe.streaming.trips import _batch_writer
-
     src = data_dir("sf0.001")
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
@@ -93,3 +92,28 @@ def test_replayed_batch_is_not_written_twice(spark, scratch_dir):
     after = read_batches(spark, out, empty_staged(spark))
     assert after.count() == before
     assert rows(after) == rows(TripModel(spark, landing).staged())
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark, scratch_dir):
+    src, landing = data_dir("sf0.001"), os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    land(src, landing, "taxi_zone_lookup.parquet")
+    jobs = (streams.stream_stage_trips, streams.stream_fact_build, streams.stream_hourly_zone_counts)
+    for name in FILES:
+        land(src, landing, name)
+        staged, fact, counts = (job(spark, landing) for job in jobs)
+        model = TripModel(spark, landing)
+        assert rows(staged) == rows(model.staged())
+        assert rows(fact) == rows(model.fact())
+        assert counts.agg(F.sum("trips")).first()[0] == fact.count()
+
+
+def test_a_batch_replayed_without_its_marker_counts_once(spark, scratch_dir):
+    src, out = data_dir("sf0.001"), os.path.join(scratch_dir, "hourly")
+    listing = spark.createDataFrame([(f"file://{os.path.join(src, FILES[0])}",)], "path string")
+    write = _batch_writer(out, hourly_counter(os.path.join(src, "taxi_zone_lookup.parquet")))
+    write(listing, 0)
+    before = rows(current_hourly_counts(spark, out))
+    os.remove(os.path.join(out, "batch_id=0", "_SUCCESS"))
+    write(listing, 0)
+    assert rows(current_hourly_counts(spark, out)) == before
