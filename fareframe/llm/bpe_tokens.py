@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 #: How byte-level BPE splits a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text in a block, if no single text is longer.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 12_000_000
 #: Groups that the distinct words of the corpus are dealt to; a task encodes one at a time.
 WORD_GROUPS = 256
 

@@ -175,7 +175,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     usable = rows.where("NOT base_failed").select("doc_id", "norm", "shape")
     sizes = usable.groupBy("norm").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_SOURCE_ROWS)
     chunks = usable.join(sizes, "norm").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / CHUNK_ROWS)))
-    sums = chunks.drop("n").groupBy("norm", "chunk").applyInPandas(_chunk_sums, "norm string, at int, value double")
+    # Dealt by chunk, too: after the join, all texts of a source could still lie in one partition.
+    sums = chunks.drop("n").repartition("norm", "chunk").groupBy("norm", "chunk").applyInPandas(_chunk_sums, "norm string, at int, value double")
     pooled = sums.groupBy("norm", "at").agg(F.sum("value").alias("value")).groupBy("norm").agg(F.collect_list(F.struct("at", "value")).alias("sums"))
     norms = store(pooled.mapInPandas(_estimates, "norm string, centre array<double>, inverse array<double>"), "text-norms")
     limit = MAX_DISTANCE * (1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
