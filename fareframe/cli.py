@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareframe.plans.model import TripSource, trip_paths, zone_path
-from fareframe.plans import audit, estimates, marts, profiles, publishing, reports, sampling, streams, suite
+from fareframe.plans import audit, deliveries, estimates, marts, profiles, publishing, reports, sampling, streams, suite
 
-_MODULES = (marts, suite, reports, profiles, audit, sampling, estimates, publishing, streams)
+_MODULES = (marts, suite, reports, deliveries, profiles, audit, sampling, estimates, publishing, streams)
 _HIDDEN = {"build", "fact_from_files", "publish_by_month", "write_samples", "trip_suite", "run_trip_checks"}
 
 
@@ -44,8 +44,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trips", help="path or glob of the trip files, if they do not lie in ROOT")
     parser.add_argument("--zones", help="path of the zone lookup, CSV or Parquet, if it does not lie in ROOT")
     args = parser.parse_args(argv)
+    root = args.root
+    if args.trips or args.zones:
+        root = TripSource(args.trips or trip_paths(root), args.zones or zone_path(root))
     spark = SparkSession.builder.appName(f"fareframe-{args.job}").getOrCreate()
-    result = registry[args.job](spark, TripSource(args.trips or trip_paths(args.root), args.zones or zone_path(args.root)))
+    result = registry[args.job](spark, root)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

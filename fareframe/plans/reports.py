@@ -351,3 +351,34 @@ def non_positive_fare_trips(spark: SparkSession, root: str) -> DataFrame:
     return _fact(spark, root).where(F.col("fare_amount") <= 0).select(
         "trip_id", "fare_amount", "total_amount", "payment_type_desc", "tip_percentage"
     )
+
+
+def fare_per_mile_by_zone_pair(spark: SparkSession, root: str) -> DataFrame:
+    """Median fare per mile and per minute of each pickup-to-dropoff pair, to spot mis-metered routes."""
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    fact = _fact(spark, root)
+    fare, minutes = F.col("fare_amount").cast("double"), F.col("trip_duration_minutes")
+    rates = fact.select(*pair, (fare / F.col("trip_distance_miles")).alias("mile"), F.when(minutes != 0, fare / minutes).alias("minute"))
+    medians = exact_medians(rates, {"mile": "mile", "minute": "minute"}, pair)
+    names = [F.first(c, ignorenulls=True).alias(c) for c in ("pickup_zone_name", "dropoff_zone_name")]
+    trips = fact.groupBy(*pair).agg(*names, F.count(F.lit(1)).alias("trips"))
+    return join_on_keys(trips, medians, pair).select(
+        *pair, "pickup_zone_name", "dropoff_zone_name", "trips", F.col("median_mile").alias("fare_per_mile"), F.col("median_minute").alias("fare_per_minute")
+    )
+
+
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the most trips under way at one moment, and the first such moment.
+
+    A trip over midnight counts on each of its days. Starts and ends are added up per moment
+    first, so a day's running total has at most one row for each of its moments.
+    """
+    last_day = F.to_date(F.col("dropoff_datetime") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = _fact(spark, root).select("pickup_datetime", "dropoff_datetime", F.explode(F.sequence(F.to_date("pickup_datetime"), last_day)).alias("trip_date"))
+    midnight, next_midnight = F.col("trip_date").cast("timestamp_ntz"), F.date_add("trip_date", 1).cast("timestamp_ntz")
+    begins = F.struct(F.greatest("pickup_datetime", midnight).alias("moment"), F.lit(1).alias("step"))
+    ends = F.struct(F.least("dropoff_datetime", next_midnight).alias("moment"), F.lit(-1).alias("step"))
+    moments = days.select("trip_date", F.inline(F.array(begins, ends))).groupBy("trip_date", "moment").agg(F.sum("step").alias("step"))
+    running = F.sum("step").over(Window.partitionBy("trip_date").orderBy("moment"))
+    totals = moments.select("trip_date", "moment", running.alias("n")).groupBy("trip_date", "n").agg(F.min("moment").alias("moment"))
+    return totals.groupBy("trip_date").agg(F.max("n").alias("peak_trips"), F.max_by("moment", "n").alias("peak_start"))
