@@ -147,48 +147,71 @@ def unpack_places(docs: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(ids, lengths), total - np.repeat(total[first] - steps[first], lengths)
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Of one group of subtrees, where repeated passages start, by document."""
-    rows = table.to_pylist()
-    places = [unpack_places(r["docs"], r["starts"]) for r in rows]
+def _repeats(n_parts: int):
+    """Of one group of subtrees, where repeated passages start, packed for ``n_parts`` groups of documents."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        places = [unpack_places(r["docs"], r["starts"]) for r in rows]
+        owner, start = (np.concatenate([p[i] for p in places]) for i in (0, 1))
+        repeat = owner > first_owner(np.concatenate([np.frombuffer(r["paths"], np.uint64) for r in rows]), owner)
+        known = [unpack_places(r["known_docs"], r["known_starts"]) for r in rows]
+        owner = np.concatenate([owner[repeat], *(k[0] for k in known)])
+        start = np.concatenate([start[repeat], *(k[1] for k in known)])
+        mixed = owner.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        part = ((mixed >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int32)
+        order = np.lexsort((start, owner, part))
+        cuts = np.flatnonzero(np.diff(part[order])) + 1
+        found = [(int(part[rows[0]]), *pack_places(owner[rows], start[rows])) for rows in np.split(order, cuts) if len(rows)]
+        columns = list(zip(*found, strict=True)) or [(), (), ()]
+        return pa.table({"part": pa.array(columns[0], pa.int32()), "docs": pa.array(columns[1], pa.binary()), "starts": pa.array(columns[2], pa.binary())})
+
+    return run
+
+
+def _runs(table: pa.Table) -> pa.Table:
+    """For one group of documents, the first and last start of each unbroken run of repeats."""
+    places = [unpack_places(r["docs"], r["starts"]) for r in table.to_pylist()]
     owner, start = (np.concatenate([p[i] for p in places]) for i in (0, 1))
-    repeat = owner > first_owner(np.concatenate([np.frombuffer(r["paths"], np.uint64) for r in rows]), owner)
-    known = [unpack_places(r["known_docs"], r["known_starts"]) for r in rows]
-    owner = np.concatenate([owner[repeat], *(k[0] for k in known)])
-    start = np.concatenate([start[repeat], *(k[1] for k in known)])
     order = np.lexsort((start, owner))
     owner, start = owner[order], start[order]
-    cuts = np.flatnonzero(np.diff(owner)) + 1
-    ids = owner[np.concatenate([[0], cuts])] if len(owner) else owner
-    found = [s.astype(np.uint32).tobytes() for s in np.split(start, cuts)] if len(owner) else []
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "starts": pa.array(found, pa.binary())})
+    new_doc = np.diff(owner) != 0
+    breaks = np.flatnonzero(new_doc | (np.diff(start) > 1))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(owner) - 1)
+    runs, docs = np.stack([start[first], start[last]], axis=1).astype(np.uint32), owner[first]
+    cuts = np.flatnonzero(np.diff(docs)) + 1
+    packed = [r.tobytes() for r in np.split(runs, cuts)]
+    return pa.table({"doc_id": pa.array(docs[np.append(0, cuts)], pa.int64()), "runs": pa.array(packed, pa.binary())})
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, starts``: for each document with repeated passages, the words at which they start.
+    """``doc_id, runs``: for each document with repeated passages, the words at which they start.
 
-    ``starts`` is a list of packed 32-bit word numbers.
+    ``runs`` holds packed pairs of 32-bit word numbers: a repeat starts at every word from the
+    first to the second of a pair.
     """
     texts = docs.select("text").where("text IS NOT NULL")
     tally = texts.mapInArrow(_count_prefixes, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     counts = np.zeros(1 << (PREFIX_WORDS * WORD_BITS), np.int64)
     for row in tally.toLocalIterator():
         counts[row["code"]] = row["n"]
+    groups = group_prefixes(counts)
     suffixes = docs.select("doc_id", "text").mapInArrow(
-        _suffixes(group_prefixes(counts)), "part int, paths binary, docs binary, starts binary, known_docs binary, known_starts binary"
+        _suffixes(groups), "part int, paths binary, docs binary, starts binary, known_docs binary, known_starts binary"
     )
-    found = suffixes.groupBy("part").applyInArrow(_repeats, "doc_id long, starts binary")
-    return found.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    found = suffixes.groupBy("part").applyInArrow(_repeats(int(groups.max()) + 1), "part int, docs binary, starts binary")
+    return found.groupBy("part").applyInArrow(_runs, "doc_id long, runs binary")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, kept = [], [], []
-        for text, starts in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+        for text, runs in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
             words = split_words(text.as_py())
             gone = 0
-            if starts:
-                out = covered(np.frombuffer(b"".join(starts), np.uint32).astype(np.int64), WINDOW, len(words))
+            if runs:
+                first, last = np.frombuffer(runs, np.uint32).astype(np.int64).reshape(-1, 2).T
+                out = covered(first, last - first + WINDOW, len(words))
                 gone = int(out.sum())
             sizes.append(len(words))
             removed.append(gone)
@@ -209,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result; other columns are ignored.
     """
     rows = docs.select("doc_id", "text")
-    marked = rows.join(find_repeats(docs).hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "starts")
+    marked = rows.join(find_repeats(docs).hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "runs")
     return marked.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept binary").withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 

@@ -38,7 +38,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
+def covered(starts: np.ndarray, size: int | np.ndarray, n_words: int) -> np.ndarray:
     """Which of ``n_words`` words lie in a window of ``size`` words that begins at one of ``starts``."""
     edge = np.zeros(n_words + 1, np.int64)
     np.add.at(edge, starts, 1)
