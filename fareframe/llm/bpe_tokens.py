@@ -27,7 +27,6 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text into words.
