@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareframe.plans.model import TripSource, trip_paths, zone_path
-from fareframe.plans import audit, deliveries, estimates, marts, profiles, publishing, reports, sampling, streams, suite
+from fareframe.plans import audit, deliveries, estimates, fares, marts, profiles, publishing, reports, sampling, streams, suite
 
-_MODULES = (marts, suite, reports, deliveries, profiles, audit, sampling, estimates, publishing, streams)
+_MODULES = (marts, suite, reports, deliveries, fares, profiles, audit, sampling, estimates, publishing, streams)
 _HIDDEN = {"build", "fact_from_files", "publish_by_month", "write_samples", "trip_suite", "run_trip_checks"}
 
 

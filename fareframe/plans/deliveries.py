@@ -1,4 +1,4 @@
-"""Reports over the monthly deliveries, and over two versions of the zone lookup.
+"""Reports and the mart build over monthly deliveries; changes between two zone lookups.
 
 Each delivery is one table named ``trip_delivery_<year>_<month>``, holding what
 vendors sent in that month.
@@ -12,22 +12,76 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
-from fareframe.plans.model import MONEY_COLUMNS, load_zone_lookup, read_trip_source, stage_trips, stage_zones, zone_path
+from fareframe.plans.marts import blocks_build, build_from
+from fareframe.plans.model import (
+    FACT_TABLE,
+    MONEY_COLUMNS,
+    TripSource,
+    fact_trips,
+    load_zone_lookup,
+    read_trip_source,
+    stage_trips,
+    stage_zones,
+    trip_key,
+    with_declared_columns,
+    zone_path,
+)
+from fareframe.sources.storage import publish_table, store_rows, work_root
 
 DELIVERY_PATTERN = "trip_delivery_*.parquet"
 EARLIER_ZONE_FILE = "earlier_zone_lookup.parquet"
+UNCLEAR_TABLE = "unclear_trips"
 ZONE_LABELS = ("borough", "zone_name", "service_zone")
 
 
-def _deliveries(spark: SparkSession, root: str, with_file: bool = False) -> DataFrame:
-    return read_trip_source(spark, f"{root.rstrip('/')}/{DELIVERY_PATTERN}", with_file)
+def _deliveries(spark: SparkSession, root: str | TripSource, with_file: bool = False) -> DataFrame:
+    paths = root.trips if isinstance(root, TripSource) else f"{root.rstrip('/')}/{DELIVERY_PATTERN}"
+    return read_trip_source(spark, paths, with_file)
+
+
+def _delivery_month() -> Column:
+    """The first day of the month in the name of a row's delivery."""
+    digits = F.regexp_extract("source_file", r"(\d{4}_\d{2})\.parquet$", 1)
+    return F.to_date(F.concat(F.replace(digits, F.lit("_"), F.lit("-")), F.lit("-01")))
+
+
+def newest_versions(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw rows of trips with one clear version, one row each, and all differing rows of the others.
+
+    ``deliveries`` has the raw columns and ``source_file``. Of each trip only the newest delivery
+    counts, and exact repeats in it are one row. The smallest and the largest row of that delivery
+    tell whether its rows differ, so a trip repeated on any number of rows reaches the shuffle as
+    one row per task.
+    """
+    raw_columns = [c for c in deliveries.columns if c != "source_file"]
+    month = F.year("delivery") * 12 + F.month("delivery")
+    rows = with_declared_columns(deliveries).select(trip_key().alias("trip_id"), _delivery_month().alias("delivery"), F.struct(*raw_columns).alias("row"))
+    rows = rows.select("trip_id", month.alias("month"), "row")
+    ends = rows.groupBy("trip_id").agg(F.max(F.struct("month", "row")).alias("last"), F.min(F.struct(-F.col("month"), "row")).alias("first"))
+    trips = store_rows(ends.select("trip_id", "last.*", (F.col("last.row") == F.col("first.row")).alias("clear")), "newest-versions")
+    unclear = rows.join(trips.where("NOT clear").select("trip_id", "month"), ["trip_id", "month"], "left_semi")
+    return trips.where("clear").select("row.*"), unclear.select("trip_id", "row.*").distinct()
+
+
+def build_marts_from_deliveries(spark: SparkSession, root: str | TripSource) -> DataFrame:
+    """Build the marts with one row per trip from monthly deliveries, and return the fact rows.
+
+    A newer delivery replaces a trip's older rows. Trips whose newest delivery contradicts itself
+    are stored in the table ``unclear_trips`` for review and go no further. Fact and dimension are
+    stored unless an error check fails; the fact rows are returned in either case.
+    """
+    location = work_root(spark, "marts")
+    trips, unclear = newest_versions(_deliveries(spark, root, with_file=True))
+    publish_table(unclear, UNCLEAR_TABLE, location)
+    lookup = load_zone_lookup(spark, zone_path(root))
+    if blocks_build(build_from(trips, lookup, location).collect()):
+        return fact_trips(stage_trips(trips), stage_zones(lookup))
+    return spark.table(FACT_TABLE)
 
 
 def late_arrivals_by_file_month(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery, the rows picked up in each earlier month, to size late delivery."""
-    digits = F.regexp_extract("source_file", r"(\d{4}_\d{2})\.parquet$", 1)
-    file_month = F.to_date(F.concat(F.replace(digits, F.lit("_"), F.lit("-")), F.lit("-01")))
-    rows = _deliveries(spark, root, with_file=True).select(file_month.alias("file_month"), month_start("tpep_pickup_datetime").alias("pickup_month"))
+    rows = _deliveries(spark, root, with_file=True).select(_delivery_month().alias("file_month"), month_start("tpep_pickup_datetime").alias("pickup_month"))
     months = rows.groupBy("file_month", "pickup_month").agg(F.count(F.lit(1)).alias("late_rows"))
     # The months of a delivery are few, so its total joins them in a second small aggregation.
     months = months.groupBy("file_month").agg(F.sum("late_rows").alias("file_rows"), F.collect_list(F.struct("pickup_month", "late_rows")).alias("months"))

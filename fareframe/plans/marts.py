@@ -8,7 +8,7 @@ check) and is the only thing that reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fareframe.operators.checks import REPORT_SCHEMA
 from fareframe.plans.model import (
@@ -96,8 +96,12 @@ def build(
     The marts are stored only when no error check fails; otherwise stored
     tables are left as they were. Warnings never block.
     """
-    raw = read_trip_source(spark, trip_glob)
-    zones = stage_zones(load_zone_lookup(spark, lookup_path))
+    return build_from(read_trip_source(spark, trip_glob), load_zone_lookup(spark, lookup_path), output, fact_table, dim_table)
+
+
+def build_from(raw: DataFrame, lookup: DataFrame, output: str, fact_table: str = FACT_TABLE, dim_table: str = DIM_TABLE) -> DataFrame:
+    """:func:`build` over raw trips and a zone lookup that are already loaded."""
+    spark, zones = raw.sparkSession, stage_zones(lookup)
     staged = stage_trips(raw)
     model = _FixedModel(spark, raw, zones)
     # Staging and intermediate relations are exposed to SQL, never stored.
@@ -108,13 +112,17 @@ def build(
     publish_view(model.metrics(), "int_yellow_trips_derived_metrics")
     report_rows = trip_suite(model).collect()
     report = spark.createDataFrame(report_rows, REPORT_SCHEMA)
-    blocked = any(r["severity"] == "error" and r["status"] == "fail" for r in report_rows)
-    if not blocked:
+    if not blocks_build(report_rows):
         publish_table(fact_trips(staged, zones), fact_table, output)
         publish_table(dim_zones(zones), dim_table, output)
     return report
 
 
+def blocks_build(report_rows: list[Row]) -> bool:
+    """Whether any error check failed, so that the marts must not be stored."""
+    return any(r["severity"] == "error" and r["status"] == "fail" for r in report_rows)
+
+
 class _FixedModel(TripModel):
     """A model over already loaded relations."""
 

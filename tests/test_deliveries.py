@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from fareframe.plans import deliveries, reports
-from fareframe.plans.model import MONEY_COLUMNS, stage_zones
+from fareframe.plans.model import MONEY_COLUMNS, TripSource, stage_zones
 from tests.rows import BASE_TRIP, trips, zone_lookup
 
 REFUND = {c: -BASE_TRIP[c] for c in MONEY_COLUMNS}
@@ -78,3 +78,26 @@ def test_fare_rates(spark, fact_root):
     assert (row.pickup_location_id, row.dropoff_location_id, row.trips, row.pickup_zone_name) == (100, 200, 4, "Zone 100")
     assert row.fare_per_mile == pytest.approx(20 / 3)
     assert row.fare_per_minute == pytest.approx((20 / 60 + 20 / 60) / 2)
+
+
+def test_build_from_deliveries(spark, tmp_path):
+    def deliver(month, *changes):
+        trips(spark, *changes).repartition(2).write.mode("overwrite").parquet(f"{tmp_path}/trip_delivery_2026_{month}.parquet")
+
+    def built():
+        source = TripSource(f"{tmp_path}/trip_delivery_*.parquet", f"{tmp_path}/zones.csv")
+        return sorted((r.pickup_datetime.day, r.passenger_count, r.pickup_borough) for r in deliveries.build_marts_from_deliveries(spark, source).collect())
+
+    zone_lookup(spark).coalesce(1).write.csv(f"{tmp_path}/zones.csv", header=True, quoteAll=True)
+    # The first trip is corrected in February; the second comes twice alike; the third contradicts itself.
+    deliver("01", {}, {}, {"passenger_count": 2.0}, moved(1, extra=None), moved(1, extra=None))
+    deliver("02", {"passenger_count": 3.0}, moved(2), moved(2, passenger_count=None), moved(2))
+    expected = [(15, 3, "Manhattan"), (16, 1, "Manhattan")]
+    assert built() == expected
+    assert built() == expected
+    assert sorted(str(r.passenger_count) for r in spark.table("unclear_trips").collect()) == ["1.0", "None"]
+
+    # A zone id that the lookup lacks fails an error check: the rows are returned, the stored fact stays.
+    deliver("03", moved(40, PULocationID=999))
+    assert len(built()) == 3
+    assert spark.table("fct_yellow_trips").count() == 2
