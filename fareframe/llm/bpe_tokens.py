@@ -107,6 +107,7 @@ def _number_words(texts: list[str], split: Callable[[str], list[str]]) -> tuple[
     for text in texts:
         words = split(text)
         places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+    numbers.default_factory = None  # it refers back to the table, which would outlive its block
     return numbers, places
 
 
