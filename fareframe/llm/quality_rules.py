@@ -10,7 +10,8 @@ from the centre, by Mahalanobis distance, is rejected.
 
 A source may hold any share of the corpus. Its texts are dealt at random into
 chunks of bounded size, the estimate is found in every chunk, and the tightest
-three quarters of all chunks are summed into the source's estimate.
+three quarters of all chunks are summed into the source's estimate. A source with
+few texts is judged by all texts of its language, and a rare language by all texts.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-#: Texts from which one chunk's estimate is made, and fewest texts of a source with an estimate of its own.
-CHUNK_ROWS, MIN_SOURCE_ROWS = 4000, 200
+#: Texts from which one chunk's estimate is made, and fewest texts of a source or language with an estimate of its own.
+CHUNK_ROWS, MIN_NORM_ROWS = 4000, 200
+#: Names the estimate from the texts of all languages.
+ALL_TEXTS = "all"
 #: Part of a chunk that supports its estimate.
 SUPPORT = 0.75
 #: Smallest spread of a transformed share that counts as usual.
@@ -153,37 +156,56 @@ def _distance(size: int = 4) -> Column:
     return sum((away[i] * away[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)), F.lit(0.0))
 
 
+def _norms_of_groups(described: DataFrame) -> DataFrame:
+    """For each language and source, the ``norm`` that judges it, and the ``supports``: norms that its texts help to estimate."""
+    groups = described.groupBy("own", "wide").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    wides = groups.groupBy("wide").agg(F.sum("n").alias("n_wide"), F.min("n").alias("least"))
+    whole = wides.agg(F.sum("n_wide").alias("n_all"), F.min("n_wide").alias("least_wide"))
+    large, common = F.col("n") >= MIN_NORM_ROWS, F.col("n_wide") >= MIN_NORM_ROWS
+    needed = (
+        (large, "own", "n"),
+        (common & (F.col("least") < MIN_NORM_ROWS), "wide", "n_wide"),
+        (F.col("least_wide") < MIN_NORM_ROWS, "all", "n_all"),
+    )
+    supports = F.array(*(F.when(used, F.struct(F.col(name).alias("norm"), F.col(size).alias("n"))) for used, name, size in needed))
+    return (
+        groups.join(wides, "wide")
+        .crossJoin(whole)
+        .withColumn("all", F.lit(ALL_TEXTS))
+        .select("own", F.when(large, F.col("own")).when(common, F.col("wide")).otherwise(F.col("all")).alias("norm"), F.array_compact(supports).alias("supports"))
+    )
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The statistics, ``base_failed``, ``distance`` and ``kept`` for every row of ``doc_id, text, lang, source``.
 
     ``base_failed`` marks texts under ten words and those with over a fifth of their words in
     repeated runs of five words. ``distance`` is the squared Mahalanobis distance from texts of
-    the same language and source. Sources with few texts are judged together by language; where
-    even these are few, the method rejects nothing and the distance is null. Null texts are
-    empty; a null language or source is a value of its own. An empty table gives an empty
-    result; other columns are ignored.
+    the same language and source; from all of the language where the source has few, and from all
+    texts where the language has few. It is null only where every text fails the base rules. Null
+    texts are empty; a null language or source is a value of its own. An empty table gives an
+    empty result; other columns are ignored.
     """
+    own, wide = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (("lang", "source"), ("lang",)))
     described = store(
-        docs.select("doc_id", "text", F.to_json(F.struct("lang", "source")).alias("own"), F.to_json(F.struct("lang")).alias("wide"))
+        docs.select("doc_id", "text", own.alias("own"), wide.alias("wide"))
         .mapInArrow(_describe, f"doc_id long, own string, wide string, {STATISTICS}, shape array<double>")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))),
         "text-statistics",
     )
-    passed = described.where("NOT base_failed")
-    large = passed.groupBy("own").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_SOURCE_ROWS).select("own", F.col("own").alias("norm"))
-    rows = described.join(large, "own", "left").withColumn("norm", F.coalesce("norm", "wide"))
-    usable = rows.where("NOT base_failed").select("doc_id", "norm", "shape")
-    sizes = usable.groupBy("norm").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_SOURCE_ROWS)
-    chunks = usable.join(sizes, "norm").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / CHUNK_ROWS)))
+    groups = store(_norms_of_groups(described), "text-groups")
+    usable = described.where("NOT base_failed").select("doc_id", "own", "shape").join(groups.select("own", "supports"), "own")
+    chunks = usable.select("doc_id", "shape", F.inline("supports")).withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / CHUNK_ROWS)))
     # Dealt by chunk, too: after the join, all texts of a source could still lie in one partition.
     sums = chunks.drop("n").repartition("norm", "chunk").groupBy("norm", "chunk").applyInPandas(_chunk_sums, "norm string, at int, value double")
     pooled = sums.groupBy("norm", "at").agg(F.sum("value").alias("value")).groupBy("norm").agg(F.collect_list(F.struct("at", "value")).alias("sums"))
     norms = store(pooled.mapInPandas(_estimates, "norm string, centre array<double>, inverse array<double>"), "text-norms")
     limit = MAX_DISTANCE * (1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     return (
-        rows.join(norms, "norm", "left")
+        described.join(groups.select("own", "norm"), "own")
+        .join(norms, "norm", "left")
         .withColumn("distance", _distance())
-        .withColumn("kept", ~F.col("base_failed") & (F.col("distance").isNull() | (F.col("distance") <= limit)))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
     )
 

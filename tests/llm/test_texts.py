@@ -95,6 +95,19 @@ def test_quality_rules_reject_outliers_and_keep_prose(spark):
     assert not any(kept[i] for i in kept if i >= 900)
 
 
+@pytest.mark.parametrize(("n_english", "n_rare"), [(30, 0), (40, 40), (400, 40), (400, 230)])
+def test_small_sources_and_rare_languages_are_judged_too(spark, n_english, n_rare):
+    def rows(first, lang, source, n, ending=""):
+        return [(first + i, " ".join(w + ending for w in prose(first + i, 60)), lang, source) for i in range(n)]
+
+    clean = rows(0, "en", "hot", n_english) + rows(1000, "fr", "a", n_rare // 2) + rows(2000, "fr", "b", n_rare - n_rare // 2)
+    odd = rows(5000, "en", "small", 2, "%%%") + rows(6000, "fr", None, 2, "%%%") + rows(7000, None, None, 2, "%%%")
+    docs = spark.createDataFrame(clean + odd, "doc_id long, text string, lang string, source string")
+    found = quality_rules.judge_quality(docs).collect()
+    assert len(found) == len(clean + odd)
+    assert all(r.distance is not None and r.kept == (r.doc_id < 5000) for r in found)
+
+
 def test_tokens_match_the_library(docs):
     vocabulary = bpe_tokens.read_vocabulary()
     library = Tokenizer.from_str(vocabulary)
