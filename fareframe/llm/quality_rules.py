@@ -6,7 +6,8 @@ text: word length, symbols, other punctuation and capitals, each transformed so
 that its spread does not depend on its size. Their centre and covariance come
 from the minimum-covariance-determinant estimate: the tightest three quarters of
 the texts, so that junk does not widen the norm it is judged by. A text too far
-from the centre, by Mahalanobis distance, is rejected.
+from the centre, by Mahalanobis distance, is rejected. Shares of a short text vary
+by chance: the variance that a text of its length has is added to the norm's.
 
 A source may hold any share of the corpus. Its texts are dealt at random into
 chunks of bounded size, the estimate is found in every chunk, and the tightest
@@ -40,9 +41,8 @@ ALL_TEXTS = "all"
 SUPPORT = 0.75
 #: Smallest spread of a transformed share that counts as usual.
 LEAST_SPREAD = 0.03
-#: Squared distance from which a long text is an outlier; short texts vary more.
-MAX_DISTANCE = 60.0
-SHORT_WORDS = 60
+#: Squared distance above which a text is an outlier: chance takes one normal text in 200,000 there (chi-squared, 4 dimensions).
+MAX_DISTANCE = 30.0
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _KIND = np.zeros(256, np.uint8)
@@ -147,13 +147,21 @@ def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             centre = value[1 : size + 1] / value[0]
             spread = value[size + 1 :].reshape(size, size) / value[0] - np.outer(centre, centre)
             spread = spread * _widening(size) + np.eye(size) * LEAST_SPREAD**2
-            out.append((norm, centre.tolist(), np.linalg.inv(spread).ravel().tolist()))
-        yield pd.DataFrame(out, columns=["norm", "centre", "inverse"])
+            variances, axes = np.linalg.eigh(spread)
+            out.append((norm, centre.tolist(), axes.T.ravel().tolist(), variances.tolist()))
+        yield pd.DataFrame(out, columns=["norm", "centre", "axes", "variances"])
 
 
 def _distance(size: int = 4) -> Column:
+    """Squared distance along the norm's principal axes.
+
+    The root of a share of n characters has a sampling variance of 1 / 4n, whatever the share,
+    and so has half the logarithm of the mean word length, if lengths vary like counts.
+    """
+    chance = 1 / (4 * F.greatest("word_chars", F.lit(1)))
     away = [F.col("shape")[i] - F.col("centre")[i] for i in range(size)]
-    return sum((away[i] * away[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)), F.lit(0.0))
+    along = [sum((away[j] * F.col("axes")[i * size + j] for j in range(size)), F.lit(0.0)) for i in range(size)]
+    return sum((along[i] * along[i] / (F.col("variances")[i] + chance) for i in range(size)), F.lit(0.0))
 
 
 def _norms_of_groups(described: DataFrame) -> DataFrame:
@@ -199,13 +207,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     # Dealt by chunk, too: after the join, all texts of a source could still lie in one partition.
     sums = chunks.drop("n").repartition("norm", "chunk").groupBy("norm", "chunk").applyInPandas(_chunk_sums, "norm string, at int, value double")
     pooled = sums.groupBy("norm", "at").agg(F.sum("value").alias("value")).groupBy("norm").agg(F.collect_list(F.struct("at", "value")).alias("sums"))
-    norms = store(pooled.mapInPandas(_estimates, "norm string, centre array<double>, inverse array<double>"), "text-norms")
-    limit = MAX_DISTANCE * (1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
+    norms = store(pooled.mapInPandas(_estimates, "norm string, centre array<double>, axes array<double>, variances array<double>"), "text-norms")
     return (
         described.join(groups.select("own", "norm"), "own")
         .join(norms, "norm", "left")
         .withColumn("distance", _distance())
-        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
     )
 

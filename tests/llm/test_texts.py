@@ -108,6 +108,13 @@ def test_small_sources_and_rare_languages_are_judged_too(spark, n_english, n_rar
     assert all(r.distance is not None and r.kept == (r.doc_id < 5000) for r in found)
 
 
+def test_short_texts_full_of_symbols_are_rejected(spark):
+    clean = [(i, " ".join(prose(i, 16 if i % 10 == 0 else 60))) for i in range(600)]
+    odd = [(900 + i, " ".join(w + "%" * (k % 4 != 0) for k, w in enumerate(prose(i, 16)))) for i in range(20)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(frame(spark, clean + odd)).collect()}
+    assert all(kept[i] == (i < 900) for i in kept)
+
+
 def test_tokens_match_the_library(docs):
     vocabulary = bpe_tokens.read_vocabulary()
     library = Tokenizer.from_str(vocabulary)
