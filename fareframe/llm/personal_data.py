@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,9 @@ _AT, _DOT = "at|ät|arroba|arobase", "dot|punkt|point|punto"
 #: Endings that make ``name at host dot ending`` an address rather than prose.
 _ENDING = "com|org|net|edu|gov|info|io|co|us|uk|eu|de|fr|es"
 
+#: Signs that look like a hyphen or dot but, next to a whole address, separate it from prose.
+_BREAKS = "–—。"
+
 _FOREIGN = re.compile(r"[^\x00-\xac\xae-ſ]")
 _DIGIT_WORD = "|".join(_DIGIT_OF)
 _SPELLED = re.compile(rf"\b(?:{_DIGIT_WORD})\b(?:(?:[\x20,-]{{1,3}}|\x20?\.\x20?|\x20(?:{_DOT})\x20)(?:{_DIGIT_WORD}|[0-9]{{1,4}})\b){{2,}}", re.I)
@@ -169,7 +173,7 @@ class Normalised:
 
 
 def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Source spans found only once the text is normalised; none overlaps a plain span of its kind."""
+    """Source spans found only once the text is normalised; each covers more than the plain spans of its kind."""
     normal = Normalised(text)
     for transducer in TRANSDUCERS:
         normal.apply(list(transducer(normal.text)))
@@ -182,7 +186,12 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
         for start, end in map(normal.source_span, spans):
             while i < len(known) and known[i][1] <= start:
                 i += 1
-            if i == len(known) or known[i][0] >= end:
+            inside = list(takewhile(lambda span, end=end: span[0] < end, islice(known, i, None)))
+            if inside and kind == "email":
+                first, last = inside[0][0], inside[-1][1]
+                start = first if start < first and text[first - 1] in _BREAKS else start
+                end = last if end > last and text[last] in _BREAKS else end
+            if sum(min(e, end) - max(s, start) for s, e in inside) < end - start:
                 mapped.append((start, end))
         found[kind] = mapped
     return found

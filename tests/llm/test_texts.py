@@ -173,6 +173,24 @@ def test_disguised_data_is_found_in_place(text, kind, hidden):
     assert personal_data.scan_text(text)[1][kind] == [(start, start + len(hidden))]
 
 
+# Addresses and numbers below are made up for the test; some letters are Cyrillic.
+@pytest.mark.parametrize(
+    ("text", "plain", "whole", "masked"),
+    [
+        ("to jоhn@host.com now", "hn@host.com", "jоhn@host.com", "to [EMAIL] now"),
+        ("to john@host.cоm now", "john@host.c", "john@host.cоm", "to [EMAIL] now"),
+        ("to jo (dot) doe@host.com now", "doe@host.com", "jo (dot) doe@host.com", "to [EMAIL] now"),
+        ("mail—john@host.com—now", "john@host.com", "john@host.com", "mail—[EMAIL]—now"),
+    ],
+)
+def test_partly_plain_addresses_are_found_whole(text, plain, whole, masked):
+    found, spans = personal_data.scan_text(text)
+    expected = [(text.index(part), text.index(part) + len(part)) for part in dict.fromkeys((plain, whole))]
+    assert found["email"] == expected[:1]
+    assert spans["email"] == expected
+    assert personal_data.mask(text, spans) == masked
+
+
 def test_masking_keeps_other_columns(spark):
     rows = personal_data.mask_personal_data(frame(spark, [(1, "to a@b.com, or +1 (222) 555-0100"), (2, None)])).collect()
     assert [(r.doc_id, r.text, r.Text_) for r in rows] == [(1, "to [EMAIL], or [PHONE]", "clash"), (2, None, "clash")]
