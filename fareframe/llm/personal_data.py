@@ -52,18 +52,25 @@ DIGIT_WORDS = (
 )
 _DIGIT_OF = {word: str(value) for value, words in enumerate(DIGIT_WORDS) for word in words.split()} | {"plus": "+", "más": "+"}
 _AT, _DOT = "at|ät|arroba|arobase", "dot|punkt|point|punto"
-#: Endings that make ``name at host dot ending`` an address rather than prose.
+#: Endings that make ``name at host point ending`` an address, not prose like "at boiling point it"; after other words any ending does.
 _ENDING = "com|org|net|edu|gov|info|io|co|us|uk|eu|de|fr|es"
+#: Words before "dot" that belong to prose, as in "look at the dot here".
+_NO_HOST = "the|this|that|a|an|one|each|every|any|some|which|what|my|your|his|her|its|our|their"
 
 #: Signs that look like a hyphen or dot but, next to a whole address, separate it from prose.
 _BREAKS = "–—。"
 
 _FOREIGN = re.compile(r"[^\x00-\xac\xae-ſ]")
 _DIGIT_WORD = "|".join(_DIGIT_OF)
-_SPELLED = re.compile(rf"\b(?:{_DIGIT_WORD})\b(?:(?:[\x20,-]{{1,3}}|\x20?\.\x20?|\x20(?:{_DOT})\x20)(?:{_DIGIT_WORD}|[0-9]{{1,4}})\b){{2,}}", re.I)
+_SPELLED = re.compile(rf"\b(?:(?:{_DIGIT_WORD})\b|[0-9]{{1,4}}(?=\x20(?:{_DOT})\x20))(?:(?:[\x20,-]{{1,3}}|\x20?\.\x20?|\x20(?:{_DOT})\x20)(?:{_DIGIT_WORD}|[0-9]{{1,4}})\b){{2,}}", re.I)
 _SPELLED_PART = re.compile(rf"(?P<word>{_DIGIT_WORD})|(?P<dot>\x20?(?:\.|\b(?:{_DOT})\b)\x20?)|(?P<digits>[0-9]+)|(?P<gap>[\x20,-]+)", re.I)
 _BRACKETED = re.compile(rf"\x20?[\[({{<]\x20?(?:(?P<at>{_AT}|@)|(?:{_DOT}|\.))\x20?[\])}}>]\x20?", re.I)
-_SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])(?P<at>\x20(?:{_AT})\x20)[A-Za-z0-9-]+(?:(?:\x20(?:{_DOT})\x20|\.)[A-Za-z0-9-]+)*\x20(?:{_DOT})\x20(?:{_ENDING})\b", re.I)
+_HOST = rf"[A-Za-z0-9-]+(?:(?:\x20(?:{_DOT})\x20|\.)[A-Za-z0-9-]+)*"
+_SPOKEN = re.compile(
+    rf"(?<=[A-Za-z0-9])(?P<at>\x20(?:at|ät|(?P<sure>arroba|arobase))\x20)"
+    rf"(?:(?!(?:{_NO_HOST})\x20){_HOST}\x20(?:dot|punkt|punto|(?(sure)point|(?!)))\x20[A-Za-z]{{2,}}|{_HOST}\x20(?:{_DOT})\x20(?:{_ENDING}))\b",
+    re.I,
+)
 _SPOKEN_DOT = re.compile(rf"\x20(?:{_DOT})\x20", re.I)
 _LETTER_IN_NUMBER = re.compile(r"(?<=[0-9])[OoIl](?=[0-9])")
 
@@ -119,10 +126,8 @@ def _plain_letters(text: str) -> Iterator[Rewrite]:
 
 
 def _plain_digits(text: str) -> Iterator[Rewrite]:
-    """Runs with three spelled digits in a row become numerals without gaps; letters inside numbers become digits."""
-    words = text.lower().replace("-", " ").replace(",", " ").replace(".", " ").split()
-    spelled = b"\1\1\1" in bytes(map(_DIGIT_OF.__contains__, words))
-    for run in _SPELLED.finditer(text) if spelled else ():
+    """Runs of three or more spelled digits, or numerals with spoken dots, lose their gaps; letters inside numbers become digits."""
+    for run in _SPELLED.finditer(text):
         for part in _SPELLED_PART.finditer(text, *run.span()):
             if part["word"]:
                 yield *part.span(), _DIGIT_OF[part["word"].lower()]

@@ -166,6 +166,12 @@ def test_plain_spans_match_the_patterns():
         ("mail jо@hоst.com now", "email", "jо@hоst.com"),
         ("call plus one five five five one two three four five six seven ok", "phone", "plus one five five five one two three four five six seven"),
         ("ip １０.0.0.１ end", "ip", "１０.0.0.１"),
+        ("ip eight dot eight dot eight dot eight end", "ip", "eight dot eight dot eight dot eight"),
+        ("ip (192 dot 168 dot 1 dot 1) end", "ip", "192 dot 168 dot 1 dot 1"),
+        ("ip 192 dot one six eight dot 1 dot 1 end", "ip", "192 dot one six eight dot 1 dot 1"),
+        ("mail jo at host dot ch now", "email", "jo at host dot ch"),
+        ("mail jo at mail dot host dot co dot nz now", "email", "jo at mail dot host dot co dot nz"),
+        ("écris à jo arobase host point ch vite", "email", "jo arobase host point ch"),
     ],
 )
 def test_disguised_data_is_found_in_place(text, kind, hidden):
@@ -173,6 +179,11 @@ def test_disguised_data_is_found_in_place(text, kind, hidden):
     assert personal_data.scan_text(text)[1][kind] == [(start, start + len(hidden))]
 
 
+@pytest.mark.parametrize("text", ["look at the dot here", "steam at boiling point it is", "we are at this point in time", "12, 15, 20, 4 dot", "un 12, 15 et 3 point 5"])
+def test_prose_with_spoken_signs_holds_nothing(text):
+    assert not any(personal_data.scan_text(text)[1].values())
+
+
 # Addresses and numbers below are made up for the test; some letters are Cyrillic.
 @pytest.mark.parametrize(
     ("text", "plain", "whole", "masked"),
