@@ -34,10 +34,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics reach their target weights."""
+    """Thin out or repeat documents so that sources, languages and topics reach their target weights."""
     weighed = docs.withColumns({"topic": source_mixing.coarse_topic(F.coalesce("text", F.lit(""))), "n_tokens": source_mixing.count_tokens(F.col("text"))})
-    drawn = source_mixing.is_sampled(F.col("doc_id"), F.col("probability"))
-    return source_mixing.keep_probabilities(weighed).where(drawn).select(*docs.columns)
+    copies = source_mixing.draw_copies(F.col("doc_id"), F.col("rate"))
+    rated = source_mixing.keep_probabilities(weighed, budget_share=1.0).withColumn("copies", copies).where("copies > 0")
+    return rated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The tokens of each combination of source, language and topic form a table.
 Iterative proportional fitting scales it to the target shares of one column
-after another until all of them hold. A document is then kept with a
-probability proportional to its combination's fitted share over its present one.
+after another until all of them hold. A token budget then sets how often each
+combination is taken: documents of plentiful ones are thinned out, those of scarce
+ones repeated, so that a scarce combination does not shrink the rest of the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from fareframe.llm.stored import store
 
 MARGINS = ("source", "lang", "topic")
 #: Exponent of the default targets: below 1, large groups give way to small ones.
-EVENNESS = 0.97
+EVENNESS = 0.7
+#: Most copies of a document; more teach a model little.
+MAX_COPIES = 4
 TOLERANCE, MAX_SWEEPS = 1e-4, 30
 MISSING = "(none)"
 
@@ -72,38 +75,60 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return cells.drop(*(f"target_{m}" for m in targets))
 
 
-def keep_probabilities(docs: DataFrame, margins: Sequence[str] = MARGINS, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Every column of ``docs``, and the ``probability`` with which each row is kept.
+def budget_scale(fitted: DataFrame, budget: float) -> float:
+    """The factor of ``share`` that fills ``budget`` tokens when no document is taken over :data:`MAX_COPIES` times."""
+    scale, most = float(budget), MAX_COPIES * F.col("tokens")
+    for _ in range(MAX_SWEEPS):
+        full = F.col("share") * scale >= most
+        capped, rest = fitted.agg(F.sum(F.when(full, most).otherwise(0)), F.sum(F.when(~full, F.col("share")))).first()
+        if not rest or capped >= budget:
+            break
+        last, scale = scale, (budget - capped) / rest
+        if abs(scale / last - 1) <= TOLERANCE:
+            break
+    return scale
+
+
+def keep_probabilities(docs: DataFrame, margins: Sequence[str] = MARGINS, targets: Mapping[str, DataFrame] | None = None, budget_share: float | None = None) -> DataFrame:
+    """Every column of ``docs``, the ``rate`` at which each row is taken, and the ``probability`` that it is taken at all.
 
     ``docs`` has ``n_tokens`` and the margins; a null margin counts as :data:`MISSING`.
     ``targets`` maps margins to tables of their values and ``target`` shares; the default is
-    :func:`target_shares`. The combination that is rarest against its target is kept whole. Rows
-    without tokens weigh nothing and get its probability, 1.
+    :func:`target_shares`. ``budget_share`` is the number of tokens to take, as a share of all
+    present ones; rates over 1 ask for copies. Without it nothing is repeated: the combination
+    that is rarest against its target is kept whole and all others give way. Rows without tokens
+    weigh nothing and get a rate of 1.
     """
     named = {m: F.coalesce(F.col(m).cast("string"), F.lit(MISSING)) for m in margins}
     cells = store(docs.select(*(c.alias(m) for m, c in named.items()), "n_tokens").groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")), "mix-tokens")
     fitted = rake(cells, targets or {m: target_shares(cells, m) for m in margins})
     factor = F.col("share") / F.col("tokens")
-    rates = store(fitted.withColumn("rate", factor).withColumn("probability", F.col("rate") / fitted.agg(F.max(factor)).scalar()), "mix-rates")
-    keys = rates.select(*(F.col(m).alias(f"_{m}") for m in margins), "probability")
+    if budget_share is None:
+        rate = factor / fitted.agg(F.max(factor)).scalar()
+    else:
+        total = cells.agg(F.sum("tokens")).first()[0] or 0
+        rate = F.least(factor * budget_scale(fitted, budget_share * total), F.lit(float(MAX_COPIES)))
+    keys = store(fitted.select(*(F.col(m).alias(f"_{m}") for m in margins), rate.alias("rate")), "mix-rates")
     matches = reduce(Column.__and__, (named[m] == F.col(f"_{m}") for m in margins))
-    joined = docs.drop("probability").join(keys, matches, "left").drop(*(f"_{m}" for m in margins))
-    return joined.withColumn("probability", F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(1.0))
+    joined = docs.drop("rate", "probability").join(keys, matches, "left").drop(*(f"_{m}" for m in margins))
+    return joined.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0)).withColumn("probability", F.least("rate", F.lit(1.0)))
 
 
-def is_sampled(doc_id: Column, probability: Column, seed: int = 11) -> Column:
-    """A draw that is the same in every run: the document's hash lies below its probability."""
-    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52) < probability
+def draw_copies(doc_id: Column, rate: Column, seed: int = 11) -> Column:
+    """How often a document is taken, ``rate`` on average: the same in every run, by the document's hash."""
+    return F.ceil(rate - F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, lang, topic, n_tokens, probability, sampled`` for every row of ``doc_id, text, lang, source``.
+    """``doc_id, source, lang, topic, n_tokens, probability, sampled, copies`` for every row of ``doc_id, text, lang, source``.
 
+    As many tokens are taken as the corpus has. ``copies`` is how often a document is taken, 0 if not ``sampled``.
     Null texts have no tokens. Repeated rows are drawn alike; an empty table gives an empty
     result; other columns are ignored.
     """
     light = store(docs.select("doc_id", "source", "lang", coarse_topic(F.coalesce("text", F.lit(""))).alias("topic"), count_tokens(F.col("text")).alias("n_tokens")), "mix-documents")
-    return keep_probabilities(light).withColumn("sampled", is_sampled(F.col("doc_id"), F.col("probability")))
+    drawn = keep_probabilities(light, budget_share=1.0).withColumn("copies", draw_copies(F.col("doc_id"), F.col("rate")))
+    return drawn.withColumn("sampled", F.col("copies") > 0).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled", "copies")
 
 
 def mix_all_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -231,6 +231,17 @@ def test_mixing_meets_every_margin(spark):
         assert np.allclose(reached / reached.sum(), target / target.sum(), rtol=1e-3)
 
 
+def test_a_tiny_source_does_not_shrink_the_corpus(spark):
+    rows = [(i, " ".join(prose(i, 40)), "en" if i % 4 else "fr", "hot" if i % 3 else f"s{i % 5}") for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (9999, "three short words", "new", "new")], "doc_id long, text string, lang string, source string")
+    found = source_mixing.mix_documents(docs).toPandas()
+    taken = (found.n_tokens * found.copies).groupby(found.source).sum()
+    assert abs(taken.sum() / found.n_tokens.sum() - 1) < 0.05
+    assert found.copies.max() == source_mixing.MAX_COPIES == found.set_index("doc_id").copies[9999]
+    assert taken["hot"] / taken.sum() < 0.55 < found.n_tokens[found.source == "hot"].sum() / found.n_tokens.sum()
+    assert (found.sampled == (found.copies > 0)).all()
+
+
 def test_empty_tables(none):
     vocabulary = bpe_tokens.read_vocabulary()
     labels = none.selectExpr("doc_id", "1 AS quality")
