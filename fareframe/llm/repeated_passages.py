@@ -1,16 +1,14 @@
-"""Removing passages that already stand in an earlier document, by partitioned suffix trees.
-
-The suffixes of all texts (one from each word on) form a suffix tree too large
-for one machine. It is cut into subtrees by prefixes of variable length: short
-ones where few suffixes begin alike, longer ones below common words, until each
-group of prefixes fits into memory. Every group then arranges its suffixes by
-their first thirteen words. Suffixes that agree in them hang below one internal
-node of that depth, and the node's smallest document owns the passage; in all
-other documents the words of the passage are removed.
-
-A path of thirteen words is named by a 64-bit fingerprint. Suffixes below the
-same node are reduced to those of one document before they are shuffled, so a
-passage that a third of all documents share stays small.
+"""Removing passages that already stand in an earlier document, by a partitioned table of word windows.
+
+Every run of thirteen words is a window, named by a 64-bit fingerprint. A longer
+repeat is a chain of repeated windows, so no other lengths are compared. The
+smallest document that holds a window owns it; in all other documents its words
+are removed.
+
+The windows are dealt by prefixes of variable length: short ones where few
+windows begin alike, longer ones below common words, until each group of prefixes
+fits into memory. Equal windows are reduced to those of one document before they
+are shuffled, so a passage that a third of all documents share stays small.
 """
 
 from __future__ import annotations
