@@ -24,4 +24,4 @@ def documents() -> list[tuple[int, str | None]]:
 
 def frame(spark, rows):
     """Documents with a column whose name nearly clashes with ``text``."""
-    return spark.createDataFrame([(i, t, "en" if i % 3 else None, "web", len(t or ""), "clash") for i, t in rows], DOCS)
+    return spark.createDataFrame([(i, t, "en" if (i or 0) % 3 else None, "web", len(t or ""), "clash") for i, t in rows], DOCS)
