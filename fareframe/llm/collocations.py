@@ -36,8 +36,8 @@ TOP, LEAST_COUNT = 2000, 10
 COVERED_PERCENT = 50
 #: Scores are in millionths.
 SCALE = 1_000_000
-#: Words that one task counts at a time, if no single text has more.
-CHUNK_CHARS = 12_000_000
+#: Characters that one task counts at a time, if no single text has more, and phrases that it hands on at a time.
+CHUNK_CHARS, BLOCK = 4_000_000, 50_000
 #: Bits of the map of prefixes to extend: 8 MB.
 MAP_BITS = 26
 
@@ -56,36 +56,49 @@ def number_words(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
     return list(numbers), ids[ids != 1]
 
 
-def _marked(keys: list[bytes], lang: str, marks: np.ndarray) -> np.ndarray:
-    """Which of the phrases the map lets through."""
-    start = zlib.crc32(lang.encode() + b" ")
-    places = np.fromiter((zlib.crc32(key, start) for key in keys), np.int64, len(keys)) & ((1 << MAP_BITS) - 1)
+def _is_marked(places: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    places &= (1 << MAP_BITS) - 1
     return (marks[places >> 6] >> (places & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def count_phrases(texts: list[str], lang: str, size: int, marks: np.ndarray | None) -> tuple[list[bytes], list[bytes], np.ndarray]:
+def _blocks(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Columns of equal length in slices, so that few values become Python objects at once."""
+    for at in range(0, len(columns[0]), BLOCK):
+        yield [column[at : at + BLOCK] for column in columns]
+
+
+def grow_phrases(texts: list[str], lang: str, size: int, marks: np.ndarray | None) -> Iterator[tuple[list[bytes], list[bytes], np.ndarray]]:
     """Prefix, last word and count of each phrase of ``size`` words whose prefix, or for pairs each word, is marked."""
     words, ids = number_words(texts)
     if size == 1:
         counts = np.bincount(ids, minlength=len(words))[2:]
-        return [b""] * len(counts), words[2:], counts
+        for numbers, n in _blocks(np.arange(2, len(words)), counts):
+            yield [b""] * len(n), [words[i] for i in numbers.tolist()], n
+        return
+    begin = zlib.crc32(lang.encode() + b" ")
     if size == 2:
-        frequent = _marked(words, lang, marks)
+        frequent = _is_marked(np.fromiter((zlib.crc32(w, begin) for w in words), np.int64, len(words)), marks)
         frequent[:2] = False
         ids = np.where(frequent[ids], ids, 0)  # no frequent phrase reaches over a rare word
-        prefix, names = ids[:-1], words
+        prefix, first, second = ids[:-1], None, None
     else:
         pairs, prefix = np.unique(ids[:-1] * len(words) + ids[1:], return_inverse=True)
         first, second = np.divmod(pairs, len(words))
-        names = [words[a] + b" " + words[b] for a, b in zip(first.tolist(), second.tolist(), strict=True)]
-        wanted = _marked(names, lang, marks) & (first > 0) & (second > 0)
-        # Prefix 0 stands for none, as break 0 does for words.
-        names, prefix = [b"", *names], np.where(wanted[prefix], prefix + 1, 0)[:-1]
+        # The checksum of a pair goes on from that of its first word.
+        begins = [zlib.crc32(w + b" ", begin) for w in words]
+        places = [np.fromiter((zlib.crc32(words[b], begins[a]) for a, b in zip(x.tolist(), y.tolist(), strict=True)), np.int64, len(x)) for x, y in _blocks(first, second)]
+        wanted = (first > 0) & (second > 0) & (_is_marked(np.concatenate(places), marks) if places else True)
+        prefix = np.where(wanted[prefix], prefix + 1, 0)[:-1]  # 0 stands for none, as break 0 does for words
     last = ids[size - 1 :]
     grown = (prefix > 0) & (last > 0)
     phrases, counts = np.unique(prefix[grown] * len(words) + last[grown], return_counts=True)
-    prefix, last = np.divmod(phrases, len(words))
-    return [names[i] for i in prefix.tolist()], [words[i] for i in last.tolist()], counts
+    for phrase, n in _blocks(phrases, counts):
+        prefix, last = np.divmod(phrase, len(words))
+        if size == 2:
+            names = [words[i] for i in prefix.tolist()]
+        else:
+            names = [words[a] + b" " + words[b] for a, b in zip(first[prefix - 1].tolist(), second[prefix - 1].tolist(), strict=True)]
+        yield names, [words[i] for i in last.tolist()], n
 
 
 def _counter(size: int, marks: np.ndarray | None):
@@ -94,13 +107,11 @@ def _counter(size: int, marks: np.ndarray | None):
         chars = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for lang, texts in held.items():
-                prefix, last, counts = count_phrases(texts, lang, size, marks)
-                for at in range(0, len(counts), 100_000):
-                    part = slice(at, at + 100_000)
-                    columns = [pa.array(x[part], pa.binary()).cast(pa.string()) for x in (prefix, last)]
-                    yield pa.record_batch([pa.array([lang] * len(columns[0])), *columns, pa.array(counts[part], pa.int64())], ["lang", "prefix", "last", "n"])
-            held.clear()
+            while held:
+                lang, texts = held.popitem()
+                for prefix, last, counts in grow_phrases(texts, lang, size, marks):
+                    columns = [pa.array(x, pa.binary()).cast(pa.string()) for x in (prefix, last)]
+                    yield pa.record_batch([pa.array([lang] * len(counts)), *columns, pa.array(counts, pa.int64())], ["lang", "prefix", "last", "n"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -115,9 +126,13 @@ def _counter(size: int, marks: np.ndarray | None):
 
 
 def _count(docs: DataFrame, size: int, marks: np.ndarray | None = None) -> DataFrame:
-    """``lang, prefix, last, n`` over all texts."""
+    """``lang, prefix, last, n`` over all texts.
+
+    The tasks have counted already, so the counts are dealt out first and added up only then:
+    another table of the same phrases before the shuffle would take memory and save nothing.
+    """
     parts = docs.mapInArrow(_counter(size, marks), "lang string, prefix string, last string, n long")
-    return parts.groupBy("lang", "prefix", "last").agg(F.sum("n").alias("n"))
+    return parts.repartition("lang", "prefix", "last").groupBy("lang", "prefix", "last").agg(F.sum("n").alias("n"))
 
 
 def map_phrases(phrases: DataFrame) -> np.ndarray:
