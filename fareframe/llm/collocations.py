@@ -38,6 +38,8 @@ COVERED_PERCENT = 50
 SCALE = 1_000_000
 #: Characters that one task counts at a time, if no single text has more, and phrases that it hands on at a time.
 CHUNK_CHARS, BLOCK = 4_000_000, 50_000
+#: Places that the pairs of one word are dealt to.
+PLACES = 8
 #: Bits of the map of prefixes to extend: 8 MB.
 MAP_BITS = 26
 
@@ -151,18 +153,29 @@ def cut_score(n: str, left: str, right: str) -> Column:
     return F.expr(f"cast({SCALE} as decimal(8,0)) * ({n} * {n}) div ({left} * {right})")
 
 
+def join_by_word(pairs: DataFrame, words: DataFrame, word: str, how: str = "inner") -> DataFrame:
+    """``pairs`` with the columns of ``words (lang, word, ...)``, where ``word`` names the pairs' first or last word.
+
+    A common word begins or ends a large part of all pairs, so the pairs of each word are dealt to
+    several places by their other word, and ``words`` goes to all of them.
+    """
+    other = "last" if word == "prefix" else "prefix"
+    everywhere = words.withColumnRenamed("word", word).withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    return pairs.withColumn("place", F.pmod(F.hash(other), F.lit(PLACES))).join(everywhere, ["lang", word, "place"], how).drop("place")
+
+
 def score_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """Pairs with the counts ``l, r`` of their words, their score, and ``reach``: the best score for which they must be extended.
 
     That is the bound on what begins with the pair, or the score of the best pair that begins with
     its second word, since a longer phrase may cover that one.
     """
-    left = words.select("lang", F.col("last").alias("prefix"), F.col("n").alias("l"))
-    right = words.select("lang", "last", F.col("n").alias("r"))
-    scored = store(pairs.join(left, ["lang", "prefix"]).join(right, ["lang", "last"]).withColumn("score", cut_score("n", "l", "r")), "scored-pairs")
-    best = scored.groupBy("lang", F.col("prefix").alias("last")).agg(F.max("score").alias("next"))
+    left, right = (words.select("lang", F.col("last").alias("word"), F.col("n").alias(name)) for name in ("l", "r"))
+    counted = join_by_word(join_by_word(pairs, left, "prefix"), right, "last")
+    scored = store(counted.withColumn("score", cut_score("n", "l", "r")), "scored-pairs")
+    best = scored.groupBy("lang", F.col("prefix").alias("word")).agg(F.max("score").alias("next"))
     bound = F.expr(f"cast({SCALE} as decimal(8,0)) * cast(n as decimal(15,0)) div l")
-    reached = scored.join(best, ["lang", "last"], "left").withColumn("reach", F.greatest(bound, F.coalesce("next", F.lit(0))))
+    reached = join_by_word(scored, best, "last", "left").withColumn("reach", F.greatest(bound, F.coalesce("next", F.lit(0))))
     return reached.select("lang", F.concat_ws(" ", "prefix", "last").alias("phrase"), "n", "l", "r", "score", "reach")
 
 
