@@ -6,17 +6,20 @@ vendors sent in that month.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
+from fareframe.operators.diff import diff_versions
 from fareframe.plans.marts import blocks_build, build_from
 from fareframe.plans.model import (
     FACT_TABLE,
     MONEY_COLUMNS,
     TripSource,
+    earlier_zone_path,
     fact_trips,
     load_zone_lookup,
     read_trip_source,
@@ -26,22 +29,29 @@ from fareframe.plans.model import (
     with_declared_columns,
     zone_path,
 )
+from fareframe.sources.files import list_tables, table_name
 from fareframe.sources.storage import publish_table, store_rows, work_root
 
-DELIVERY_PATTERN = "trip_delivery_*.parquet"
-EARLIER_ZONE_FILE = "earlier_zone_lookup.parquet"
+DELIVERY_PATTERN = "trip_delivery_*"
+#: The month in a delivery's name, whether it is a file or a folder.
+DELIVERY_MONTH = r"(\d{4}_\d{2})(\.parquet)?$"
 UNCLEAR_TABLE = "unclear_trips"
 ZONE_LABELS = ("borough", "zone_name", "service_zone")
 
 
-def _deliveries(spark: SparkSession, root: str | TripSource, with_file: bool = False) -> DataFrame:
+def delivery_tables(spark: SparkSession, root: str | TripSource) -> list[str]:
+    """The deliveries under ``root`` in the order of their months."""
     paths = root.trips if isinstance(root, TripSource) else f"{root.rstrip('/')}/{DELIVERY_PATTERN}"
-    return read_trip_source(spark, paths, with_file)
+    return sorted(list_tables(spark, paths), key=lambda table: re.search(DELIVERY_MONTH, table_name(table))[1])
+
+
+def _deliveries(spark: SparkSession, root: str | TripSource, with_file: bool = False) -> DataFrame:
+    return read_trip_source(spark, delivery_tables(spark, root), with_file)
 
 
 def _delivery_month() -> Column:
     """The first day of the month in the name of a row's delivery."""
-    digits = F.regexp_extract("source_file", r"(\d{4}_\d{2})\.parquet$", 1)
+    digits = F.regexp_extract("source_file", DELIVERY_MONTH, 1)
     return F.to_date(F.concat(F.replace(digits, F.lit("_"), F.lit("-")), F.lit("-01")))
 
 
@@ -99,30 +109,65 @@ def total_amount_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def negative_total_refund_pairs(spark: SparkSession, root: str) -> DataFrame:
+TRIP_COLUMNS = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance_miles"]
+CHARGES = [*MONEY_COLUMNS.values()]
+
+
+def _reversed(refunds: DataFrame) -> DataFrame:
+    """Refunds with every amount turned positive, as the trips they reverse have it."""
+    return refunds.withColumns({c: (-F.col(c)).cast("decimal(10,2)") for c in CHARGES})
+
+
+def _match() -> Column:
+    """Whether a ``trip`` and a reversed ``refund`` agree in all columns of the trip and all charges, NULLs being equal."""
+    return reduce(Column.__and__, (F.col(f"trip.{c}").eqNullSafe(F.col(f"refund.{c}")) for c in [*TRIP_COLUMNS, *CHARGES]))
+
+
+def find_originals(refunds: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each staged refund row with the ``original_trip_id`` of every trip that it reverses, or NULL if there is none.
+
+    The trips are reduced to those that a refund asks for first. Refunds are few, so Spark can
+    broadcast them, and then no other trip is shuffled.
+    """
+    turned = _reversed(refunds.withColumn("row", F.struct(*refunds.columns)))
+    asked = turned.select(*TRIP_COLUMNS, *CHARGES).distinct()
+    charged = trips.where("total_amount > 0").select("trip_id", *TRIP_COLUMNS, *CHARGES)
+    found = charged.alias("trip").join(asked.alias("refund"), _match(), "left_semi").distinct()
+    return turned.alias("refund").join(found.alias("trip"), _match(), "left").select("refund.row.*", F.col("trip.trip_id").alias("original_trip_id"))
+
+
+def negative_total_refund_pairs(spark: SparkSession, root: str | TripSource) -> DataFrame:
     """Refunds, rows with every amount negated, with the trips they reverse, across all deliveries.
 
-    A refund's amounts are turned positive, so that it and its trip fall into one group. Rows are
-    counted by trip before the two sides meet, so repeated rows do not multiply.
+    Rows are counted by trip before the two sides meet, so repeated rows do not multiply.
     """
-    trip = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance_miles"]
-    staged = stage_trips(_deliveries(spark, root)).where("total_amount <> 0")
-    refund = F.col("total_amount") < 0
-    amounts = [F.when(refund, -F.col(c)).otherwise(F.col(c)).alias(c) for c in MONEY_COLUMNS.values()]
-    rows = staged.select("trip_id", refund.alias("is_refund"), *trip, *amounts)
-    match = F.to_json(F.struct(*trip, *MONEY_COLUMNS.values())).alias("match")
-    sides = rows.groupBy("trip_id", "is_refund", "vendor_id", "pickup_datetime", "total_amount", match).agg(F.count(F.lit(1)).alias("n"))
-    originals = sides.where("NOT is_refund").withColumnsRenamed({"trip_id": "original_trip_id", "n": "original_n"}).drop("is_refund")
-    refunds = sides.where("is_refund").select(F.col("trip_id").alias("refund_trip_id"), "match", F.col("n").alias("refund_n"))
-    return originals.join(refunds, "match").groupBy("original_trip_id", "refund_trip_id").agg(
-        F.first("vendor_id").alias("vendor_id"),
-        F.first("pickup_datetime").alias("pickup_datetime"),
-        F.first("total_amount").alias("refunded_amount"),
-        F.sum("original_n").alias("original_rows"),
-        F.sum("refund_n").alias("refund_rows"),
+    columns = ["trip_id", *TRIP_COLUMNS, *CHARGES]
+    staged = stage_trips(_deliveries(spark, root)).select(*columns)
+    sides = [staged.where("total_amount > 0"), _reversed(staged.where("total_amount < 0"))]
+    trips, refunds = (side.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")) for side in sides)
+    pairs = trips.alias("trip").join(refunds.alias("refund"), _match())
+    return pairs.groupBy(F.col("trip.trip_id").alias("original_trip_id"), F.col("refund.trip_id").alias("refund_trip_id")).agg(
+        F.first("trip.vendor_id").alias("vendor_id"),
+        F.first("trip.pickup_datetime").alias("pickup_datetime"),
+        F.first("trip.total_amount").alias("refunded_amount"),
+        F.sum("trip.n").alias("original_rows"),
+        F.sum("refund.n").alias("refund_rows"),
     )
 
 
+def build_fact_version(spark: SparkSession, deliveries: list[str], lookup: str) -> DataFrame:
+    """The fact as :func:`build_marts_from_deliveries` builds it from the given deliveries, stored for comparison only."""
+    trips, _ = newest_versions(read_trip_source(spark, deliveries, with_file=True))
+    return store_rows(fact_trips(stage_trips(trips), stage_zones(load_zone_lookup(spark, lookup))), "fact-version")
+
+
+def diff_fact_versions(spark: SparkSession, root: str | TripSource) -> DataFrame:
+    """Which trips the newest delivery and the present zone lookup added to the fact, removed from it or changed, and where."""
+    tables = delivery_tables(spark, root)
+    old = build_fact_version(spark, tables[:-1], earlier_zone_path(root))
+    return diff_versions(old, build_fact_version(spark, tables, zone_path(root)), "trip_id", part="pickup_datetime")
+
+
 def compare_zones(old: DataFrame, new: DataFrame) -> DataFrame:
     """Zone ids that were added, removed or relabelled between two cleaned lookups."""
     sides = [
@@ -138,7 +183,7 @@ def compare_zones(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.withColumn("change", change).where("change IS NOT NULL").select("location_id", "change", "changed_columns", *labels)
 
 
-def zone_dimension_changes(spark: SparkSession, root: str) -> DataFrame:
+def zone_dimension_changes(spark: SparkSession, root: str | TripSource) -> DataFrame:
     """What changed between the earlier and the present zone lookup."""
-    earlier = load_zone_lookup(spark, f"{root.rstrip('/')}/{EARLIER_ZONE_FILE}")
+    earlier = load_zone_lookup(spark, earlier_zone_path(root))
     return compare_zones(stage_zones(earlier), stage_zones(load_zone_lookup(spark, zone_path(root))))

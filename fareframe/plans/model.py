@@ -43,6 +43,7 @@ from fareframe.sources.lookup import read_lookup
 
 TRIP_FILE_PATTERN = "yellow_tripdata*.parquet"
 ZONE_FILE = "taxi_zone_lookup.parquet"
+EARLIER_ZONE_FILE = "earlier_zone_lookup.parquet"
 # Trip files whose base name carries this marker hold the older file layout.
 LEGACY_MARKER = "_legacy"
 
@@ -200,10 +201,14 @@ MONEY_COLUMNS = {
 
 @dataclass(frozen=True)
 class TripSource:
-    """Where the raw files are, for jobs whose inputs do not lie in one folder: every job takes this as its ``root``."""
+    """Where the raw files are, for jobs whose inputs do not lie in one folder: every job takes this as its ``root``.
+
+    Only jobs over several versions of the zone lookup need ``earlier_zones``.
+    """
 
     trips: str
     zones: str
+    earlier_zones: str | None = None
 
 
 def trip_paths(root: str | TripSource) -> str:
@@ -220,6 +225,15 @@ def zone_path(root: str | TripSource) -> str:
     return f"{root.rstrip('/')}/{ZONE_FILE}"
 
 
+def earlier_zone_path(root: str | TripSource) -> str:
+    """Path of the zone lookup as it stood before its last revision."""
+    if isinstance(root, TripSource):
+        if root.earlier_zones is None:
+            raise ValueError("this job compares two zone lookups; give the earlier one as TripSource.earlier_zones")
+        return root.earlier_zones
+    return f"{root.rstrip('/')}/{EARLIER_ZONE_FILE}"
+
+
 # ---------------------------------------------------------------- loading
 
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the trip queries return.
 
 Each constant is a complete query over the views ``yellow_tripdata``,
-``yellow_tripdata_legacy`` and ``taxi_zone_lookup``. The tests compare every
+``yellow_tripdata_legacy``, ``taxi_zone_lookup``, ``earlier_zone_lookup`` and the monthly deliveries. The tests compare every
 Spark query that has one with its result.
 """
 
@@ -633,3 +633,98 @@ FROM report"""
 
 
 RUN_CHECKS_SQL = _check_report_sql()
+
+
+# The earlier lookup holds from 2009 on, the present one from its revision on.
+_LABELS = """
+loads AS (
+    SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone_name, service_zone, 1 AS load FROM earlier_zone_lookup
+    UNION ALL
+    SELECT CAST(LocationID AS INTEGER), Borough, Zone, service_zone, 2 FROM taxi_zone_lookup
+), cleaned AS (
+    SELECT location_id, load,
+           CASE WHEN borough IN ('N/A', 'Unknown') THEN 'Unknown' ELSE borough END AS borough,
+           CASE WHEN zone_name IN ('N/A', 'Unknown') THEN 'Unknown' ELSE zone_name END AS zone_name,
+           CASE WHEN service_zone IN ('N/A', 'Unknown') THEN 'Unknown' ELSE service_zone END AS service_zone
+    FROM loads
+), history AS (
+    SELECT location_id, borough, zone_name, service_zone, location_id NOT IN (264, 265) AS is_known_zone,
+           CASE min(load) WHEN 1 THEN DATE '2009-01-01' ELSE DATE '2026-03-01' END AS valid_from,
+           CASE max(load) WHEN 1 THEN DATE '2026-03-01' END AS valid_to
+    FROM cleaned GROUP BY location_id, borough, zone_name, service_zone
+)"""
+
+ZONE_HISTORY_SQL = _with(_LABELS) + "SELECT * FROM history"
+
+TRIPS_WITH_LABELS_AT_PICKUP_SQL = _with(_RAW, _STG, _LABELS, _INT, """
+enriched AS (
+    SELECT p.*,
+           pz.borough AS pickup_borough, pz.zone_name AS pickup_zone_name,
+           pz.service_zone AS pickup_service_zone, pz.is_known_zone AS pickup_is_known_zone,
+           dz.borough AS dropoff_borough, dz.zone_name AS dropoff_zone_name,
+           dz.service_zone AS dropoff_service_zone, dz.is_known_zone AS dropoff_is_known_zone
+    FROM plausible p
+    LEFT JOIN history pz ON p.pickup_location_id = pz.location_id AND p.pickup_datetime >= pz.valid_from
+                        AND p.pickup_datetime < coalesce(pz.valid_to, DATE '9999-01-01')
+    LEFT JOIN history dz ON p.dropoff_location_id = dz.location_id AND p.pickup_datetime >= dz.valid_from
+                        AND p.pickup_datetime < coalesce(dz.valid_to, DATE '9999-01-01')
+)""", _FACT) + "SELECT * FROM fact"
+
+NEXT_PICKUP_AFTER_DROPOFF_SQL = _with(_RAW, _STG, _INT) + """
+, dropoffs AS (
+    SELECT row_number() OVER () AS n, trip_id, vendor_id, dropoff_location_id, dropoff_datetime FROM plausible
+), later AS (
+    SELECT d.n, min(struct_pack(t := p.pickup_datetime, id := p.trip_id)) AS next
+    FROM dropoffs d JOIN plausible p
+      ON p.vendor_id = d.vendor_id AND p.pickup_location_id = d.dropoff_location_id
+     AND p.pickup_datetime > d.dropoff_datetime AND p.pickup_datetime <= d.dropoff_datetime + INTERVAL 15 MINUTE
+    GROUP BY d.n
+)
+SELECT trip_id, vendor_id, dropoff_location_id, dropoff_datetime, next.id AS next_trip_id, next.t AS next_pickup_datetime
+FROM dropoffs LEFT JOIN later USING (n)"""
+
+STREAM_VENDOR_SESSIONS_SQL = _with(_RAW, _STG, _INT) + """
+, marked AS (
+    SELECT vendor_id, pickup_location_id, pickup_datetime,
+           coalesce(pickup_datetime > lag(pickup_datetime) OVER pickups + INTERVAL 30 MINUTE, true) AS begins
+    FROM plausible WINDOW pickups AS (PARTITION BY vendor_id, pickup_location_id ORDER BY pickup_datetime)
+), numbered AS (
+    SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY vendor_id, pickup_location_id ORDER BY pickup_datetime) AS spell FROM marked
+)
+SELECT vendor_id, pickup_location_id, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup, count(*) AS trips
+FROM numbered GROUP BY vendor_id, pickup_location_id, spell"""
+
+_MONTHS = ["2026_01", "2026_02", "2026_03", "2026_04", "2026_05"]
+
+
+def _staged_deliveries(months: list[str]) -> str:
+    """The staged trips of some deliveries, with the number of each row's delivery."""
+    rows = " UNION ALL ".join(f"SELECT *, {i} AS delivery FROM trip_delivery_{m}" for i, m in enumerate(months, 1))
+    return f"""
+raw AS ({rows}),""" + _STG.replace("    FROM raw", "        , delivery\n    FROM raw")
+
+
+_SAME_TRIP = " AND ".join(
+    [
+        *(f"o.{c} IS NOT DISTINCT FROM r.{c}" for c in ("vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance_miles")),
+        *(
+            f"o.{c} IS NOT DISTINCT FROM -r.{c}"
+            for c in (
+                "fare_amount", "extra_amount", "mta_tax_amount", "tip_amount", "tolls_amount", "improvement_surcharge_amount",
+                "congestion_surcharge_amount", "airport_fee_amount", "cbd_congestion_fee_amount", "total_amount",
+            )
+        ),
+    ]
+)
+
+NEGATIVE_TOTAL_REFUND_PAIRS_SQL = _with(_staged_deliveries(_MONTHS)) + f"""
+, numbered AS (SELECT *, row_number() OVER () AS n FROM stg)
+SELECT o.trip_id AS original_trip_id, r.trip_id AS refund_trip_id, any_value(o.vendor_id) AS vendor_id,
+       any_value(o.pickup_datetime) AS pickup_datetime, any_value(o.total_amount) AS refunded_amount,
+       count(DISTINCT o.n) AS original_rows, count(DISTINCT r.n) AS refund_rows
+FROM numbered r JOIN numbered o ON r.total_amount < 0 AND {_SAME_TRIP}
+GROUP BY 1, 2"""
+
+STREAM_REFUND_MATCHES_SQL = _with(_staged_deliveries(_MONTHS)) + f"""
+SELECT DISTINCT o.trip_id AS original_trip_id, r.trip_id AS refund_trip_id, o.vendor_id, o.pickup_datetime, o.total_amount AS refunded_amount
+FROM stg r JOIN stg o ON r.total_amount < 0 AND o.delivery BETWEEN r.delivery - 1 AND r.delivery AND {_SAME_TRIP}"""

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fareframe.functions import hour_start
+from fareframe.operators.temporal import find_spells, merge_spells
 from fareframe.plans.model import (
     FACT_COLUMNS,
     RAW_SCHEMA,
@@ -169,3 +170,24 @@ def current_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """The count of each (hour, zone) over all batches so far."""
     template = spark.createDataFrame([], "hour_start timestamp_ntz, pickup_location_id int, trips long")
     return read_batches(spark, out, template).groupBy("hour_start", "pickup_location_id").agg(F.sum("trips").alias("trips"))
+
+
+#: A pause of more minutes than this ends a spell of pickups.
+SPELL_PAUSE = 30
+_SPELL_KEYS = ["vendor_id", "pickup_location_id"]
+
+
+def find_trip_spells(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Each vendor's runs of plausible pickups in a zone, among the given raw files alone."""
+    return find_spells(plausible_trips(stage_files(spark, files)), _SPELL_KEYS, "pickup_datetime", SPELL_PAUSE)
+
+
+def current_spells(spark: SparkSession, out: str) -> DataFrame:
+    """The spells over all batches so far.
+
+    A batch stores only its own spells. Joined with those of other batches, they give the spells
+    of all rows together, so a row that arrives late can lengthen a spell or join two of them.
+    """
+    template = spark.createDataFrame([], "vendor_id int, pickup_location_id int, first timestamp_ntz, last timestamp_ntz, n long")
+    spells = merge_spells(read_batches(spark, out, template), _SPELL_KEYS, "first", "last", "n", SPELL_PAUSE)
+    return spells.select(*_SPELL_KEYS, F.col("first").alias("first_pickup"), F.col("last").alias("last_pickup"), F.col("n").alias("trips"))

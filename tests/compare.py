@@ -9,14 +9,16 @@ import os
 
 import duckdb
 
-TABLES = ("yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup")
+TABLES = ("yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup", "earlier_zone_lookup", *(f"trip_delivery_2026_0{m}" for m in range(1, 6)))
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

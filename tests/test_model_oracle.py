@@ -2,7 +2,7 @@
 
 import pytest
 
-from fareframe.plans import audit, marts, profiles, publishing, reports, sampling, sql, streams, suite
+from fareframe.plans import audit, deliveries, demand, marts, profiles, publishing, reports, sampling, sql, streams, suite, zones
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -66,6 +66,12 @@ CASES = {
     "stream_hourly_zone_counts": (streams.stream_hourly_zone_counts, sql.STREAM_HOURLY_ZONE_COUNTS_SQL),
     "vendor_exclusion_scorecard": (audit.vendor_exclusion_scorecard, sql.VENDOR_EXCLUSION_SCORECARD_SQL),
     "excluded_revenue_by_rule": (audit.excluded_revenue_by_rule, sql.EXCLUDED_REVENUE_BY_RULE_SQL),
+    "zone_history": (zones.zone_history, sql.ZONE_HISTORY_SQL),
+    "trips_with_labels_at_pickup": (zones.trips_with_labels_at_pickup, sql.TRIPS_WITH_LABELS_AT_PICKUP_SQL),
+    "next_pickup_after_dropoff": (demand.next_pickup_after_dropoff, sql.NEXT_PICKUP_AFTER_DROPOFF_SQL),
+    "stream_vendor_sessions": (streams.stream_vendor_sessions, sql.STREAM_VENDOR_SESSIONS_SQL),
+    "stream_refund_matches": (streams.stream_refund_matches, sql.STREAM_REFUND_MATCHES_SQL),
+    "negative_total_refund_pairs": (deliveries.negative_total_refund_pairs, sql.NEGATIVE_TOTAL_REFUND_PAIRS_SQL),
 }
 
 
