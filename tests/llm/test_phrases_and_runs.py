@@ -25,8 +25,8 @@ def plain_runs(words):
             while j + q < n and words[j] == words[j + q]:
                 j += 1
             size = j + q - i
-            shorter = any(all(words[k] == words[k + p] for k in range(i, i + size - p)) for p in range(1, q))
-            if j > i and size >= max(6, 4 * q) and not shorter:
+            long_enough = j > i and size >= max(6, 4 * q)
+            if long_enough and not any(all(words[k] == words[k + p] for k in range(i, i + size - p)) for p in range(1, q)):
                 found.append((i, size, q))
             i = max(j, i + 1)
     return sorted(found, key=lambda run: (run[0], run[2]))
