@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
+from fareframe.operators.profiling import stack_aggregates
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,15 +31,9 @@ def check_unique(df: DataFrame, column: str, count_name: str = "n_records") -> D
     )
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, null_rows)`` for each column, zero included, from one scan."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return agg.unpivot([], list(columns), "column_name", "null_rows")
+    return stack_aggregates(df, {c: F.count_if(F.col(c).isNull()) for c in columns}, "column_name", "null_rows")
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Iterable, count_name: str = "n_records") -> DataFrame:

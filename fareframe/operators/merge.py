@@ -1,12 +1,18 @@
-"""Upserting a batch into a stored table by key."""
+"""Upserting a batch by key into a table that is stored in parts, rewriting only the parts that the batch touches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareframe.sources.storage import publish_table
 
+_PART = "_part"
+
 
 def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Distinct batch rows plus distinct current rows whose key the batch does not carry.
@@ -23,11 +29,50 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return batch.distinct().unionByName(survivors)
 
 
-def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, key: str, location: str) -> DataFrame:
-    """Upsert ``batch`` into stored ``table`` by ``key`` and return the new content.
+def _index(name: str) -> str:
+    return f"{name}_parts"
+
+
+def _write_parts(rows: DataFrame, name: str, location: str, part: Column) -> dict[str, str]:
+    """Write ``rows`` to a new folder and return the path of each part, of which there are few."""
+    folder = f"{location.rstrip('/')}/{name}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+    seen = Observation(f"parts_{uuid.uuid4().hex[:8]}")
+    labelled = rows.withColumn(_PART, F.coalesce(part, F.lit("none"))).hint("rebalance", F.col(_PART))
+    labelled.observe(seen, F.collect_set(_PART).alias("parts")).write.partitionBy(_PART).parquet(folder)
+    return {p: f"{folder}/{_PART}={p}" for p in seen.get["parts"] or []}
+
+
+def _publish_index(spark: SparkSession, paths: dict[str, str], name: str, location: str) -> None:
+    publish_table(spark.createDataFrame(sorted(paths.items()), "part string, path string").coalesce(1), _index(name), location)
+
+
+def part_paths(spark: SparkSession, name: str) -> dict[str, str]:
+    """Where each part of a stored table lies at present."""
+    return {r["part"]: r["path"] for r in spark.table(_index(name)).collect()}
+
+
+def read_parts(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def publish_parts(rows: DataFrame, name: str, location: str, part: Column) -> None:
+    """Store ``rows`` as table ``name`` in one folder for each value of ``part``, a short text such as a month.
+
+    Exact repeats are stored once, as they are after a merge, which leaves most parts as they are.
+    """
+    _publish_index(rows.sparkSession, _write_parts(rows.distinct(), name, location, part), name, location)
+
+
+def merge_into_parts(spark: SparkSession, name: str, batch: DataFrame, key: str, location: str, part: Column) -> DataFrame:
+    """Upsert ``batch`` into the table ``name`` by ``key`` and return the table's content.
 
-    The merged rows are written as a new version and the table is switched to
-    it only after the write commits, so a stop mid-merge leaves the old table.
+    The key determines the part, so rows that the batch can replace lie in its own parts. Only these
+    are read and written anew; all others keep their files. An index says where each part lies, and
+    it moves in one step once everything is written. So a stop midway leaves the old table whole.
     """
-    merged = upsert_by_key(spark.table(table), batch, key)
-    return publish_table(merged, table, location)
+    paths = part_paths(spark, name)
+    touched = [r[0] for r in batch.select(F.coalesce(part, F.lit("none"))).distinct().collect()]
+    current = read_parts(spark, [paths[p] for p in touched if p in paths], batch.schema)
+    paths |= _write_parts(upsert_by_key(current, batch, key), name, location, part)
+    _publish_index(spark, paths, name, location)
+    return read_parts(spark, list(paths.values()), batch.schema)

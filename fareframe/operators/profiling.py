@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def row_count_and_span(df: DataFrame, ts: str, prefix: str = "") -> list[Column]:
+def row_count_and_span(ts: str, prefix: str = "") -> list[Column]:
     """Aggregates: row count, earliest and latest ``ts``."""
     return [
         F.count(F.lit(1)).alias(f"{prefix}total_rows"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from fareframe.operators.checks import REPORT_SCHEMA
+from fareframe.plans.dictionary import publish_dim, publish_fact
 from fareframe.plans.model import (
     DIM_TABLE,
     FACT_TABLE,
@@ -25,7 +26,7 @@ from fareframe.plans.model import (
     zone_path,
 )
 from fareframe.plans.suite import trip_suite
-from fareframe.sources.storage import publish_table, publish_view, work_root
+from fareframe.sources.storage import publish_view, work_root
 
 # ---------------------------------------------------------------- relations
 
@@ -75,12 +76,12 @@ def run_checks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
     """Store the trip fact (replacing any earlier copy in full) and return it."""
-    return publish_table(TripModel(spark, root).fact(), FACT_TABLE, work_root(spark, "marts"))
+    return publish_fact(TripModel(spark, root).fact(), work_root(spark, "marts"))
 
 
 def dim_taxi_zones(spark: SparkSession, root: str) -> DataFrame:
     """Store the zone dimension (replacing any earlier copy in full) and return it."""
-    return publish_table(TripModel(spark, root).dim(), DIM_TABLE, work_root(spark, "marts"))
+    return publish_dim(TripModel(spark, root).dim(), work_root(spark, "marts"))
 
 
 def build(
@@ -113,8 +114,8 @@ def build_from(raw: DataFrame, lookup: DataFrame, output: str, fact_table: str =
     report_rows = trip_suite(model).collect()
     report = spark.createDataFrame(report_rows, REPORT_SCHEMA)
     if not blocks_build(report_rows):
-        publish_table(fact_trips(staged, zones), fact_table, output)
-        publish_table(dim_zones(zones), dim_table, output)
+        publish_fact(fact_trips(staged, zones), output, fact_table)
+        publish_dim(dim_zones(zones), output, dim_table)
     return report
 
 

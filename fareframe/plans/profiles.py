@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareframe.functions import boundary_diff, round_half_away
+from fareframe.operators.joins import attach_total
 from fareframe.operators.profiling import (
     column_medians,
     column_ranges,
@@ -19,8 +20,12 @@ from fareframe.operators.profiling import (
     count_distinct_tuples,
     exact_medians,
     flag_shared_counts,
+    order_report,
+    row_count_and_span,
     share_of_group,
+    stack_aggregates,
     stack_columns,
+    value_counts,
 )
 from fareframe.plans.model import (
     COVERAGE_END,
@@ -118,18 +123,13 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
 def profile_key(spark: SparkSession, root: str) -> DataFrame:
     """Whether the seven describing columns form a key of the raw source."""
     raw = TripModel(spark, root).raw()
-    out = raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        count_distinct_tuples(KEY_COLUMNS).alias("distinct_natural_keys"),
-        F.min("tpep_pickup_datetime").alias("earliest_pickup"),
-        F.max("tpep_pickup_datetime").alias("latest_pickup"),
-    )
+    out = raw.agg(*row_count_and_span("tpep_pickup_datetime"), count_distinct_tuples(KEY_COLUMNS).alias("distinct_natural_keys"))
     return out.select(
         "total_rows",
         "distinct_natural_keys",
         (F.col("total_rows") - F.col("distinct_natural_keys")).alias("duplicate_rows"),
-        "earliest_pickup",
-        "latest_pickup",
+        F.col("earliest").alias("earliest_pickup"),
+        F.col("latest").alias("latest_pickup"),
     )
 
 
@@ -152,10 +152,8 @@ def profile_codes(spark: SparkSession, root: str) -> DataFrame:
         c = F.col(column)
         numeric = isinstance(raw.schema[column].dataType, T.NumericType)
         as_text[label] = c.cast("long").cast("string") if numeric else c
-    stacked = stack_columns(raw, as_text, "column_name", "code")
-    counts = stacked.groupBy("column_name", F.coalesce(F.col("code"), F.lit(NULL_CODE)).alias("code")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
+    stacked = stack_columns(raw, as_text, "column_name", "code").na.fill(NULL_CODE, ["code"])
+    counts = value_counts(stacked, ["column_name", "code"], "trips")
     documented = None
     for label, (_, codes) in CODED_COLUMNS.items():
         cond = (F.col("column_name") == label) & F.col("code").isin(codes)
@@ -169,7 +167,7 @@ def profile_codes(spark: SparkSession, root: str) -> DataFrame:
         share_of_group("trips", ["column_name"], 2).alias("pct_of_column"),
         (documented & (F.col("code") != NULL_CODE)).alias("is_documented"),
     )
-    return out.orderBy("column_name", F.col("trips").desc(), "code")
+    return order_report(out, ["column_name", F.desc("trips"), "code"])
 
 
 # Optional raw columns profiled for NULLs: label -> raw column.
@@ -187,20 +185,18 @@ NULL_PROFILE_COLUMNS = {
 def profile_nulls(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the optional raw columns, flagging identical non-zero counts."""
     raw = TripModel(spark, root).raw()
-    wide = raw.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.col(c).isNull()).alias(label) for label, c in NULL_PROFILE_COLUMNS.items()],
-    )
-    long = wide.unpivot(["_total"], list(NULL_PROFILE_COLUMNS), "column_name", "null_rows")
-    out = long.select(
+    nulls = {label: F.count_if(F.col(c).isNull()) for label, c in NULL_PROFILE_COLUMNS.items()}
+    # The total needs no column, so it comes from the files' footers.
+    counts = attach_total(stack_aggregates(raw, nulls, "column_name", "null_rows"), raw)
+    out = counts.select(
         "column_name",
         F.col("null_rows").cast("long").alias("null_rows"),
         F.when(
-            F.col("_total") > 0, round_half_away(F.col("null_rows") * F.lit(100.0) / F.col("_total"), 2)
+            F.col("total_rows") > 0, round_half_away(F.col("null_rows") * F.lit(100.0) / F.col("total_rows"), 2)
         ).alias("pct_null"),
         flag_shared_counts("null_rows").alias("shares_null_count"),
     )
-    return out.orderBy(F.col("null_rows").desc(), "column_name")
+    return order_report(out, [F.desc("null_rows"), "column_name"])
 
 
 def _range_aggregates(raw: DataFrame, approximate: bool) -> DataFrame:

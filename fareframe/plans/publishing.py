@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
-from fareframe.operators.merge import merge_into_table
+from fareframe.operators.merge import merge_into_parts, publish_parts
 from fareframe.plans.model import (
     LEGACY_MARKER,
     FACT_COLUMNS,
@@ -19,7 +20,7 @@ from fareframe.plans.model import (
     zone_path,
 )
 from fareframe.sources.files import list_tables, table_name
-from fareframe.sources.storage import publish_partitions, publish_table, store_rows, work_root
+from fareframe.sources.storage import publish_partitions, store_rows, work_root
 
 
 MERGED_TABLE = "fct_yellow_trips_merged"
@@ -53,7 +54,9 @@ def merge_batch_into_fact(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact of the older layout, then upsert the current layout's trips into it.
 
     The stored table is created fresh for the run; the batch replaces every
-    stored trip whose trip_id it carries. Returns the table after the merge.
+    stored trip whose trip_id it carries. A trip_id fixes the pickup time, so
+    only months with pickups in the batch are rewritten. Returns the table
+    after the merge.
     """
     model = TripModel(spark, root)
     zones = model.zones()
@@ -61,7 +64,7 @@ def merge_batch_into_fact(spark: SparkSession, root: str) -> DataFrame:
     legacy = [f for f in files if LEGACY_MARKER in table_name(f)]
     current = [f for f in files if f not in legacy]
     location = work_root(spark, "merged_fact")
-    publish_table(fact_from_files(spark, legacy, zones), MERGED_TABLE, location)
+    month = F.date_format("pickup_datetime", "yyyy-MM")
+    publish_parts(fact_from_files(spark, legacy, zones), MERGED_TABLE, location, month)
     batch = store_rows(fact_from_files(spark, current, zones), "merge-batch")
-    merged = merge_into_table(spark, MERGED_TABLE, batch, "trip_id", location)
-    return merged.select(*FACT_COLUMNS)
+    return merge_into_parts(spark, MERGED_TABLE, batch, "trip_id", location, month).select(*FACT_COLUMNS)

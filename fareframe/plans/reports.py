@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareframe.functions import month_start
-from fareframe.operators.profiling import exact_medians, join_on_keys
-from fareframe.plans.model import AIRPORT_SERVICE_ZONES, TripModel
+from fareframe.operators.profiling import conditional_counts, exact_medians, join_on_keys
+from fareframe.plans.model import AIRPORT_SERVICE_ZONES, TripModel, TripSource
 from fareframe.sources.storage import store_rows
 
 MONEY_SUM = "decimal(20,2)"
@@ -382,3 +382,25 @@ def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
     running = F.sum("step").over(Window.partitionBy("trip_date").orderBy("moment"))
     totals = moments.select("trip_date", "moment", running.alias("n")).groupBy("trip_date", "n").agg(F.min("moment").alias("moment"))
     return totals.groupBy("trip_date").agg(F.max("n").alias("peak_trips"), F.max_by("moment", "n").alias("peak_start"))
+
+
+def vendor_clock_drift(spark: SparkSession, root: str | TripSource) -> DataFrame:
+    """Per vendor and month, the share of staged trips that begin and end on whole minutes, to spot meters that round.
+
+    An exact clock gives about one in sixty for either time.
+    """
+    staged = TripModel(spark, root).staged()
+    # Seconds with their fractions.
+    start, end = (F.extract(F.lit("SECOND"), F.col(t)) == 0 for t in ("pickup_datetime", "dropoff_datetime"))
+    counts = conditional_counts({"whole_minute_pickups": start, "whole_minute_dropoffs": end, "whole_minute_trips": start & end})
+    months = staged.groupBy("vendor_id", month_start("pickup_datetime").alias("pickup_month")).agg(F.count(F.lit(1)).alias("trips"), *counts)
+    return months.withColumn("whole_minute_share", F.col("whole_minute_trips") / F.col("trips"))
+
+
+def airport_fee_gaps(spark: SparkSession, root: str | TripSource) -> DataFrame:
+    """Per vendor and month, airport pickups without an airport fee, to find fees not charged or not reported."""
+    fact = TripModel(spark, root).fact().where("pickup_service_zone = 'Airports'")
+    fee = F.col("airport_fee_amount")
+    counts = conditional_counts({"unreported_fees": fee.isNull(), "zero_fees": fee == 0})
+    months = fact.groupBy("vendor_id", month_start("pickup_datetime").alias("pickup_month")).agg(F.count(F.lit(1)).alias("airport_pickups"), *counts)
+    return months.withColumn("gap_share", (F.col("unreported_fees") + F.col("zero_fees")) / F.col("airport_pickups"))

@@ -728,3 +728,20 @@ GROUP BY 1, 2"""
 STREAM_REFUND_MATCHES_SQL = _with(_staged_deliveries(_MONTHS)) + f"""
 SELECT DISTINCT o.trip_id AS original_trip_id, r.trip_id AS refund_trip_id, o.vendor_id, o.pickup_datetime, o.total_amount AS refunded_amount
 FROM stg r JOIN stg o ON r.total_amount < 0 AND o.delivery BETWEEN r.delivery - 1 AND r.delivery AND {_SAME_TRIP}"""
+
+VENDOR_CLOCK_DRIFT_SQL = _with(_RAW, _STG) + """
+, t AS (
+    SELECT vendor_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+           pickup_datetime = date_trunc('minute', pickup_datetime) AS a, dropoff_datetime = date_trunc('minute', dropoff_datetime) AS b
+    FROM stg
+)
+SELECT vendor_id, pickup_month, count(*) AS trips, count(*) FILTER (a) AS whole_minute_pickups,
+       count(*) FILTER (b) AS whole_minute_dropoffs, count(*) FILTER (a AND b) AS whole_minute_trips,
+       count(*) FILTER (a AND b) / count(*) AS whole_minute_share
+FROM t GROUP BY 1, 2"""
+
+AIRPORT_FEE_GAPS_SQL = _MODEL + """
+SELECT vendor_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS airport_pickups,
+       count(*) FILTER (airport_fee_amount IS NULL) AS unreported_fees, count(*) FILTER (airport_fee_amount = 0) AS zero_fees,
+       count(*) FILTER (coalesce(airport_fee_amount, 0) = 0) / count(*) AS gap_share
+FROM fact WHERE pickup_service_zone = 'Airports' GROUP BY 1, 2"""

@@ -27,6 +27,7 @@ from fareframe.operators.checks import (
     Check,
     check_accepted_values,
     check_column_set,
+    check_relationships,
     check_rows,
     check_unique,
     column_set_mismatch,
@@ -125,11 +126,9 @@ def check_zone_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 def check_trip_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips whose pickup or dropoff zone id has no zone, per (role, id).
 
-    The zone ids are a small broadcast set; both roles are stacked and counted
-    in one grouped aggregation.
+    Both roles are stacked and counted in one grouped aggregation.
     """
     model = TripModel(spark, root)
-    ids = model.zones().select("location_id").where(F.col("location_id").isNotNull()).distinct()
     legs = model.staged().select(
         F.explode(
             F.array(
@@ -138,7 +137,7 @@ def check_trip_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
             )
         ).alias("leg")
     ).select("leg.*")
-    orphans = legs.where(F.col("location_id").isNotNull()).join(ids, "location_id", "left_anti")
+    orphans = check_relationships(legs, "location_id", model.zones(), "location_id")
     return orphans.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("n_records"))
 
 

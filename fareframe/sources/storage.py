@@ -44,8 +44,8 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def _columns(df: DataFrame) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+def _columns(df: DataFrame) -> list[tuple[str, str, str | None]]:
+    return [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in df.schema.fields]
 
 
 def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fareframe.operators.checks import (
     check_accepted_values,
     check_column_set,
-    check_not_null,
     check_relationships,
     check_rows,
     check_unique,
@@ -40,7 +39,6 @@ def report_of(df):
 def test_generic_checks_fail_on_bad_input(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "z"), (2, None)], "k int, v string")
     assert check_unique(df, "k").collect()[0].n_records == 2
-    assert check_not_null(df, "v").count() == 1
     assert null_counts(df, ["k", "v"]).collect() == [("k", 1), ("v", 1)]
     assert check_accepted_values(df, "v", ["a", "b"]).collect()[0][0] == "z"
     parent = spark.createDataFrame([(1,)], "id int")

@@ -57,7 +57,7 @@ def test_small_generic_operators(spark):
         [("a", 1, dt.datetime(2026, 1, 2)), ("a", 1, dt.datetime(2026, 1, 1)), ("b", None, None), ("b", 2, dt.datetime(2026, 3, 1))],
         "k string, v int, t timestamp_ntz",
     )
-    span = df.agg(*row_count_and_span(df, "t")).collect()[0]
+    span = df.agg(*row_count_and_span("t")).collect()[0]
     assert (span.total_rows, span.earliest, span.latest) == (4, dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 1))
     counts = {(r.k, r.v): r["count"] for r in value_counts(df, ["k", "v"]).collect()}
     assert counts == {("a", 1): 2, ("b", None): 1, ("b", 2): 1}

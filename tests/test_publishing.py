@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from fareframe.operators.merge import merge_into_table, upsert_by_key
+from fareframe.operators.merge import merge_into_parts, part_paths, publish_parts, upsert_by_key
 from fareframe.sources.storage import publish_partitions, publish_table
 
 
@@ -36,15 +37,31 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, scratch_dir):
     batch = spark.createDataFrame([("b", 3), ("b", 4), ("c", 5), ("c", 5)], "k string, v int")
     merged = sorted((tuple(r) for r in upsert_by_key(start, batch, "k").collect()), key=str)
     assert merged == sorted([("a", 1), ("b", 3), ("b", 4), ("c", 5), (None, 9)], key=str)
-    publish_table(start, "merge_test", scratch_dir)
-    once = sorted(map(tuple, merge_into_table(spark, "merge_test", batch, "k", scratch_dir).collect()), key=str)
-    twice = sorted(map(tuple, merge_into_table(spark, "merge_test", batch, "k", scratch_dir).collect()), key=str)
+    publish_parts(start, "merge_test", scratch_dir, F.col("k"))
+    once = sorted(map(tuple, merge_into_parts(spark, "merge_test", batch, "k", scratch_dir, F.col("k")).collect()), key=str)
+    twice = sorted(map(tuple, merge_into_parts(spark, "merge_test", batch, "k", scratch_dir, F.col("k")).collect()), key=str)
     assert once == twice == sorted(merged, key=str)
 
 
-def test_failed_write_leaves_the_stored_table(spark, scratch_dir):
-    import pytest
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, v int")
+
+    part = F.substring("k", 1, 1)
+    publish_parts(rows(("a1", 1), ("a2", 1), ("b1", 1), ("c1", 1)), "parts_test", scratch_dir, part)
+    before = part_paths(spark, "parts_test")
+    failing = rows(("a1", 2), ("b1", 2)).withColumn("v", F.when(F.col("k") == "b1", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into_parts(spark, "parts_test", failing, "k", scratch_dir, part)
+    assert part_paths(spark, "parts_test") == before
+    merged = merge_into_parts(spark, "parts_test", rows(("a1", 3), ("d1", 3)), "k", scratch_dir, part)
+    assert sorted(map(tuple, merged.collect())) == [("a1", 3), ("a2", 1), ("b1", 1), ("c1", 1), ("d1", 3)]
+    after = part_paths(spark, "parts_test")
+    assert {p for p in before if after[p] == before[p]} == {"b", "c"}
+    assert merge_into_parts(spark, "parts_test", rows().limit(0), "k", scratch_dir, part).count() == 5
 
+
+def test_failed_write_leaves_the_stored_table(spark, scratch_dir):
     good = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     publish_table(good, "atomic_test", scratch_dir)
     # A replacement whose rows fail while being written, like a job stopped mid-write.

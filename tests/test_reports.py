@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
-from fareframe.plans import marts, profiles, reports, sampling, suite
+from fareframe.plans import dictionary, marts, profiles, reports, sampling, suite
+from fareframe.plans.model import FACT_COLUMNS, ZONE_COLUMNS
+from fareframe.sources.storage import publish_table, work_root
 from tests.rows import trips, zone_lookup
 
 
@@ -87,6 +89,34 @@ def test_stored_marts_are_checked_by_their_stored_columns(spark, root):
     marts.dim_taxi_zones(spark, root)
     assert suite.check_mart_column_sets(spark, root).collect() == []
     changed = spark.table("dim_taxi_zones").withColumnRenamed("borough", "district")
-    marts.publish_table(changed, "dim_taxi_zones", marts.work_root(spark, "marts"))
+    publish_table(changed, "dim_taxi_zones", work_root(spark, "marts"))
     assert [tuple(r) for r in suite.check_mart_column_sets(spark, root).collect()] == [("dim_taxi_zones", "borough", "district")]
     marts.dim_taxi_zones(spark, root)
+
+
+def test_whole_minutes_and_missing_airport_fees(spark, tmp_path):
+    second, micro = dt.timedelta(seconds=1), dt.timedelta(microseconds=1)
+    rows = [
+        between(at(1, 15), 15, PULocationID=132),
+        between(at(1, 15) + second, 15, PULocationID=132, Airport_fee=None),
+        {"tpep_pickup_datetime": at(1, 16), "tpep_dropoff_datetime": at(1, 16, minute=9) + micro, "PULocationID": 138, "Airport_fee": 1.75},
+        between(at(1, 17), -5, PULocationID=132),
+        between(at(2, 1), 5, PULocationID=1),
+        between(at(2, 1), 5, DOLocationID=132),
+    ]
+    trips(spark, *rows).coalesce(1).write.parquet(f"{tmp_path}/yellow_tripdata.parquet")
+    zone_lookup(spark).coalesce(1).write.parquet(f"{tmp_path}/taxi_zone_lookup.parquet")
+    clocks = {tuple(r) for r in reports.vendor_clock_drift(spark, str(tmp_path)).collect()}
+    assert clocks == {(1, dt.date(2026, 1, 1), 4, 3, 2, 2, 0.5), (1, dt.date(2026, 2, 1), 2, 2, 2, 2, 1.0)}
+    fees = [tuple(r) for r in reports.airport_fee_gaps(spark, str(tmp_path)).collect()]
+    assert fees == [(1, dt.date(2026, 1, 1), 3, 1, 1, 2 / 3)]
+
+
+def test_stored_marts_describe_their_columns(spark, root):
+    listed = [tuple(r) for r in dictionary.document_marts(spark, root).collect()]
+    assert [r[:3] for r in listed] == [("fct_yellow_trips", i, c) for i, c in enumerate(FACT_COLUMNS, 1)] + [("dim_taxi_zones", i, c) for i, c in enumerate(ZONE_COLUMNS, 1)]
+    assert listed[20][3:] == ("decimal(10,2)", dictionary.FACT_DESCRIPTIONS["total_amount"])
+    assert all(r[4].strip() for r in listed)
+    marts.fct_yellow_trips(spark, root)
+    shown = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE fct_yellow_trips").collect()}
+    assert shown == dictionary.FACT_DESCRIPTIONS
