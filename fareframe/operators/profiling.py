@@ -132,8 +132,8 @@ def exact_medians(
        about ``8 n / accuracy`` rows, fewer distinct values;
     3. a running count over that small histogram locates the two middle values.
 
-    Both passes handle all columns at once. The statistics are stored with
-    ``checkpoint()`` and broadcast behind a row-count check.
+    Both passes handle all columns at once. The statistics are stored in between,
+    so Spark joins them by their real size.
     """
     by = list(by)
     labels = list(columns)

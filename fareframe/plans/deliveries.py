@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareframe.functions import month_start
+from fareframe.functions import month_start, to_cents
 from fareframe.operators.diff import diff_versions
 from fareframe.plans.marts import blocks_build, build_from
 from fareframe.plans.model import (
     FACT_TABLE,
+    KEY_COLUMNS,
     MONEY_COLUMNS,
     TripSource,
     earlier_zone_path,
@@ -155,6 +156,28 @@ def negative_total_refund_pairs(spark: SparkSession, root: str | TripSource) ->
     )
 
 
+def revenue_restatements(spark: SparkSession, root: str | TripSource) -> DataFrame:
+    """Each pickup month's net revenue as known after every delivery, and what that delivery changed.
+
+    A trip is known from its first delivery on, however often it is sent again. Refunds are rows of
+    their own and lower the revenue.
+    """
+    rows = _deliveries(spark, root, with_file=True).withColumn("known_month", _delivery_month())
+    trips = rows.groupBy(*KEY_COLUMNS).agg(F.min("known_month").alias("known_month"))
+    amount = F.sum(to_cents("total_amount")).cast("decimal(20,2)")
+    months = trips.groupBy("known_month", month_start("tpep_pickup_datetime").alias("pickup_month"))
+    news = months.agg(F.count(F.lit(1)).alias("trips"), F.coalesce(amount, F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+    # From here on there is one row for each pair of months. Each is carried on to all later deliveries.
+    names = [re.search(DELIVERY_MONTH, table_name(t))[1].replace("_", "-") for t in delivery_tables(spark, root)]
+    deliveries = F.array(*(F.to_date(F.lit(f"{m}-01")) for m in dict.fromkeys(names)))
+    later = F.filter(deliveries, lambda m: m >= F.col("since"))
+    known = news.withColumnRenamed("known_month", "since").withColumn("known_month", F.explode(later))
+    change = F.coalesce(F.sum(F.when(F.col("since") == F.col("known_month"), F.col("revenue"))), F.lit(0)).cast("decimal(20,2)")
+    return known.groupBy("known_month", "pickup_month").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"), change.alias("revenue_change")
+    )
+
+
 def build_fact_version(spark: SparkSession, deliveries: list[str], lookup: str) -> DataFrame:
     """The fact as :func:`build_marts_from_deliveries` builds it from the given deliveries, stored for comparison only."""
     trips, _ = newest_versions(read_trip_source(spark, deliveries, with_file=True))

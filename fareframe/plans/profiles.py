@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareframe.functions import boundary_diff, round_half_away
-from fareframe.operators.joins import attach_total
 from fareframe.operators.profiling import (
     column_medians,
     column_ranges,
@@ -23,7 +22,6 @@ from fareframe.operators.profiling import (
     order_report,
     row_count_and_span,
     share_of_group,
-    stack_aggregates,
     stack_columns,
     value_counts,
 )
@@ -185,14 +183,16 @@ NULL_PROFILE_COLUMNS = {
 def profile_nulls(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the optional raw columns, flagging identical non-zero counts."""
     raw = TripModel(spark, root).raw()
-    nulls = {label: F.count_if(F.col(c).isNull()) for label, c in NULL_PROFILE_COLUMNS.items()}
-    # The total needs no column, so it comes from the files' footers.
-    counts = attach_total(stack_aggregates(raw, nulls, "column_name", "null_rows"), raw)
+    wide = raw.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.col(c).isNull()).alias(label) for label, c in NULL_PROFILE_COLUMNS.items()],
+    )
+    counts = wide.unpivot(["_total"], list(NULL_PROFILE_COLUMNS), "column_name", "null_rows")
     out = counts.select(
         "column_name",
         F.col("null_rows").cast("long").alias("null_rows"),
         F.when(
-            F.col("total_rows") > 0, round_half_away(F.col("null_rows") * F.lit(100.0) / F.col("total_rows"), 2)
+            F.col("_total") > 0, round_half_away(F.col("null_rows") * F.lit(100.0) / F.col("_total"), 2)
         ).alias("pct_null"),
         flag_shared_counts("null_rows").alias("shares_null_count"),
     )

@@ -745,3 +745,14 @@ SELECT vendor_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_m
        count(*) FILTER (airport_fee_amount IS NULL) AS unreported_fees, count(*) FILTER (airport_fee_amount = 0) AS zero_fees,
        count(*) FILTER (coalesce(airport_fee_amount, 0) = 0) / count(*) AS gap_share
 FROM fact WHERE pickup_service_zone = 'Airports' GROUP BY 1, 2"""
+
+REVENUE_RESTATEMENTS_SQL = _with(_staged_deliveries(_MONTHS)) + """
+, first_known AS (
+    SELECT trip_id, any_value(pickup_datetime) AS pickup, any_value(total_amount) AS amount, min(delivery) AS since FROM stg GROUP BY trip_id
+), known AS (
+    SELECT CAST(make_date(2026, d.n, 1) AS DATE) AS known_month, CAST(date_trunc('month', pickup) AS DATE) AS pickup_month, amount, since = d.n AS new
+    FROM first_known JOIN (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS n) d ON since <= d.n
+)
+SELECT known_month, pickup_month, count(*) AS trips, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(amount) FILTER (new), 0) AS DECIMAL(20,2)) AS revenue_change
+FROM known GROUP BY 1, 2"""

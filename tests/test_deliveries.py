@@ -45,6 +45,13 @@ def test_refund_pairs_count_repeated_rows_once(spark, root):
     ]
 
 
+def test_revenue_is_restated_by_late_trips_and_not_by_repeats(spark, root):
+    found = {(r.known_month.month, r.pickup_month.year, r.pickup_month.month): (r.trips, r.revenue, r.revenue_change) for r in deliveries.revenue_restatements(spark, root).collect()}
+    # January's trip and its refund cancel out; February repeats the refund and adds a late trip of 24 dollars.
+    nothing, one, late = Decimal("0.00"), Decimal("25.00"), Decimal("24.00")
+    assert found == {(1, 2025, 1): (1, one, one), (2, 2025, 1): (1, one, nothing), (1, 2026, 1): (2, nothing, nothing), (2, 2026, 1): (3, late, late), (2, 2026, 2): (2, one, one)}
+
+
 def test_zone_changes_swap_with_the_versions(spark):
     old = stage_zones(zone_lookup(spark, [(300, "Queens", "Old", "Boro Zone")]).where("LocationID <> 5"))
     new = stage_zones(zone_lookup(spark).replace("Zone 7", "zone 7", "Zone").replace("Unknown", "N/A", "Borough"))

@@ -68,6 +68,7 @@ CASES = {
     "excluded_revenue_by_rule": (audit.excluded_revenue_by_rule, sql.EXCLUDED_REVENUE_BY_RULE_SQL),
     "vendor_clock_drift": (reports.vendor_clock_drift, sql.VENDOR_CLOCK_DRIFT_SQL),
     "airport_fee_gaps": (reports.airport_fee_gaps, sql.AIRPORT_FEE_GAPS_SQL),
+    "revenue_restatements": (deliveries.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL),
     "zone_history": (zones.zone_history, sql.ZONE_HISTORY_SQL),
     "trips_with_labels_at_pickup": (zones.trips_with_labels_at_pickup, sql.TRIPS_WITH_LABELS_AT_PICKUP_SQL),
     "next_pickup_after_dropoff": (demand.next_pickup_after_dropoff, sql.NEXT_PICKUP_AFTER_DROPOFF_SQL),
