@@ -13,11 +13,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareframe.plans.model import TripSource, trip_paths, zone_path
-from fareframe.plans import audit, deliveries, estimates, fares, marts, profiles, publishing, reports, sampling, streams, suite
+from fareframe.plans.model import TripSource, earlier_zone_path, trip_paths, zone_path
+from fareframe.plans import audit, cube, deliveries, demand, dictionary, estimates, fares, marts, profiles, publishing, reports, sampling, streams, suite, zones
 
-_MODULES = (marts, suite, reports, deliveries, fares, profiles, audit, sampling, estimates, publishing, streams)
-_HIDDEN = {"build", "fact_from_files", "publish_by_month", "write_samples", "trip_suite", "run_trip_checks"}
+_MODULES = (marts, suite, reports, deliveries, zones, demand, cube, dictionary, fares, profiles, audit, sampling, estimates, publishing, streams)
+_HIDDEN = {"build", "delivery_tables", "fact_from_files", "publish_by_month", "write_samples", "trip_suite", "run_trip_checks"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -43,10 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     parser.add_argument("--trips", help="path or glob of the trip files, if they do not lie in ROOT")
     parser.add_argument("--zones", help="path of the zone lookup, CSV or Parquet, if it does not lie in ROOT")
+    parser.add_argument("--earlier-zones", help="path of the zone lookup before its last revision, if it does not lie in ROOT")
     args = parser.parse_args(argv)
     root = args.root
-    if args.trips or args.zones:
-        root = TripSource(args.trips or trip_paths(root), args.zones or zone_path(root))
+    if args.trips or args.zones or args.earlier_zones:
+        root = TripSource(args.trips or trip_paths(root), args.zones or zone_path(root), args.earlier_zones or earlier_zone_path(root))
     spark = SparkSession.builder.appName(f"fareframe-{args.job}").getOrCreate()
     result = registry[args.job](spark, root)
     if args.output:
