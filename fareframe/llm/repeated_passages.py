@@ -194,7 +194,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     for row in tally.toLocalIterator():
         counts[row["code"]] = row["n"]
     groups = group_prefixes(counts)
-    suffixes = docs.select("doc_id", "text").mapInArrow(
+    suffixes = docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
         _suffixes(groups), "part int, paths binary, docs binary, starts binary, known_docs binary, known_starts binary"
     )
     found = suffixes.groupBy("part").applyInArrow(_repeats(int(groups.max()) + 1), "part int, docs binary, starts binary")
@@ -226,7 +226,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A run of thirteen words that also starts in a document with a smaller id is a repeat; every
     word in such a run is removed, and the others are joined by one space. Texts are compared as
     they come in, before any removal. Null texts have no words and become empty; texts under
-    thirteen words stay whole; rows that repeat a document id do not count as each other's source.
+    thirteen words stay whole; rows that repeat a document id do not count as each other's source;
+    rows without an id are no source and stay whole.
     An empty table gives an empty result; other columns are ignored.
     """
     rows = docs.select("doc_id", "text")

@@ -26,18 +26,23 @@ from fareframe.llm.stored import new_path, store
 RECORD_END = b"\r\n\r\n"
 #: Smallest payload for which a repeat is recorded as a revisit.
 MIN_REVISIT_BYTES = 1000
+#: What a revisit record says of itself: its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = (
     "archive string, record_offset long, record_bytes long, page_id long, uri string, "
-    "payload_bytes long, payload_digest string"
+    "record_type string, refers_to long, payload_bytes long, payload_digest string"
 )
 
 
-def response_record(page_id: Column, uri: Column, payload: Column, date: str = "2026-01-01T00:00:00Z") -> Column:
-    """A WARC response record, without the two line ends that close it.
+def page_record(page_id: Column, uri: Column, payload: Column, refers_to: Column, date: str = "2026-01-01T00:00:00Z") -> Column:
+    """The page's WARC record, without the two line ends that close it.
 
-    A null payload is empty. White space and control characters in the URI are percent-encoded.
+    Where ``refers_to`` is null, that is a response with the whole payload (none for null). Else
+    it is a revisit of that page: only the HTTP head, which still states the payload's length, and
+    the digest. White space and control characters in the URI are percent-encoded.
     """
     body = F.coalesce(payload, F.lit(""))
+    revisit = refers_to.isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.octet_length(body).cast("string"),
@@ -46,22 +51,49 @@ def response_record(page_id: Column, uri: Column, payload: Column, date: str = "
     target = F.coalesce(uri, F.lit(""))
     for code in (*range(33), 127):
         target = F.replace(target, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    source = F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(">"))
     return F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"),
+        F.lit("WARC/1.1\r\nWARC-Type: "),
+        F.when(revisit, "revisit").otherwise("response"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"),
         F.coalesce(page_id.cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
         target,
+        F.lit("\r\nWARC-Payload-Digest: sha1:"),
+        F.sha1(body),
+        F.coalesce(source, F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
-        (F.octet_length(http) + F.octet_length(body)).cast("string"),
+        (F.octet_length(http) + F.when(revisit, 0).otherwise(F.octet_length(body))).cast("string"),
         F.lit("\r\n\r\n"),
         http,
-        body,
+        F.when(revisit, "").otherwise(body),
     )
 
 
+def find_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+    """``page_id, url, html`` and ``refers_to``: the largest page with the same payload, null for that page itself.
+
+    Payloads under ``min_bytes`` refer to nothing. If the largest page occurs several times, none of
+    its rows refers to another. Only digests are shuffled to find the repeats. They are stored, so
+    Spark knows their size and broadcasts them only where they are few.
+    """
+    digest = F.when(F.octet_length("html") >= min_bytes, F.sha1("html"))
+    repeats = store(
+        pages.select("page_id", digest.alias("digest"))
+        .where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select("digest", "response"),
+        "repeated-payloads",
+    )
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
+    return pages.select("page_id", "url", "html", digest.alias("digest")).join(repeats, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write one response record for each row of ``page_id, url, html``, each archive as one gzip stream."""
-    record = response_record(F.col("page_id"), F.col("url"), F.col("html"))
+    """Write one record for each row of ``page_id, url, html, refers_to``, each archive as one gzip stream."""
+    record = page_record(F.col("page_id"), F.col("url"), F.col("html"), F.col("refers_to"))
     pages.select(record.alias("value")).write.option("lineSep", RECORD_END.decode()).option("compression", "gzip").text(path)
 
 
@@ -150,18 +182,30 @@ def read_member(data: memoryview, offset: int) -> tuple[bytes, int]:
     return b"".join(out), at
 
 
-def describe_record(record: bytes) -> tuple[int | None, str, int, str]:
-    """Page id, URI, and the payload's length and SHA-1."""
+def describe_record(record: bytes) -> tuple[int | None, str, str, int | None, int, str]:
+    """Page id, URI, type, the page referred to, and the payload's length and SHA-1.
+
+    A revisit holds no payload; its heads tell length and digest.
+    """
     head, _, block = record.partition(RECORD_END)
-    page = re.search(rb"WARC-Record-ID: <urn:page:(-?\d+)>", head)
-    uri = re.search(rb"WARC-Target-URI: ([^\r\n]*)", head)
-    payload = memoryview(block)[block.find(RECORD_END) + 4 : -4]
-    return int(page[1]) if page else None, uri[1].decode() if uri else "", len(payload), hashlib.sha1(payload).hexdigest()
+    http, _, payload = block.partition(RECORD_END)
+
+    def field(pattern: bytes, text: bytes = head) -> str | None:
+        found = re.search(rb"(?i)(?:^|\r\n)" + pattern, text)
+        return found[1].decode() if found else None
+
+    page, source = field(rb"WARC-Record-ID: <urn:page:(-?\d+)>"), field(rb"WARC-Refers-To: <urn:page:(-?\d+)>")
+    kind = field(rb"WARC-Type: (\w+)") or ""
+    if kind == "revisit":
+        size, digest = int(field(rb"Content-Length: (\d+)", http) or 0), field(rb"WARC-Payload-Digest: sha1:(\w+)") or ""
+    else:
+        size, digest = len(payload) - 4, hashlib.sha1(memoryview(payload)[:-4]).hexdigest()
+    return int(page) if page else None, field(rb"WARC-Target-URI: ([^\r\n]*)") or "", kind, int(source) if source else None, size, digest
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["archive", "record_offset", "record_bytes", "page_id", "uri", "payload_bytes", "payload_digest"]
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string()]
+    names = ["archive", "record_offset", "record_bytes", "page_id", "uri", "record_type", "refers_to", "payload_bytes", "payload_digest"]
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data, at, rows = memoryview(content.as_buffer()), 0, []
@@ -180,39 +224,18 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
     return store(files.mapInArrow(_index, INDEX_SCHEMA), "warc-index")
 
 
-def mark_revisits(index: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Add ``record_type`` and ``refers_to``: the largest page of equal payloads is the response.
-
-    Payloads under ``min_bytes`` are all responses. If that page occurs several times, each of
-    its records is a response.
-    """
-    kept = (
-        index.where(F.col("payload_bytes") >= min_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("payload_digest", "response")
-    )
-    revisit = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
-    return (
-        index.join(kept, "payload_digest", "left")
-        .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-        .withColumn("refers_to", F.when(revisit, F.col("response")))
-        .drop("response")
-    )
-
-
 def archive_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Archive ``page_id, url, html``, make every record readable by itself, and return the index.
 
     One row for each page: ``page_id, payload_bytes, payload_digest, record_type, refers_to``, then
     ``archive, record_offset, record_bytes, uri``. Null html is an empty payload; an empty table
-    gives an empty index; repeated rows give repeated records; other columns are ignored.
+    gives an empty index; repeated rows give repeated records; other columns are ignored. Of equal
+    payloads, only the response's is stored; all columns are read back from the archives.
     """
     streams, members = new_path(spark, "warc-streams"), new_path(spark, "warc-members")
-    write_archives(pages, streams)
+    write_archives(find_revisits(pages), streams)
     normalise_archives(spark, streams, members)
-    return mark_revisits(index_archives(spark, members)).select(
+    return index_archives(spark, members).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "record_offset", "record_bytes", "uri"
     )
 

@@ -26,7 +26,11 @@ def test_archived_pages_come_back_whole(spark):
         with open(re.sub("^file:/*", "/", row.archive), "rb") as archive:
             archive.seek(row.record_offset)
             record = gzip.decompress(archive.read(row.record_bytes))
-        assert record.startswith(b"WARC/1.1\r\n") and record.endswith(payload + warc.RECORD_END)
+        assert record.startswith(b"WARC/1.1\r\nWARC-Type: " + row.record_type.encode() + b"\r\n")
+        if row.record_type == "response":
+            assert record.endswith(warc.RECORD_END + payload + warc.RECORD_END)
+        else:
+            assert b"\r\nWARC-Refers-To: <urn:page:8>\r\n" in record and len(record) < 1000
     assert warc.archive_pages(spark, pages.limit(0)).collect() == []
 
 

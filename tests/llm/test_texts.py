@@ -73,6 +73,12 @@ def test_repeated_passages_match_a_window_table(docs, monkeypatch, group):
         assert row.text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_texts_without_an_id_stay_whole(spark):
+    text = " ".join(prose(1, 40))
+    rows = repeated_passages.remove_repeated_passages(frame(spark, [(None, text), (3, text), (4, text), (None, text)])).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (0, 0), (3, 0), (4, 40)]
+
+
 def test_prefixes_grow_until_groups_fit():
     counts = np.zeros(64**3, np.int64)
     counts[:64] = 10
