@@ -197,6 +197,39 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _name_rows(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``: the document's id where it names one text only, else a large number derived from id and text."""
+    version = F.xxhash64("doc_id", "text")
+    shared = store(
+        docs.where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.min(version).alias("own"), F.max(version).alias("last"))
+        .where("own <> last")
+        .select(F.col("doc_id").alias("shared_id"), "own"),
+        "shared-ids",
+    )
+    derived = F.shiftrightunsigned(version, 2) + F.lit(1 << 62)
+    named = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+    row_id = F.when(F.col("doc_id").isNull() | (version != F.col("own")), derived).otherwise(F.col("doc_id"))
+    return named.select("row", "text", row_id.alias("row_id"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: that with the smallest id.
+
+    Rows without an id are documents of their own, which give way to those with one; so are
+    different texts under one id. Of rows that repeat both id and text, one stays. Texts without
+    words are linked with nothing. An empty table gives an empty result.
+    """
+    named = _name_rows(docs)
+    found = find_near_duplicates(named.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = store(found.where("kept").groupBy(F.col("doc_id").alias("row_id")).agg(F.count(F.lit(1)).alias("n")), "kept-documents")
+    # Only rows that occur several times are gathered by their id.
+    single = named.join(kept.where("n = 1"), "row_id", "left_semi").select("row.*")
+    repeated = named.join(kept.where("n > 1"), "row_id", "left_semi").groupBy("row_id").agg(F.first("row").alias("row"))
+    return single.unionByName(repeated.select("row.*"))
+
+
 def find_near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group the near duplicates among all documents under ``root``."""
     return find_near_duplicates(spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"))
