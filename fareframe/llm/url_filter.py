@@ -12,7 +12,9 @@ rules by mistake; a third one the rules that the second takes for mistakes; and
 so on until a level makes no mistake. Because the levels are built over all keys
 that the corpus has, the answers for this corpus are exact. The filters' size
 follows the length of the rule list and the logarithm of the corpus, so they
-travel inside the plan as constants.
+travel inside the plan as constants. A list too long for that is dealt into parts
+by hash; the URLs are judged by one part after another, and the longest rule of
+all parts decides.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ PAGE_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-#: Longest rule list whose filters are still sent with the plan.
-MAX_RULES = 1_000_000
+#: Rules whose filters are sent with one plan, about; longer lists are judged in several passes.
+RULES_PER_PASS = 1_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -102,8 +104,6 @@ def build_cascade(universe: DataFrame) -> list[Level]:
     """
     sizes = {r["listed"]: r["n"] for r in universe.groupBy("listed").agg(F.count(F.lit(1)).alias("n")).collect()}
     inside, outside = sizes.get(True, 0), sizes.get(False, 0)
-    if inside > MAX_RULES:
-        raise ValueError(f"{inside} listed keys; at most {MAX_RULES} fit into a plan")
     levels: list[Level] = []
     wanted, rest, n = True, universe, inside
     while n:
@@ -125,13 +125,11 @@ def in_cascade(key: Column, levels: list[Level]) -> Column:
     return answer
 
 
-def _shapes(rules: Mapping[str, str]) -> list[tuple[int, int]]:
-    """The numbers of host labels and of path characters that occur together in a rule."""
-    found = set()
-    for rule in rules:
-        host, slash, path = rule.partition("/")
-        found.add((host.count(".") + 1, len(slash + path)))
-    return sorted(found)
+def _shapes(listed: DataFrame) -> list[tuple[int, int]]:
+    """The numbers of host labels and of path characters that occur together in a rule; few, however many rules there are."""
+    host = F.substring_index("key", "/", 1)
+    shape = listed.select(F.size(F.split(host, r"\.")).alias("labels"), (F.length("key") - F.length(host)).alias("chars"))
+    return sorted((r["labels"], r["chars"]) for r in shape.distinct().collect())
 
 
 def _key(host: Column, path: Column, labels: int, chars: int) -> Column:
@@ -140,38 +138,50 @@ def _key(host: Column, path: Column, labels: int, chars: int) -> Column:
     return F.when(fits, F.concat(F.substring_index(host, ".", -labels), F.substring(path, 1, chars)))
 
 
-def judge_urls(spark: SparkSession, pages: DataFrame, rules: Mapping[str, str] = PAGE_RULES) -> DataFrame:
+def _listed(spark: SparkSession, rules: Mapping[str, str] | DataFrame) -> DataFrame:
+    """The rules as rows of ``key, verdict``."""
+    if isinstance(rules, DataFrame):
+        return rules.select(F.col("rule").alias("key"), "verdict").where("key IS NOT NULL AND verdict IN ('allow', 'block')")
+    given = F.from_json(F.lit(json.dumps(dict(rules))), "map<string,string>")
+    return spark.range(1).select(F.explode(given).alias("key", "verdict"))
+
+
+def judge_urls(spark: SparkSession, pages: DataFrame, rules: Mapping[str, str] | DataFrame = PAGE_RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``. ``rule`` is the
-    longest fitting rule (of equally long ones, that with the longer host), or
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``; long lists are tables of ``rule`` and
+    ``verdict``, of any length (rows with other verdicts or nulls are ignored; a rule listed as both
+    blocks). ``rule`` is the longest fitting rule (of equally long ones, that with the longer host), or
     null; then the verdict is ``allow``. A null URL, or one without ``://``, has
     an empty host and path and fits no rule. Repeated rows are judged alike; an
     empty table gives an empty result; other columns are ignored.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    host, path = F.col("host"), F.col("path")
-    keys = [_key(host, path, *shape) for shape in _shapes(rules)]
+    listed = _listed(spark, rules)
+    shapes = _shapes(listed)
+    keys = [_key(F.col("host"), F.col("path"), *shape) for shape in shapes]
     if not keys:
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
     seen = urls.select(F.explode(F.array_distinct(F.array(*keys))).alias("key")).where("key IS NOT NULL")
-    given = F.from_json(F.lit(json.dumps(dict(rules))), "map<string,string>")
-    listed = spark.range(1).select(F.explode(given).alias("key", "verdict"))
     universe = store(
         seen.select("key", F.lit(None).cast("string").alias("verdict")).unionByName(listed).groupBy("key").agg(F.max("verdict").alias("verdict")),
         "url-keys",
     )
-    fitting = []
-    for verdict in ("allow", "block"):
-        levels = build_cascade(universe.select("key", F.coalesce(F.col("verdict") == verdict, F.lit(False)).alias("listed")))
-        fitting += [
-            F.when(k.isNotNull() & in_cascade(k, levels), F.struct(F.length(k).alias("length"), F.lit(labels).alias("labels"), k.alias("rule"), F.lit(verdict).alias("verdict")))
-            for k, (labels, _) in zip(keys, _shapes(rules), strict=True)
-        ]
-    best = F.greatest(*fitting) if len(fitting) > 1 else fitting[0]
-    return urls.withColumn("best", best).select(
-        "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
-    )
+    passes = max(1, -(-universe.where("verdict IS NOT NULL").count() // RULES_PER_PASS))
+    judged = urls.withColumn("best", F.lit(None).cast("struct<length int, labels int, rule string, verdict string>"))
+    for at in range(passes):
+        part = F.pmod(F.xxhash64("key"), F.lit(passes)) == at
+        fitting = [F.col("best")]
+        for verdict in ("allow", "block"):
+            levels = build_cascade(universe.where(part).select("key", F.coalesce(F.col("verdict") == verdict, F.lit(False)).alias("listed")))
+            for key, (labels, _) in zip(keys, shapes, strict=True):
+                fits = key.isNotNull() & (F.pmod(F.xxhash64(key), F.lit(passes)) == at) & in_cascade(key, levels)
+                found = F.struct(F.length(key).alias("length"), F.lit(labels).alias("labels"), key.alias("rule"), F.lit(verdict).alias("verdict"))
+                fitting.append(F.when(fits, found))
+        judged = judged.withColumn("best", F.greatest(*fitting))
+        if at < passes - 1:  # so that no plan holds the filters of several parts
+            judged = store(judged, "url-verdicts")
+    return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
 
 
 def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fareframe.llm import url_filter, vector_search, warc
@@ -46,16 +47,19 @@ def judge(url, rules):
     return host, path, rule, rules.get(rule, "allow")
 
 
-def test_url_verdicts_match_a_scan_of_the_rules(spark):
+@pytest.mark.parametrize("per_pass", [url_filter.RULES_PER_PASS, 120])
+def test_url_verdicts_match_a_scan_of_the_rules(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(url_filter, "RULES_PER_PASS", per_pass)
     draw = random.Random(8)
     rules = url_filter.PAGE_RULES | {f"site{i}.org/a{i}/": "block" for i in range(300)}
     hosts = ["example.com", "WWW.Example.com", "a.b.net", "net", "notexample.com", "com", "", *(f"x.site{i}.org" for i in range(0, 600, 7))]
     urls = [f"http://{draw.choice(hosts)}{draw.choice(['', '/', '/en/x', '/es/', '/en', f'/a{draw.randrange(600)}/', '?q=/en/', '/fr/#://'])}" for _ in range(3000)]
     urls += [None, "", "no scheme/en/", "://", "http://É.com/", urls[0]]
     pages = spark.createDataFrame([(i, u, None, "") for i, u in enumerate(urls)], PAGES)
-    rows = url_filter.judge_urls(spark, pages, rules).collect()
+    table = spark.createDataFrame([*rules.items(), (None, "block"), ("com/", None)], "rule string, verdict string")
+    rows = url_filter.judge_urls(spark, pages, table if per_pass < len(rules) else rules).collect()
     assert [tuple(r)[1:] for r in sorted(rows)] == [judge(u, rules) for u in urls]
-    assert url_filter.judge_urls(spark, pages.limit(0), rules).collect() == []
+    assert url_filter.judge_urls(spark, pages.limit(0)).collect() == []
 
 
 def test_vector_search_matches_all_products(spark, monkeypatch):
