@@ -11,8 +11,9 @@ by chance: the variance that a text of its length has is added to the norm's.
 
 A source may hold any share of the corpus. Its texts are dealt at random into
 chunks of bounded size, the estimate is found in every chunk, and the tightest
-three quarters of all chunks are summed into the source's estimate. A source with
-few texts is judged by all texts of its language, and a rare language by all texts.
+three quarters of all chunks are summed into the source's estimate. The fewer texts
+a source has, the more the estimate from all texts of its language counts, and for a
+rare language that from all texts; one text more or less changes little.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-#: Texts from which one chunk's estimate is made, and fewest texts of a source or language with an estimate of its own.
-CHUNK_ROWS, MIN_NORM_ROWS = 4000, 200
+#: Texts from which one chunk's estimate is made, and from how many texts on a source's or language's own estimate counts alone.
+CHUNK_ROWS, FULL_NORM_ROWS = 4000, 200
 #: Names the estimate from the texts of all languages.
 ALL_TEXTS = "all"
 #: Part of a chunk that supports its estimate.
@@ -139,17 +140,20 @@ def _widening(size: int) -> float:
 
 
 def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and covariance of each source: the weighted mean of its estimate, its language's and that of all texts."""
     for batch in batches:
         out = []
-        for norm, sums in zip(batch["norm"], batch["sums"], strict=True):
-            value = np.array([s["value"] for s in sorted(sums, key=lambda s: s["at"])])
-            size = math.isqrt(len(value) - 1)
-            centre = value[1 : size + 1] / value[0]
-            spread = value[size + 1 :].reshape(size, size) / value[0] - np.outer(centre, centre)
-            spread = spread * _widening(size) + np.eye(size) * LEAST_SPREAD**2
+        for own, parts in zip(batch["own"], batch["parts"], strict=True):
+            size = math.isqrt(len(parts[0]["sums"]) - 1)
+            centre, spread, total = np.zeros(size), np.eye(size) * LEAST_SPREAD**2, sum(p["weight"] for p in parts)
+            for part in parts:
+                value, share = np.array([s["value"] for s in sorted(part["sums"], key=lambda s: s["at"])]), part["weight"] / total
+                middle = value[1 : size + 1] / value[0]
+                centre += share * middle
+                spread += share * _widening(size) * (value[size + 1 :].reshape(size, size) / value[0] - np.outer(middle, middle))
             variances, axes = np.linalg.eigh(spread)
-            out.append((norm, centre.tolist(), axes.T.ravel().tolist(), variances.tolist()))
-        yield pd.DataFrame(out, columns=["norm", "centre", "axes", "variances"])
+            out.append((own, centre.tolist(), axes.T.ravel().tolist(), variances.tolist()))
+        yield pd.DataFrame(out, columns=["own", "centre", "axes", "variances"])
 
 
 def _distance(size: int = 4) -> Column:
@@ -165,22 +169,23 @@ def _distance(size: int = 4) -> Column:
 
 
 def _norms_of_groups(described: DataFrame) -> DataFrame:
-    """For each language and source, the ``norm`` that judges it, and the ``supports``: norms that its texts help to estimate."""
+    """For each language and source (``own``), the ``norms`` that judge it with their ``weight``, and the ``supports``: norms that its texts help to estimate."""
     groups = described.groupBy("own", "wide").agg(F.count_if(~F.col("base_failed")).alias("n"))
     wides = groups.groupBy("wide").agg(F.sum("n").alias("n_wide"), F.min("n").alias("least"))
     whole = wides.agg(F.sum("n_wide").alias("n_all"), F.min("n_wide").alias("least_wide"))
-    large, common = F.col("n") >= MIN_NORM_ROWS, F.col("n_wide") >= MIN_NORM_ROWS
-    needed = (
-        (large, "own", "n"),
-        (common & (F.col("least") < MIN_NORM_ROWS), "wide", "n_wide"),
-        (F.col("least_wide") < MIN_NORM_ROWS, "all", "n_all"),
+    own, wide = (F.least(F.col(n) / FULL_NORM_ROWS, F.lit(1.0)) for n in ("n", "n_wide"))
+    levels = (  # name, texts, weight, whether any source needs it
+        ("own", "n", own, F.col("n") > 0),
+        ("wide", "n_wide", (1 - own) * wide, F.col("least") < FULL_NORM_ROWS),
+        ("all", "n_all", (1 - own) * (1 - wide), F.col("least_wide") < FULL_NORM_ROWS),
     )
-    supports = F.array(*(F.when(used, F.struct(F.col(name).alias("norm"), F.col(size).alias("n"))) for used, name, size in needed))
+    norms = F.array(*(F.when(weight > 0, F.struct(F.col(name).alias("norm"), weight.alias("weight"))) for name, _, weight, _ in levels))
+    supports = F.array(*(F.when(needed, F.struct(F.col(name).alias("norm"), F.col(size).alias("n"))) for name, size, _, needed in levels))
     return (
         groups.join(wides, "wide")
         .crossJoin(whole)
         .withColumn("all", F.lit(ALL_TEXTS))
-        .select("own", F.when(large, F.col("own")).when(common, F.col("wide")).otherwise(F.col("all")).alias("norm"), F.array_compact(supports).alias("supports"))
+        .select("own", F.array_compact(norms).alias("norms"), F.array_compact(supports).alias("supports"))
     )
 
 
@@ -189,8 +194,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts under ten words and those with over a fifth of their words in
     repeated runs of five words. ``distance`` is the squared Mahalanobis distance from texts of
-    the same language and source; from all of the language where the source has few, and from all
-    texts where the language has few. It is null only where every text fails the base rules. Null
+    the same language and source; with few of them, all texts of the language count as well, and
+    with few of those, all texts. It is null only where every text fails the base rules. Null
     texts are empty; a null language or source is a value of its own. An empty table gives an
     empty result; other columns are ignored.
     """
@@ -207,10 +212,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     # Dealt by chunk, too: after the join, all texts of a source could still lie in one partition.
     sums = chunks.drop("n").repartition("norm", "chunk").groupBy("norm", "chunk").applyInPandas(_chunk_sums, "norm string, at int, value double")
     pooled = sums.groupBy("norm", "at").agg(F.sum("value").alias("value")).groupBy("norm").agg(F.collect_list(F.struct("at", "value")).alias("sums"))
-    norms = store(pooled.mapInPandas(_estimates, "norm string, centre array<double>, axes array<double>, variances array<double>"), "text-norms")
+    # At most three for each source: its own, its language's and that of all texts.
+    parts = groups.select("own", F.inline("norms")).join(pooled, "norm").groupBy("own").agg(F.collect_list(F.struct("weight", "sums")).alias("parts"))
+    norms = store(parts.mapInPandas(_estimates, "own string, centre array<double>, axes array<double>, variances array<double>"), "text-norms")
     return (
-        described.join(groups.select("own", "norm"), "own")
-        .join(norms, "norm", "left")
+        described.join(norms, "own", "left")
         .withColumn("distance", _distance())
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")

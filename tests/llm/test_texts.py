@@ -114,6 +114,17 @@ def test_small_sources_and_rare_languages_are_judged_too(spark, n_english, n_rar
     assert all(r.distance is not None and r.kept == (r.doc_id < 5000) for r in found)
 
 
+def test_one_more_text_hardly_moves_a_norm(spark):
+    def distances(n):
+        rows = [(i, " ".join(prose(i, 60)), "en", "hot") for i in range(400)]
+        rows += [(1000 + i, " ".join(w + "%" * (k % 12 == 0) for k, w in enumerate(prose(i, 60))), "en", "symbols") for i in range(n)]
+        found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+        return {r.doc_id: r.distance for r in found}
+
+    before, after = distances(quality_rules.FULL_NORM_ROWS - 1), distances(quality_rules.FULL_NORM_ROWS)
+    assert max(abs(after[i] - d) for i, d in before.items()) < 2
+
+
 def test_short_texts_full_of_symbols_are_rejected(spark):
     clean = [(i, " ".join(prose(i, 16 if i % 10 == 0 else 60))) for i in range(600)]
     odd = [(900 + i, " ".join(w + "%" * (k % 4 != 0) for k, w in enumerate(prose(i, 16)))) for i in range(20)]
