@@ -259,6 +259,23 @@ def test_a_tiny_source_does_not_shrink_the_corpus(spark):
     assert (found.sampled == (found.copies > 0)).all()
 
 
+@pytest.mark.parametrize("max_copies", [1, 3, 50])
+def test_others_make_up_for_scarce_documents(spark, max_copies):
+    # In source "b", French is scarce; its language has enough elsewhere, but source "c" has nothing else.
+    counts = {("a", "en"): 700, ("a", "fr"): 250, ("b", "en"): 200, ("b", "fr"): 2, ("c", "en"): 3}
+    rows = [(s, g, "t", 10) for (s, g), n in counts.items() for _ in range(n)]
+    light = spark.createDataFrame(rows, "source string, lang string, topic string, n_tokens long")
+    wanted = {"source": {"a": 0.6, "b": 0.3, "c": 0.1}, "lang": {"en": 0.6, "fr": 0.4}, "topic": {"t": 1.0}}
+    targets = {m: spark.createDataFrame(list(w.items()), f"{m} string, target double") for m, w in wanted.items()}
+    rated = source_mixing.keep_probabilities(light, targets=targets, budget_share=0.5, max_copies=max_copies)
+    found = {(r.margin, r.value): (r.target, r.reached) for r in source_mixing.compare_shares(rated, targets=targets).collect()}
+    assert rated.agg(F.max("rate")).first()[0] <= max_copies
+    assert {k: t for k, (t, _) in found.items()} == {(m, v): t for m, w in wanted.items() for v, t in w.items()}
+    most = min(0.1, 3 * max_copies / (0.5 * len(rows)))
+    assert abs(found["source", "c"][1] - most) < 0.002
+    assert all(abs(reached - target) < 0.001 + 1.5 * (0.1 - most) for target, reached in found.values())
+
+
 def test_empty_tables(none):
     vocabulary = bpe_tokens.read_vocabulary()
     labels = none.selectExpr("doc_id", "1 AS quality")
