@@ -3,9 +3,10 @@
 A tokenizer splits a text into words and merges each word's bytes by itself, so
 equal words always get the same ids. Texts are therefore taken apart in blocks:
 a block keeps its distinct words once, and its texts as numbers of these words.
-Equal words of all blocks meet in one group, each distinct one is encoded once,
-and its ids go back to the places that it came from. Decoding looks every id up in the
-vocabulary's table of byte pieces.
+Equal words of a section, some thirty blocks, meet in one group; each distinct one is
+encoded once, and its ids go back to the places that it came from. The number of sections
+follows the corpus, so that even the most common word meets a bounded number of blocks.
+Decoding looks every id up in the vocabulary's table of byte pieces.
 
 The vocabulary has a fixed size and travels with the tasks; the words of the
 corpus are only ever shuffled. A block is named by a hash of its content, so a
@@ -27,14 +28,17 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text in a block, if no single text is longer.
 BLOCK_CHARS = 8_000_000
-#: Groups that the distinct words of the corpus are dealt to; a task encodes one at a time.
-WORD_GROUPS = 256
+#: Bytes of text whose words are encoded together, about.
+SECTION_BYTES = 256_000_000
+#: Groups that the distinct words of a section are dealt to; a task encodes one at a time.
+WORD_GROUPS = 64
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -123,8 +127,8 @@ def _unpack(value: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(value).read_next_batch()
 
 
-def _words(specials: list[str]):
-    """Each block's distinct words, dealt by hash to groups that all blocks share."""
+def _words(specials: list[str], n_sections: int):
+    """Each block's distinct words, dealt by hash to groups that all blocks of a section share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = word_splitter(specials)
@@ -134,7 +138,8 @@ def _words(specials: list[str]):
             order = np.argsort(group, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
                 packed = _pack(word=words.take(pa.array(part)), number=pa.array(part.astype(np.uint32)))
-                yield pa.record_batch([pa.array([int(group[part[0]])], pa.int32()), pa.array([block], pa.int64()), pa.array([packed], pa.binary())], ["part", "block", "words"])
+                columns = [pa.array([block % n_sections], pa.int64()), pa.array([int(group[part[0]])], pa.int32()), pa.array([block], pa.int64()), pa.array([packed], pa.binary())]
+                yield pa.record_batch(columns, ["section", "part", "block", "words"])
 
     return run
 
@@ -171,7 +176,7 @@ def _gather(flat: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 def _encode(vocabulary: str):
-    """One group of words: each distinct one is encoded once, and its ids go to all its blocks."""
+    """One group of a section's words: each distinct one is encoded once, and its ids go to all its blocks."""
 
     def run(rows: pa.Table) -> pa.Table:
         packs = [_unpack(w) for w in rows.column("words").to_pylist()]
@@ -226,8 +231,9 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     an empty one; other columns are ignored.
     """
     specials, rows = special_tokens(vocabulary), docs.select("doc_id", "text")
-    words = rows.mapInArrow(_words(specials), "part int, block long, words binary")
-    ids = words.groupBy("part").applyInArrow(_encode(vocabulary), "block long, ids array<binary>")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    words = rows.mapInArrow(_words(specials, 1 + size // SECTION_BYTES), "section long, part int, block long, words binary")
+    ids = words.groupBy("section", "part").applyInArrow(_encode(vocabulary), "block long, ids array<binary>")
     texts = rows.mapInArrow(_texts(specials), "block long, n_distinct int, ids array<long>, sizes array<long>, places binary")
     return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_join_back, "doc_id long, ids binary")
 
