@@ -179,9 +179,11 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     n_cells = (weights.agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES)).first()[0] or 1) * 4
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    # Stored, its size is known: while it is small, it goes to the texts, and they aren't shuffled.
+    wanted = store(members.join(weights.drop("weight"), "candidate").drop("n_shingles"), "wanted-texts")
     cells = (
-        members.join(weights.drop("weight"), "candidate")
-        .join(docs.select("doc_id", "text"), "doc_id")
+        docs.select("doc_id", "text")
+        .join(wanted, "doc_id")
         .select("doc_id", "candidate", "blocks", "signature", "text")
         .mapInArrow(_shingle_sets, "doc_id long, candidate long, blocks long, signature binary, shingles binary")
         .select("*", other)
