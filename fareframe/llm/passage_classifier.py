@@ -1,7 +1,8 @@
 """A quality classifier that weighs the passages of a text by attention.
 
 Labels mark whole documents, but often only some passages make a document bad.
-Every passage of a hundred words is encoded by its statistics. A gated attention
+Every passage of a hundred words is encoded by its words, each with learned weights
+that words of one hash share, and by statistics of its characters. A gated attention
 layer learns, from the document labels alone, how much each passage counts; the
 weighted mean of the encoded passages is then scored.
 
@@ -20,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareframe.llm.words import split_words
+from fareframe.llm.words import hash_words, split_words
 
 PASSAGE_WORDS = 100
+#: Hashes that words are told apart by.
+WORD_HASHES = 256
 #: Labelled documents that the classifier is fitted on, at most.
 MAX_TRAINING_DOCUMENTS = 3000
 HIDDEN, STEPS, LEARNING_RATE, DECAY = 12, 200, 0.05, 1e-4
@@ -36,7 +39,10 @@ _KIND[128:] = 4
 
 
 def encode_passages(text: str | None) -> np.ndarray:
-    """One row of statistics for each passage; a text without words is one passage of its own kind."""
+    """One row for each passage: ten statistics, then the share of words with each hash, as a root.
+
+    A text without words is one passage of its own kind. Words count without regard to A-Z's case.
+    """
     words, rows = split_words(text), []
     for at in range(0, len(words), PASSAGE_WORDS):
         part = words[at : at + PASSAGE_WORDS]
@@ -44,7 +50,12 @@ def encode_passages(text: str | None) -> np.ndarray:
         shares = np.sqrt(np.bincount(_KIND[np.frombuffer(joined, np.uint8)], minlength=6)[:5] / len(joined))
         same = sum(a == b for a, b in zip(part, part[1:], strict=False)) / len(part)
         rows.append([*shares, np.log(len(joined) / len(part)), len(set(part)) / len(part), same, np.log(len(part)), 0.0])
-    return np.array(rows or [[0.0] * 9 + [1.0]])
+    if not words:
+        return np.array([[0.0] * 9 + [1.0] + [0.0] * WORD_HASHES], np.float32)
+    hashes = (hash_words([w.lower() for w in words]) % np.uint64(WORD_HASHES)).astype(np.int64)
+    passage = np.arange(len(words)) // PASSAGE_WORDS
+    counts = np.bincount(passage * WORD_HASHES + hashes, minlength=len(rows) * WORD_HASHES).reshape(len(rows), -1)
+    return np.hstack([rows, np.sqrt(counts / np.bincount(passage)[:, None])]).astype(np.float32)
 
 
 @dataclass
@@ -55,14 +66,17 @@ class Classifier:
     scale: np.ndarray
     weights: list[np.ndarray]
 
-    def forward(self, passages: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
-        """Scores of the documents whose passages begin at the rows ``first``, with all that leads to them."""
+    def level(self, passages: np.ndarray) -> np.ndarray:
+        """Encoded passages with every column brought to the same range."""
+        return np.clip((passages - self.centre) / self.scale, -6, 6)
+
+    def forward(self, x: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
+        """Scores of the documents whose levelled passages begin at the rows ``first``, with all that leads to them."""
         encode, shift, attend, gate, rate, out, bias = self.weights
-        x = np.clip((passages - self.centre) / self.scale, -6, 6)
         hidden = np.tanh(x @ encode + shift)
         towards, open_ = np.tanh(hidden @ attend), 1 / (1 + np.exp(-hidden @ gate))
         raw = (towards * open_) @ rate
-        doc = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(passages))))
+        doc = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(x))))
         powers = np.exp(raw - np.maximum.reduceat(raw, first)[doc])
         share = powers / np.add.reduceat(powers, first)[doc]
         mean = np.add.reduceat(hidden * share[:, None], first)
@@ -98,10 +112,11 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Classifier
         return Classifier(np.zeros(size), np.ones(size), [np.zeros(s) for s in shapes])
     passages = np.concatenate(bags)
     first = np.cumsum([0, *(len(b) for b in bags[:-1])])
-    model = Classifier(passages.mean(axis=0), passages.std(axis=0) + 0.02, [random.normal(0, 0.3, s) for s in shapes])
-    speed, spread = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
+    model = Classifier(passages.mean(axis=0), passages.std(axis=0) + np.float32(0.02), [random.normal(0, 0.3, s).astype(np.float32) for s in shapes])
+    x = model.level(passages)
+    speed, spread = [np.zeros(s, np.float32) for s in shapes], [np.zeros(s, np.float32) for s in shapes]
     for step in range(1, STEPS + 1):
-        for i, slope in enumerate(model.gradients(model.forward(passages, first), labels)):
+        for i, slope in enumerate(model.gradients(model.forward(x, first), labels)):
             slope = slope + DECAY * model.weights[i]
             speed[i] = 0.9 * speed[i] + 0.1 * slope
             spread[i] = 0.99 * spread[i] + 0.01 * slope**2
@@ -130,8 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = rows.mapInArrow(_encode, "doc_id long, quality int, passages binary").collect()
     found.sort(key=lambda r: (r["doc_id"], r["quality"], bytes(r["passages"])))
-    bags = [np.frombuffer(r["passages"]).reshape(-1, encode_passages("").shape[1]) for r in found]
-    return fit(bags, np.array([r["quality"] for r in found], float))
+    bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, encode_passages("").shape[1]) for r in found]
+    return fit(bags, np.array([r["quality"] for r in found], np.float32))
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -147,7 +162,7 @@ def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:
                 texts = batch.column("row").field("text")
                 bags = [encode_passages(t.as_py()) for t in texts]
                 first = np.cumsum([0, *(len(b) for b in bags[:-1])])
-                yield batch.append_column("score", pa.array(model.forward(np.concatenate(bags), first)["score"]))
+                yield batch.append_column("score", pa.array(model.forward(model.level(np.concatenate(bags)), first)["score"].astype(float)))
 
     rows = docs.drop("score").select(F.struct("*").alias("row"))
     schema = T.StructType([*rows.schema.fields, T.StructField("score", T.DoubleType())])

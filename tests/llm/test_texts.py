@@ -58,6 +58,13 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 100 for i in range(100, 161)} | {3: 3, 4: 3, 900: 3}
 
 
+def test_components_around_vertices_with_many_neighbours(spark):
+    hub = [(5000, i) for i in range(1, 9000) if i != 5000]
+    pairs = [(i, i + 1) for i in range(10_000, 14_000, 2)] + [(8999, 20_000), (20_000, 20_001)]
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(hub + pairs, "a long, b long")).collect()}
+    assert found == {i: 1 for i in [*range(1, 9000), 20_000, 20_001]} | {i: i - i % 2 for i in range(10_000, 14_000)}
+
+
 @pytest.mark.parametrize("group", [200, 2_000_000])
 def test_repeated_passages_match_a_window_table(docs, monkeypatch, group):
     monkeypatch.setattr(repeated_passages.group_prefixes, "__defaults__", (group,))
@@ -132,7 +139,9 @@ def test_short_texts_full_of_symbols_are_rejected(spark):
     assert all(kept[i] == (i < 900) for i in kept)
 
 
-def test_tokens_match_the_library(docs):
+@pytest.mark.parametrize("section_bytes", [bpe_tokens.SECTION_BYTES, 2_000])
+def test_tokens_match_the_library(docs, monkeypatch, section_bytes):
+    monkeypatch.setattr(bpe_tokens, "SECTION_BYTES", section_bytes)
     vocabulary = bpe_tokens.read_vocabulary()
     library = Tokenizer.from_str(vocabulary)
     texts = dict(documents())
@@ -236,6 +245,42 @@ def test_classifier_finds_bad_passages_in_unseen_documents(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_classifier_tells_words_apart(spark):
+    def text(i):
+        words = prose(i, 350)
+        if i % 2:  # one passage of a bad document has other words of the same kind
+            words[100:200] = [("casino", "jackpot", "roulette")[k % 3] if k % 2 else w for k, w in enumerate(words[100:200])]
+        else:
+            words[100:200] = [("garden", "harvest", "orchards")[k % 3] if k % 2 else w for k, w in enumerate(words[100:200])]
+        return " ".join(words)
+
+    docs = frame(spark, [(i, text(i)) for i in range(600)])
+    model = passage_classifier.train(docs, docs.selectExpr("doc_id", "CAST(1 - doc_id % 2 AS INT) AS quality"))
+    unseen = passage_classifier.score_documents(docs.where(passage_classifier.held_out(docs.doc_id)), model).collect()
+    assert len(unseen) > 100
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in unseen]) > 0.97
+
+
+def test_classifier_gradients_match_small_steps():
+    draw = np.random.default_rng(1)
+    shapes = [(4, 3), (3,), (3, 3), (3, 3), (3,), (3,), (1,)]
+    model = passage_classifier.Classifier(np.zeros(4), np.ones(4), [draw.normal(0, 0.5, s) for s in shapes])
+    x, first, labels = draw.normal(size=(7, 4)), np.array([0, 3, 4]), np.array([1.0, 0.0, 1.0])
+
+    def loss():
+        score = model.forward(x, first)["score"]
+        return -np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score))
+
+    for weights, slope in zip(model.weights, model.gradients(model.forward(x, first), labels), strict=True):
+        for at in np.ndindex(weights.shape):
+            weights[at] += 1e-5
+            above = loss()
+            weights[at] -= 2e-5
+            below = loss()
+            weights[at] += 1e-5
+            assert np.isclose((above - below) / 2e-5, slope[at], atol=1e-6)
+
+
 def test_mixing_meets_every_margin(spark):
     rows = [(i, f"s{min(i % 7, 3)}", None if i % 5 == 0 else f"l{i % 2}", f"t{i % 3}", 1 + i % 50) for i in range(3000)] + [(9999, "s0", "l0", "t0", 0)]
     light = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n_tokens long")
