@@ -23,7 +23,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
@@ -68,6 +67,7 @@ def word_splitter(specials: list[str]) -> Callable[[str], list[str]]:
     return split
 
 
+@functools.lru_cache(maxsize=1)
 def byte_pieces(vocabulary: str) -> list[bytes]:
     """The bytes of every id: the vocabulary writes each byte as a printable character."""
     content = json.loads(vocabulary)
@@ -223,19 +223,25 @@ def _join_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.array(out, pa.binary())})
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, finish: Callable[[pa.Table], pa.Table] | None = None, schema: str = "doc_id long, ids binary") -> DataFrame:
     """``doc_id`` and ``ids``, packed as 32-bit numbers, for every row of ``doc_id, text``.
 
     The ids are those that the tokenizers library gives for the whole text without adding special
     tokens. Null and empty texts have no ids. Repeated rows give repeated results, an empty table
-    an empty one; other columns are ignored.
+    an empty one; other columns are ignored. ``finish`` turns the rows of each block into those of
+    ``schema`` where they are made, which saves a second Python process for every task.
     """
     specials, rows = special_tokens(vocabulary), docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     words = rows.mapInArrow(_words(specials, 1 + size // SECTION_BYTES), "section long, part int, block long, words binary")
     ids = words.groupBy("section", "part").applyInArrow(_encode(vocabulary), "block long, ids array<binary>")
     texts = rows.mapInArrow(_texts(specials), "block long, n_distinct int, ids array<long>, sizes array<long>, places binary")
-    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_join_back, "doc_id long, ids binary")
+
+    def join_back(texts: pa.Table, words: pa.Table) -> pa.Table:
+        joined = _join_back(texts, words)
+        return finish(joined) if finish else joined
+
+    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(join_back, schema)
 
 
 def decode_ids(ids: bytes, pieces: list[bytes]) -> str:
@@ -256,27 +262,27 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids binary, text string")
 
 
-def _digests(vocabulary: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = byte_pieces(vocabulary)
-        names = list(map(str, range(len(pieces))))
-        for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["doc_id"], batch["ids"], strict=True):
-                listed = ",".join(map(names.__getitem__, np.frombuffer(ids, np.uint32).tolist()))
-                text = decode_ids(ids, pieces)
-                rows.append((doc, len(ids) // 4, hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-    return run
+
+def _digest(rows: pa.Table, vocabulary: str) -> pa.Table:
+    pieces = byte_pieces(vocabulary)
+    names, sizes, listed, decoded = list(map(str, range(len(pieces)))), [], [], []
+    for value in rows.column("ids"):
+        ids = value.as_py()
+        sizes.append(len(ids) // 4)
+        listed.append(hashlib.sha256(",".join(map(names.__getitem__, np.frombuffer(ids, np.uint32).tolist())).encode()).hexdigest())
+        decoded.append(hashlib.sha256(decode_ids(ids, pieces).encode()).hexdigest())
+    columns = [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())]
+    return pa.table(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
-def digest_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, n_tokens`` and digests of the ids and of the text that they decode to."""
-    return encoded.mapInPandas(_digests(vocabulary), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def digest_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, n_tokens`` and digests of each text's ids and of the text that they decode to."""
+    return encode_texts(docs, vocabulary, lambda rows: _digest(rows, vocabulary), DIGESTS)
 
 
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document under ``root``."""
     vocabulary = read_vocabulary()
-    return digest_tokens(encode_texts(spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"), vocabulary), vocabulary)
+    return digest_tokens(spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"), vocabulary)

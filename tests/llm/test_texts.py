@@ -338,5 +338,5 @@ def test_empty_tables(none):
 
 def test_digests_cover_the_whole_text(docs):
     vocabulary = bpe_tokens.read_vocabulary()
-    for row in bpe_tokens.digest_tokens(bpe_tokens.encode_texts(docs, vocabulary), vocabulary).collect():
+    for row in bpe_tokens.digest_tokens(docs, vocabulary).collect():
         assert row.decoded_sha256 == hashlib.sha256((dict(documents())[row.doc_id] or "").encode()).hexdigest()
