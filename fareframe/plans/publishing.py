@@ -65,6 +65,6 @@ def merge_batch_into_fact(spark: SparkSession, root: str) -> DataFrame:
     current = [f for f in files if f not in legacy]
     location = work_root(spark, "merged_fact")
     month = F.date_format("pickup_datetime", "yyyy-MM")
-    publish_parts(fact_from_files(spark, legacy, zones), MERGED_TABLE, location, month)
+    publish_parts(fact_from_files(spark, legacy, zones), MERGED_TABLE, location, month, "trip_id")
     batch = store_rows(fact_from_files(spark, current, zones), "merge-batch")
     return merge_into_parts(spark, MERGED_TABLE, batch, "trip_id", location, month).select(*FACT_COLUMNS)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fareframe.operators import merge
 from fareframe.operators.merge import merge_into_parts, part_paths, publish_parts, upsert_by_key
 from fareframe.sources.storage import publish_partitions, publish_table
 
@@ -43,6 +44,30 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, scratch_dir):
     assert once == twice == sorted(merged, key=str)
 
 
+def shuffled_bytes(node) -> int:
+    """Bytes that a plan which has run sent through its shuffles."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+@pytest.mark.parametrize("most_broadcast", [merge._MOST_BROADCAST, 0])
+def test_a_merge_shuffles_whole_only_rows_that_share_a_key(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(merge, "_MOST_BROADCAST", most_broadcast)
+    wide = F.repeat(F.lit("x"), 1000).alias("v")
+    start = spark.range(0, 2000).select("id", wide)
+    batch = spark.range(1990, 4000).select("id", F.concat(wide, F.lit("new")).alias("v"))
+    merged = upsert_by_key(start.union(start.limit(5)), batch.union(batch.where("id = 3000")), "id")
+    rows = merged.collect()
+    assert sorted(r.id for r in rows) == list(range(4000))
+    assert all(r.v.endswith("new") == (r.id >= 1990) for r in rows)
+    if most_broadcast:
+        assert shuffled_bytes(merged._jdf.queryExecution().executedPlan()) < 200_000  # of 4 MB
+
+
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, scratch_dir):
     def rows(*values):
         return spark.createDataFrame(values, "k string, v int")
