@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 from collections import defaultdict
@@ -24,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,8 @@ BLOCK_CHARS = 8_000_000
 SECTION_BYTES = 256_000_000
 #: Groups that the distinct words of a section are dealt to; a task encodes one at a time.
 WORD_GROUPS = 64
+#: Bytes of ids that are decoded at a time, if no single text has more.
+DECODED_BYTES = 1_000_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -101,6 +105,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list
             name.update(text)
     if ids:
         yield name.intdigest() >> 1, ids, texts
+    # The process stays for later tasks; memory that Arrow keeps for itself goes back to the system.
+    del ids, texts
+    pa.default_memory_pool().release_unused()
 
 
 def _number_words(texts: list[str], split: Callable[[str], list[str]]) -> tuple[dict[str, int], list[np.ndarray]]:
@@ -133,7 +140,8 @@ def _words(specials: list[str], n_sections: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = word_splitter(specials)
         for block, _, texts in _blocks(batches):
-            words = pa.array(_number_words(texts, split)[0], pa.string())
+            # In order of appearance, which is how the texts number them.
+            words = pa.array(dict.fromkeys(w for text in texts for w in split(text)), pa.string())
             group = np.fromiter((xxhash.xxh3_64_intdigest(w) % WORD_GROUPS for w in words.to_pylist()), np.int32, len(words))
             order = np.argsort(group, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
@@ -249,17 +257,29 @@ def decode_ids(ids: bytes, pieces: list[bytes]) -> str:
     return b"".join(map(pieces.__getitem__, np.frombuffer(ids, np.uint32).tolist())).decode("utf-8", "replace")
 
 
-def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` and the ``text`` that the ids decode to."""
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in turn, a bounded number of bytes at a time: decoded texts take several times the memory."""
+    if len(batch):
+        ends = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy(zero_copy_only=False).astype(np.int64))
+        bounds = [0, *(np.flatnonzero(np.diff(ends // DECODED_BYTES)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in itertools.pairwise(bounds))
 
+
+def _decode(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = byte_pieces(vocabulary)
         for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            sizes, texts = [len(i) // 4 for i in ids], [decode_ids(i, pieces) for i in ids]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids", "text"])
+            for part in _slices(batch):
+                ids = part.column("ids").to_pylist()
+                sizes, texts = [len(i) // 4 for i in ids], [decode_ids(i, pieces) for i in ids]
+                yield pa.record_batch([part.column("doc_id"), pa.array(sizes, pa.int64()), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids", "text"])
+
+    return run
+
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids binary, text string")
+def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, n_tokens, ids`` and the ``text`` that the ids decode to."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decode(vocabulary), "doc_id long, n_tokens long, ids binary, text string")
 
 
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

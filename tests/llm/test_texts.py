@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,6 +140,17 @@ def test_short_texts_full_of_symbols_are_rejected(spark):
     assert all(kept[i] == (i < 900) for i in kept)
 
 
+def test_long_batches_are_decoded_in_parts(monkeypatch):
+    monkeypatch.setattr(bpe_tokens, "DECODED_BYTES", 4_000)
+    vocabulary = bpe_tokens.read_vocabulary()
+    texts = ["", *(" ".join(prose(i, 100)) for i in range(50)), " ".join(prose(99, 3000)), "", "end"]
+    library = Tokenizer.from_str(vocabulary)
+    ids = [np.array(library.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
+    parts = list(bpe_tokens._decode(vocabulary)([pa.record_batch({"doc_id": pa.array(range(len(ids))), "ids": pa.array(ids, pa.binary())})]))
+    assert [t for p in parts for t in p.column("text").to_pylist()] == texts
+    assert all(sum(map(len, p.column("ids").to_pylist()[1:])) <= 4_000 for p in parts)
+
+
 @pytest.mark.parametrize("section_bytes", [bpe_tokens.SECTION_BYTES, 2_000])
 def test_tokens_match_the_library(docs, monkeypatch, section_bytes):
     monkeypatch.setattr(bpe_tokens, "SECTION_BYTES", section_bytes)
