@@ -7,44 +7,31 @@ from pyspark.sql import functions as F
 
 from fareframe.llm.stored import store
 
-#: A vertex is a hub if it has more than one of so many parts of all edges.
-EDGE_PARTS = 1000
-
 
 def _state(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
     return row["n"], row["h"]
 
 
-def _attach_least(edges: DataFrame, least: DataFrame, most: int) -> DataFrame:
-    """Join ``least (a, m, n)`` to every edge by ``a``, without gathering the edges of a vertex with over ``most``.
-
-    The vertices with so many edges are few, as ``most`` is a fixed share of all edges; they go to the
-    edges, wherever these are.
-    """
-    hubs = F.broadcast(least.where(F.col("n") > most).drop("n"))
-    others = edges.join(F.broadcast(hubs.select("a")), "a", "left_anti").join(least.where(F.col("n") <= most).drop("n"), "a")
-    return edges.join(hubs, "a").unionByName(others)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every vertex of ``edges (a, b)``: the smallest id that it reaches.
 
     Neighbours are relinked in turns to the smallest neighbour of a vertex until only stars
     are left, which takes a number of turns logarithmic in the longest path. Only minima are
-    gathered for a vertex, never its neighbours, so a vertex may have any number of them: at most
-    ``2 * EDGE_PARTS`` vertices have more than their share of the edges, and these are broadcast.
+    gathered for a vertex, never its neighbours, so a vertex may have any number of them. The minima
+    are stored before they are joined to the edges: so each plan has a single join, whose
+    two sides are plain tables, and Spark can split the edges of a vertex with very many.
     """
     pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
     now = store(edges.where("a <> b").select(*pair).distinct(), "edges")
     state = _state(now)
     while True:
-        both = now.select("a", "b").unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        most = state[0] // EDGE_PARTS
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"), F.count(F.lit(1)).alias("n"))
-        larger = _attach_least(both.where("b > a"), least, most).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
-        smaller = _attach_least(larger, lowest, most).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b")
+        # Every edge leads from its larger end a to its smaller end b.
+        ends = now.select("a", "b").unionByName(now.select(F.col("b").alias("a"), F.col("b")))
+        least = store(ends.groupBy("a").agg(F.min("b").alias("m")), "minima")
+        larger = store(now.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("m").alias("b")).distinct(), "edges")
+        lowest = store(larger.groupBy("a").agg(F.min("b").alias("m")), "minima")
+        smaller = larger.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b")
         now = store(smaller.distinct(), "edges")
         before, state = state, _state(now)
         if state == before:

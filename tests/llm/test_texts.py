@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareframe.llm import bpe_tokens, near_duplicates, passage_classifier, personal_data, quality_rules, repeated_passages, source_mixing
+from fareframe.llm import bpe_tokens, components, near_duplicates, passage_classifier, personal_data, quality_rules, repeated_passages, source_mixing
 from fareframe.llm.components import connected_components
+from fareframe.llm.stored import store
 from tests.llm.rows import documents, frame, prose
 
 
@@ -66,6 +67,21 @@ def test_components_around_vertices_with_many_neighbours(spark):
     assert found == {i: 1 for i in [*range(1, 9000), 20_000, 20_001]} | {i: i - i % 2 for i in range(10_000, 14_000)}
 
 
+def test_component_plans_hold_one_join_each(spark, monkeypatch, capsys):
+    joins = []
+
+    def store_counted(df, name):
+        capsys.readouterr()
+        df.explain()
+        joins.append(len(re.findall(r"Join ", capsys.readouterr().out)))
+        return store(df, name)
+
+    monkeypatch.setattr(components, "store", store_counted)
+    edges = [(i, i + 1) for i in range(40)]
+    assert {r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()} == {0}
+    assert max(joins) == 1
+
+
 @pytest.mark.parametrize("group", [200, 2_000_000])
 def test_repeated_passages_match_a_window_table(docs, monkeypatch, group):
     monkeypatch.setattr(repeated_passages.group_prefixes, "__defaults__", (group,))
