@@ -53,9 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` (packed 32-bit numbers) and the ``text`` that they decode to."""
     vocabulary = bpe_tokens.read_vocabulary()
-    # Stored in between, so that no task runs the encoding and the decoding Python process at once.
-    encoded = store(bpe_tokens.encode_texts(docs, vocabulary), "token-ids")
-    return bpe_tokens.decode_texts(encoded, vocabulary)
+    # Decoded in the process that makes the ids: they need not be stored in between, and a task has one Python process.
+    return bpe_tokens.encode_texts(docs, vocabulary, lambda rows: bpe_tokens.decode_rows(rows, vocabulary), bpe_tokens.DECODED)
 
 
 STAGES = [

@@ -277,9 +277,18 @@ def _decode(vocabulary: str):
     return run
 
 
+DECODED = "doc_id long, n_tokens long, ids binary, text string"
+
+
 def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` and the ``text`` that the ids decode to."""
-    return encoded.select("doc_id", "ids").mapInArrow(_decode(vocabulary), "doc_id long, n_tokens long, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(_decode(vocabulary), DECODED)
+
+
+def decode_rows(rows: pa.Table, vocabulary: str) -> pa.Table:
+    """What ``decode_texts`` gives, for one block's rows: with it, ``encode_texts`` decodes ids where it makes them."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("text", pa.string())])
+    return pa.Table.from_batches(_decode(vocabulary)(rows.to_batches()), schema)
 
 
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

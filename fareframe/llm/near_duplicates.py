@@ -223,10 +223,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     named = _name_rows(docs)
     found = find_near_duplicates(named.select(F.col("row_id").alias("doc_id"), "text"))
-    kept = store(found.where("kept").groupBy(F.col("doc_id").alias("row_id")).agg(F.count(F.lit(1)).alias("n")), "kept-documents")
-    # Only rows that occur several times are gathered by their id.
-    single = named.join(kept.where("n = 1"), "row_id", "left_semi").select("row.*")
-    repeated = named.join(kept.where("n > 1"), "row_id", "left_semi").groupBy("row_id").agg(F.first("row").alias("row"))
+    # Most documents stay as they are, so only the others are listed: while Spark can broadcast that list, no text is shuffled.
+    others = store(
+        found.groupBy(F.col("doc_id").alias("row_id")).agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1 OR NOT kept").drop("n"),
+        "dropped-or-repeated",
+    )
+    single = named.join(others, "row_id", "left_anti").select("row.*")
+    repeated = named.join(others.where("kept"), "row_id", "left_semi").groupBy("row_id").agg(F.first("row").alias("row"))
     return single.unionByName(repeated.select("row.*"))
 
 

@@ -1,11 +1,14 @@
 """The text pipeline's stages, over small tables with odd rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fareframe.llm import bpe_tokens
+from fareframe.sources.storage import work_root
 from tests.llm.rows import prose
 
 #: Documents with own columns that are named like those which the stages work with.
@@ -31,6 +34,31 @@ def test_near_duplicates_leave_one_of_each_group(spark):
     assert {r[5:] for r in kept.collect()} == {("a", "b", "c", "d", "e", "f")}
 
 
+def test_texts_are_not_shuffled_to_drop_few_of_them(spark, capsys):
+    texts = [" ".join(prose(i, 12)) for i in range(4000)]
+    docs = table(spark, [*((i * 1_000_003, t) for i, t in enumerate(texts)), (-5, texts[0]), (0, texts[0])])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")  # less than the ids of all documents take
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == [-5, *(i * 1_000_003 for i in range(1, 4000))]
+        capsys.readouterr()
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_encoding_stores_no_ids_in_between(spark):
+    texts = {i: " ".join(prose(i, 50)) for i in range(20)}
+    stored = Path(work_root(spark, "llm"))
+    before = set(stored.glob("*"))
+    rows = corpus_pipeline.encode_tokens(spark, table(spark, texts.items()), "").collect()
+    assert {r.doc_id: r.text for r in rows} == texts and all(r.n_tokens == len(r.ids) // 4 for r in rows)
+    assert set(stored.glob("*")) == before
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.mask_personal_data, corpus_pipeline.mix_sources])
 def test_stages_keep_documents_as_they_came(spark, stage):
     docs = table(spark, [(i if i % 3 else None, " ".join(prose(i, 50))) for i in range(60)] + [(900, None)])
